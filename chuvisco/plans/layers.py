@@ -1,14 +1,15 @@
-"""Silver and gold built from the source tables, and projections of them.
+"""Silver and gold built from the source tables, their projections and reports.
 
-Each function reads ``hourly_raw`` and ``sites`` from ``source_dir`` and returns a
-lazy DataFrame; nothing is collected to the driver.
+Each function reads its tables from ``source_dir`` and returns a lazy DataFrame;
+nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chuvisco.operators import clean, rollups, trends
+from chuvisco.functions.labels import label_points
+from chuvisco.operators import clean, history, quality, rollups, runs, sketches, trends
 from chuvisco.schemas import SITE_KEY
 from chuvisco.sources import tables
 
@@ -28,9 +29,126 @@ def monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.with_trends(rollups.monthly_aggregates(daily(spark, source_dir)))
 
 
-def daily_columns(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return daily(spark, source_dir).select(*DAILY_KEY, *columns)
+def _daily_columns(*columns: str):
+    def build(spark: SparkSession, source_dir: str) -> DataFrame:
+        return daily(spark, source_dir).select(*DAILY_KEY, *columns)
+    return build
 
 
-def monthly_columns(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return monthly(spark, source_dir).select(*MONTHLY_KEY, *columns)
+def _monthly_columns(*columns: str):
+    def build(spark: SparkSession, source_dir: str) -> DataFrame:
+        return monthly(spark, source_dir).select(*MONTHLY_KEY, *columns)
+    return build
+
+
+daily_temperature = _daily_columns(
+    "temperatura_media_c", "temperatura_max_c", "temperatura_min_c", "temperatura_sensacao_media_c")
+daily_rain = _daily_columns("chuva_total_mm", "horas_com_chuva")
+daily_humidity = _daily_columns("umidade_media_pct", "umidade_max_pct", "umidade_min_pct", "orvalho_medio_c")
+daily_wind = _daily_columns("vento_velocidade_media_ms", "vento_rajada_max_ms")
+daily_pressure = _daily_columns("pressao_media_mb")
+daily_radiation = _daily_columns("radiacao_total_wm2", "radiacao_media_wm2")
+daily_coverage = _daily_columns("horas_com_dados")
+
+monthly_rain = _monthly_columns("chuva_total_mm", "chuva_media_diaria_mm", "dias_com_chuva")
+monthly_temperature = _monthly_columns("temperatura_media_c", "temperatura_max_c", "temperatura_min_c")
+monthly_humidity = _monthly_columns("umidade_media_pct")
+monthly_wind = _monthly_columns("vento_medio_ms", "vento_rajada_max_ms")
+monthly_radiation = _monthly_columns("radiacao_total_wm2")
+monthly_coverage = _monthly_columns("dias_com_dados")
+rain_rolling_3m = _monthly_columns("chuva_total_mm", "chuva_acum_3m_mm")
+rain_rolling_6m = _monthly_columns("chuva_total_mm", "chuva_acum_6m_mm")
+rain_rolling_12m = _monthly_columns("chuva_total_mm", "chuva_acum_12m_mm")
+rain_delta = _monthly_columns("chuva_total_mm", "chuva_delta_mm")
+rain_mean_12m = _monthly_columns("chuva_total_mm", "chuva_media_12m_mm")
+water_balance = _monthly_columns("chuva_total_mm", "balanco_hidrico_mm")
+water_status = _monthly_columns("chuva_total_mm", "status_hidrico")
+rain_deviation_pct = _monthly_columns("chuva_total_mm", "chuva_media_12m_mm", "desvio_vs_media_12m_pct")
+water_shortage_report = _monthly_columns(
+    "chuva_total_mm", "chuva_media_12m_mm", "status_hidrico", "desvio_vs_media_12m_pct")
+
+
+def daily_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.daily_sorted(daily(spark, source_dir))
+
+
+def monthly_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.monthly_sorted(monthly(spark, source_dir))
+
+
+def site_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    return label_points(tables.hourly_raw(spark, source_dir), tables.sites(spark, source_dir))
+
+
+def drop_null_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.drop_null_time(tables.hourly_raw(spark, source_dir))
+
+
+def typed_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.typed_measures(tables.hourly_raw(spark, source_dir))
+
+
+def typed_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.typed_coordinates(tables.hourly_raw(spark, source_dir))
+
+
+def time_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.time_parts(tables.hourly_raw(spark, source_dir))
+
+
+def month_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = clean.drop_null_time(tables.hourly_raw(spark, source_dir))
+    return clean.month_bucket(rows.select(*clean.time_part_columns()))
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_profile(tables.hourly_raw(spark, source_dir))
+
+
+def preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview(tables.hourly_raw(spark, source_dir))
+
+
+def not_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver_rows = silver(spark, source_dir)
+    daily_rows = rollups.gold_daily(silver_rows)
+    monthly_rows = trends.with_trends(rollups.monthly_aggregates(daily_rows))
+    return quality.not_null_checks(tables.hourly_raw(spark, source_dir), silver_rows, daily_rows,
+                                   monthly_rows)
+
+
+def bronze_dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.latest_copies(tables.hourly_raw(spark, source_dir))
+
+
+def late_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.late_row_report(tables.hourly_raw(spark, source_dir))
+
+
+def duplicate_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.duplicate_load_report(tables.hourly_raw(spark, source_dir))
+
+
+def coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.coverage_gaps(tables.hourly_raw(spark, source_dir))
+
+
+def rain_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.rain_episodes(tables.hourly_raw(spark, source_dir))
+
+
+def dry_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.dry_spells(daily(spark, source_dir))
+
+
+def drought_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.drought_runs(monthly(spark, source_dir))
+
+
+def approx_rain_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_rain_quantiles(daily(spark, source_dir))
+
+
+def approx_distinct_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_hours(tables.hourly_raw(spark, source_dir),
+                                          tables.sites(spark, source_dir))
