@@ -79,3 +79,36 @@ def with_site_label(rows: DataFrame, sites: DataFrame, half_width: float = HALF_
     return joined.drop("_label_lat", "_label_lon").withColumn(
         "nome_localidade", F.coalesce(F.col("nome_localidade"), F.lit(UNKNOWN_SITE))
     )
+
+
+def cell_candidates(sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
+    """One row per grid cell with the distinct catalog points whose box can reach it.
+
+    Sites at identical coordinates are reduced to the smallest ``site_id`` first;
+    a cell then lists distinct points only, so its list is bounded by the area of
+    the 3 x 3 cells it covers, not by how many sites share a point.
+    """
+    points = sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).groupBy(
+        "latitude", "longitude").agg(F.min_by(F.struct("site_id", "label"), "site_id").alias("s"))
+    cells = site_cells(points.select("s.site_id", "s.label", "latitude", "longitude"), half_width)
+    return cells.groupBy("cell_lat", "cell_lon").agg(
+        F.collect_list(F.struct("site_id", "label", "site_lat", "site_lon")).alias("candidates"))
+
+
+def with_site_label_by_cell(rows: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
+    """``rows`` labelled row by row through a lookup of their grid cell.
+
+    Needs no view of other rows, so it also works on a stream: the per-cell
+    candidate table is static and small, and each row keeps the candidate with
+    the smallest ``site_id`` whose box holds it.
+    """
+    size = 2 * half_width
+    cells = cell_candidates(sites, half_width)
+    keyed = rows.withColumn("_cell_lat", _cell(F.col("latitude"), size)).withColumn(
+        "_cell_lon", _cell(F.col("longitude"), size))
+    joined = keyed.join(cells, (keyed._cell_lat == cells.cell_lat) & (keyed._cell_lon == cells.cell_lon), "left")
+    inside = F.filter(F.col("candidates"), lambda c: (F.abs(F.col("latitude") - c.site_lat) < half_width)
+                      & (F.abs(F.col("longitude") - c.site_lon) < half_width))
+    best = F.array_min(F.transform(inside, lambda c: F.struct(c.site_id.alias("site_id"), c.label.alias("label"))))
+    return joined.withColumn("nome_localidade", F.coalesce(best.label, F.lit(UNKNOWN_SITE))).drop(
+        "_cell_lat", "_cell_lon", "cell_lat", "cell_lon", "candidates")

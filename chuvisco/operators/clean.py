@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chuvisco.functions.labels import with_site_label
-from chuvisco.schemas import SILVER_COLUMNS, SILVER_COORDINATES, SILVER_MEASURES
+from chuvisco.functions.labels import with_site_label, with_site_label_by_cell
+from chuvisco.schemas import SILVER_COLUMNS, SILVER_COORDINATES, SILVER_MEASURES, UNKNOWN_SITE
 
 
 def _checked_cast(source: Column, target: T.DataType, what: str) -> Column:
@@ -75,13 +75,15 @@ def time_parts(bronze: DataFrame) -> DataFrame:
     return times.select("time", *time_part_columns())
 
 
-def silver_hourly(bronze: DataFrame, sites: DataFrame) -> DataFrame:
+def silver_hourly(bronze: DataFrame, sites: DataFrame, streaming: bool = False) -> DataFrame:
     """The 20 silver columns for every bronze row with a time.
 
     The label is taken from the raw doubles before any cast, so a point that is
-    inside a box as a double keeps that label even if its decimal is not.
+    inside a box as a double keeps that label even if its decimal is not.  A
+    batch labels each distinct grid point once; a stream labels row by row.
     """
-    labelled = with_site_label(drop_null_time(bronze), sites)
+    label = with_site_label_by_cell if streaming else with_site_label
+    labelled = label(drop_null_time(bronze), sites)
     typed = labelled.select(
         *typed_coordinate_columns(),
         F.col("nome_localidade"),
@@ -95,3 +97,46 @@ def month_bucket(silver: DataFrame) -> DataFrame:
     """Each distinct measurement date with the first day of its month."""
     return (silver.select("data_medicao").distinct()
             .select("data_medicao", F.trunc("data_medicao", "month").alias("mes")))
+
+
+def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.05) -> str:
+    """Spark SQL of the silver layer over a bronze table, for publishing as a view.
+
+    It states the same rules as :func:`silver_hourly`: labels from the raw
+    doubles through the 3 x 3 cell join, casts that round half away from zero,
+    and the local time parsed without a zone.
+    """
+    size = 2 * half_width
+    measures = ",\n  ".join(
+        f"CAST(b.{src} AS DECIMAL({p},{s})) AS {dst}" for src, dst, p, s in SILVER_MEASURES)
+    coords = ",\n  ".join(
+        f"CAST(b.{src} AS DECIMAL({p},{s})) AS {dst}" for src, dst, p, s in SILVER_COORDINATES)
+    return f"""
+WITH b AS (SELECT * FROM {bronze_table} WHERE time IS NOT NULL),
+points AS (SELECT DISTINCT latitude, longitude FROM b),
+cells AS (
+  SELECT site_id, label, latitude AS site_lat, longitude AS site_lon,
+         CAST(floor(latitude / {size}) AS BIGINT) + d_lat AS cell_lat,
+         CAST(floor(longitude / {size}) AS BIGINT) + d_lon AS cell_lon
+  FROM {sites_table}
+  LATERAL VIEW explode(array(-1, 0, 1)) a AS d_lat
+  LATERAL VIEW explode(array(-1, 0, 1)) o AS d_lon
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+labels AS (
+  SELECT p.latitude, p.longitude, coalesce(min_by(c.label, c.site_id), '{UNKNOWN_SITE}') AS nome_localidade
+  FROM points p LEFT JOIN cells c
+    ON CAST(floor(p.latitude / {size}) AS BIGINT) = c.cell_lat
+   AND CAST(floor(p.longitude / {size}) AS BIGINT) = c.cell_lon
+   AND abs(p.latitude - c.site_lat) < {half_width} AND abs(p.longitude - c.site_lon) < {half_width}
+  GROUP BY p.latitude, p.longitude)
+SELECT b._loaded_at, b._source,
+  {coords},
+  b.timezone AS fuso_horario,
+  coalesce(l.nome_localidade, '{UNKNOWN_SITE}') AS nome_localidade,
+  CAST(b.time AS TIMESTAMP_NTZ) AS medido_em,
+  CAST(CAST(b.time AS TIMESTAMP_NTZ) AS DATE) AS data_medicao,
+  hour(CAST(b.time AS TIMESTAMP_NTZ)) AS hora,
+  {measures}
+FROM b LEFT JOIN labels l
+  ON b.latitude <=> l.latitude AND b.longitude <=> l.longitude
+"""

@@ -45,6 +45,10 @@ def not_null_checks(bronze: DataFrame, silver: DataFrame, daily: DataFrame,
 class QualityGateError(RuntimeError):
     """A gating check failed, so downstream tables were not written."""
 
+    def __init__(self, message: str, outcomes: list | None = None):
+        super().__init__(message)
+        self.outcomes = outcomes or []
+
 
 @dataclass
 class GateOutcome:

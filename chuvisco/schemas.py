@@ -102,3 +102,30 @@ EVAPOTRANSPIRATION_MM = 120
 
 def decimal(precision: int, scale: int) -> T.DecimalType:
     return T.DecimalType(precision, scale)
+
+
+# Gold daily table as published (22 columns).
+DAILY_SCHEMA = T.StructType([
+    T.StructField("nome_localidade", T.StringType()),
+    T.StructField("latitude", T.DecimalType(10, 6)),
+    T.StructField("longitude", T.DecimalType(10, 6)),
+    T.StructField("elevacao_m", T.DecimalType(8, 1)),
+    T.StructField("fuso_horario", T.StringType()),
+    T.StructField("data_medicao", T.DateType()),
+    T.StructField("temperatura_media_c", T.DecimalType(6, 1)),
+    T.StructField("temperatura_max_c", T.DecimalType(6, 1)),
+    T.StructField("temperatura_min_c", T.DecimalType(6, 1)),
+    T.StructField("temperatura_sensacao_media_c", T.DecimalType(6, 1)),
+    T.StructField("chuva_total_mm", T.DecimalType(12, 2)),
+    T.StructField("horas_com_chuva", T.LongType()),
+    T.StructField("umidade_media_pct", T.DecimalType(5, 1)),
+    T.StructField("umidade_max_pct", T.DecimalType(5, 1)),
+    T.StructField("umidade_min_pct", T.DecimalType(5, 1)),
+    T.StructField("orvalho_medio_c", T.DecimalType(6, 1)),
+    T.StructField("vento_velocidade_media_ms", T.DecimalType(6, 1)),
+    T.StructField("vento_rajada_max_ms", T.DecimalType(6, 1)),
+    T.StructField("pressao_media_mb", T.DecimalType(8, 1)),
+    T.StructField("radiacao_total_wm2", T.DecimalType(12, 0)),
+    T.StructField("radiacao_media_wm2", T.DecimalType(8, 1)),
+    T.StructField("horas_com_dados", T.LongType()),
+])

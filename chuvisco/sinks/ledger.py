@@ -1,0 +1,51 @@
+"""A durable record of committed work: one small Parquet file per entry.
+
+Work is written to a fresh folder first and becomes visible only when its entry
+is recorded, so a job stopped at any point can be started again: entries name
+what is done, and folders without an entry are never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class Ledger:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self._ready = False
+
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("committed_at", T.TimestampType())])
+
+    def _ensure(self) -> None:
+        """Create the ledger folder (holding no entries) the first time it is used."""
+        if not self._ready:
+            self.spark.createDataFrame([], self._full_schema()).write.mode("append").parquet(
+                f"{self.path}/created")
+            self._ready = True
+
+    def record(self, rows: list[tuple]) -> None:
+        """Append entries; each call writes one new file in a folder of its own."""
+        entries = self.spark.createDataFrame(rows, self.schema).withColumn(
+            "committed_at", F.current_timestamp())
+        entries.coalesce(1).write.parquet(f"{self.path}/entry-{uuid.uuid4().hex}")
+
+    def entries(self, latest: bool = False) -> DataFrame:
+        """Recorded entries, one per key: the earliest commit wins, or the latest."""
+        full = self._full_schema()
+        self._ensure()
+        raw = self.spark.read.schema(full).option("recursiveFileLookup", "true").parquet(self.path)
+        pick = F.max_by if latest else F.min_by
+        first = raw.groupBy(self.key).agg(pick(F.struct(*full.fieldNames()), "committed_at").alias("e"))
+        return first.select("e.*")
+
+    def done_keys(self) -> DataFrame:
+        return self.entries().select(self.key)
