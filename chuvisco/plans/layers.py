@@ -152,3 +152,10 @@ def approx_rain_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_distinct_hours(tables.hourly_raw(spark, source_dir),
                                           tables.sites(spark, source_dir))
+
+
+def site_box_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from chuvisco.operators.clusters import site_box_clusters as clusters
+    from chuvisco.session import work_root
+    work_root(spark)
+    return clusters(tables.sites(spark, source_dir))
