@@ -58,19 +58,37 @@ def label_points(points: DataFrame, sites: DataFrame, half_width: float = HALF_W
     )
 
 
-def with_site_label(rows: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
+# Largest number of grid points whose label table is broadcast (about 40 bytes each).
+BROADCAST_POINTS = 2_000_000
+
+
+def sized_broadcast(table: DataFrame, max_rows: int) -> DataFrame:
+    """``table`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The count stops at ``max_rows + 1``; a larger table is returned unmarked and
+    joins by shuffle instead, where adaptive execution splits skewed keys.
+    """
+    if table.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(table)
+    return table
+
+
+def with_site_label(rows: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH,
+                    max_broadcast_points: int = BROADCAST_POINTS) -> DataFrame:
     """``rows`` with a ``nome_localidade`` column from their raw coordinates.
 
     Labels are computed once per distinct grid point and joined back.  The label
-    table has one row per grid point; adaptive execution broadcasts it when its
-    measured size is small and otherwise falls back to a shuffled join, splitting
-    hot grid points with its skew handling.
+    table has one row per grid point: it is counted (up to a bound) and
+    broadcast when under the bound, so the hourly rows are never shuffled for
+    it; above the bound the join shuffles and hot points are split by adaptive
+    execution.  The label table is cached, as it is read by the count and the join.
     """
     labels = label_points(rows, sites, half_width).select(
         F.col("latitude").alias("_label_lat"),
         F.col("longitude").alias("_label_lon"),
         "nome_localidade",
-    )
+    ).cache()
+    labels = sized_broadcast(labels, max_broadcast_points)
     joined = rows.join(
         labels,
         rows.latitude.eqNullSafe(labels._label_lat) & rows.longitude.eqNullSafe(labels._label_lon),

@@ -8,7 +8,7 @@ does not parse fail the job, whatever the session's ANSI setting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,9 +16,19 @@ from chuvisco.functions.labels import with_site_label, with_site_label_by_cell
 from chuvisco.schemas import SILVER_COLUMNS, SILVER_COORDINATES, SILVER_MEASURES, UNKNOWN_SITE
 
 
+def _ansi() -> bool:
+    session = SparkSession.getActiveSession()
+    return session is not None and str(session.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
+
+
 def _checked_cast(source: Column, target: T.DataType, what: str) -> Column:
-    """Cast that fails the job when a non-null value does not convert."""
+    """Cast that fails the job when a non-null value does not convert.
+
+    Under ANSI mode the cast itself raises; otherwise an explicit check does.
+    """
     cast = source.cast(target)
+    if _ansi():
+        return cast
     return F.when(source.isNotNull() & cast.isNull(),
                   F.raise_error(F.concat(F.lit(f"{what}: cannot convert "),
                                          source.cast("string")))).otherwise(cast)
