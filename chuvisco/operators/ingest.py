@@ -55,8 +55,8 @@ def daily_failures(answers: DataFrame) -> DataFrame:
 
 
 def latest_per_site(answers: DataFrame) -> DataFrame:
-    """Each site's latest loaded-or-landable answer: status 200 and a non-empty JSON object."""
-    landable = answers.where((F.col("status") == 200) & (F.size(F.col("top")) > 0))
+    """Each site's latest loaded answer, the body its raw file should hold."""
+    landable = answers.where(F.col("outcome") == OUTCOME_LOADED)
     best = landable.groupBy("site_id").agg(F.max_by(
         F.struct("response_id", "received_at", "body"), F.struct("received_at", "response_id")).alias("b"))
     return best.select("site_id", "b.response_id", "b.received_at", "b.body")
