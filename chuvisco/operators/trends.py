@@ -99,3 +99,90 @@ def daily_sorted(daily: DataFrame) -> DataFrame:
 def monthly_sorted(monthly: DataFrame) -> DataFrame:
     """Gold monthly by site label ascending, newest month first."""
     return monthly.orderBy(F.col("nome_localidade").asc_nulls_first(), F.col("mes").desc())
+
+
+# -- the same trend columns without a single-task window per label --------------------
+
+_FRAME = 12  # the longest frame: the 12-row sum and mean
+
+
+def label_positions(monthly: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``monthly`` with ``_pos``: the 0-based place of each row in its label's sequence.
+
+    Rows are range-partitioned on (label, month, rest of the site key), so one
+    label's rows may span many partitions and no task holds a whole label.  Each
+    partition numbers its rows in order; a small table of per-partition counts
+    per label gives every partition its starting offset within the label.
+    """
+    spark = monthly.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("nome_localidade").asc_nulls_first(), F.col("mes").asc_nulls_first(),
+             *[F.col(c).asc_nulls_first() for c in SITE_KEY[1:]]]
+    first_row = F.spark_partition_id().cast("long") * (1 << 33)
+    tagged = (monthly.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id() - first_row)).cache()
+    spans = tagged.groupBy("_part", "nome_localidade").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("nome_localidade").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = spans.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    placed = tagged.join(offsets, ["_part", "nome_localidade"])
+    return placed.withColumn("_pos", F.col("_offset") + F.col("_row") - F.col("_first")).drop(
+        "_part", "_row", "_first", "_rows", "_offset")
+
+
+def with_trends_spread(monthly: DataFrame, partitions: int | None = None) -> DataFrame:
+    """:func:`with_trends` computed by joins on sequence positions instead of windows.
+
+    Every row sends its rain to the next 0..11 positions of its label; grouping
+    by (label, position) then gives each row its trailing sums, count and the
+    previous row's rain.  Keys spread over all reducers however many rows one
+    label holds.
+    """
+    placed = label_positions(monthly, partitions)
+    sent = placed.select("nome_localidade", F.col("_pos").alias("_from"), F.col(RAIN).alias("_rain"),
+                         F.explode(F.sequence(F.lit(0), F.lit(_FRAME - 1))).alias("_k"))
+    sent = sent.withColumn("_pos", F.col("_from") + F.col("_k"))
+
+    def within(k: int):
+        return F.when(F.col("_k") < k, F.col("_rain"))
+
+    frames = sent.groupBy("nome_localidade", "_pos").agg(
+        F.sum(within(3)).alias("_s3"), F.sum(within(6)).alias("_s6"), F.sum(within(12)).alias("_s12"),
+        F.count(within(12)).alias("_n12"),
+        F.max(F.when(F.col("_k") == 1, F.struct(F.col("_rain").alias("v")))).alias("_prev"),
+    )
+    rows = placed.join(frames, ["nome_localidade", "_pos"])
+    staged = rows.select(
+        *monthly.columns,
+        typed(F.round(F.col("_s3"), 1), 14, 1).alias("chuva_acum_3m_mm"),
+        typed(F.round(F.col("_s6"), 1), 14, 1).alias("chuva_acum_6m_mm"),
+        typed(F.round(F.col("_s12"), 1), 14, 1).alias("chuva_acum_12m_mm"),
+        typed(F.col(RAIN) - F.col("_prev.v"), 14, 1).alias("chuva_delta_mm"),
+        water_balance().alias("balanco_hidrico_mm"),
+        typed(scaled_quotient(F.col("_s12"), F.col("_n12"), 1, 1), 14, 1).alias("chuva_media_12m_mm"),
+        water_status().alias("status_hidrico"),
+    )
+    return staged.select(
+        *[c for c in MONTHLY_COLUMNS if c != "desvio_vs_media_12m_pct"],
+        deviation_pct(F.col(RAIN), F.col("chuva_media_12m_mm")).alias("desvio_vs_media_12m_pct"),
+    )
+
+
+# Most monthly rows one label may hold before its windows are split across tasks.
+MAX_LABEL_ROWS = 1_000_000
+
+
+def with_trends_checked(monthly: DataFrame, max_label_rows: int = MAX_LABEL_ROWS) -> DataFrame:
+    """Trend columns by windows, or by position joins when some label is too large.
+
+    The monthly rows are cached and their per-label counts checked first; the
+    windows run when every label fits a task, so the common case keeps its single
+    sort, and a hot label (such as every unknown point sharing 'Desconhecido') is
+    spread over all tasks instead.
+    """
+    cached = monthly.cache()
+    hot = (cached.groupBy("nome_localidade").count().where(F.col("count") > max_label_rows)
+           .limit(1).count() > 0)
+    return with_trends_spread(cached) if hot else with_trends(cached)

@@ -116,7 +116,7 @@ def gate_and_publish(lake: Lakehouse, silver: DataFrame) -> GateResult:
             f"silver has {silver_failures} not-null violations; gold was not rebuilt", outcomes)
     outcomes.append(quality.GateOutcome("silver", True, 0, "passed"))
     lake.publish("daily", rollups.gold_daily(silver))
-    lake.publish("monthly", trends.with_trends(rollups.monthly_aggregates(lake.gold("daily"))))
+    lake.publish("monthly", trends.with_trends_checked(rollups.monthly_aggregates(lake.gold("daily"))))
     gold_checks = quality.null_counts(lake.gold("daily"), quality.GOLD_DAILY_RULES).unionByName(
         quality.null_counts(lake.gold("monthly"), quality.GOLD_MONTHLY_RULES))
     gold_failures = quality.total_failures(gold_checks)

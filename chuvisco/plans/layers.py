@@ -26,7 +26,7 @@ def daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.with_trends(rollups.monthly_aggregates(daily(spark, source_dir)))
+    return trends.with_trends_checked(rollups.monthly_aggregates(daily(spark, source_dir)))
 
 
 def _daily_columns(*columns: str):
@@ -112,7 +112,7 @@ def preview(spark: SparkSession, source_dir: str) -> DataFrame:
 def not_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     silver_rows = silver(spark, source_dir)
     daily_rows = rollups.gold_daily(silver_rows)
-    monthly_rows = trends.with_trends(rollups.monthly_aggregates(daily_rows))
+    monthly_rows = trends.with_trends_checked(rollups.monthly_aggregates(daily_rows))
     return quality.not_null_checks(tables.hourly_raw(spark, source_dir), silver_rows, daily_rows,
                                    monthly_rows)
 

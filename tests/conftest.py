@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+from chuvisco.session import work_root
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -30,10 +32,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    work_root(session)
     yield session
     session.stop()
 

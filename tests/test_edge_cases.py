@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -174,3 +175,12 @@ def test_shared_label_shares_one_sequence(spark):
         "fuso_horario string, mes date, chuva_total_mm decimal(12,1)")
     rows = monthly.select(*SITE_KEY, trends.rolling_sum(3).alias("acc")).orderBy("latitude").collect()
     assert [r.acc for r in rows] == [Decimal("10.0"), Decimal("20.0")]
+
+
+def test_spread_trends_equal_windows(spark, sf_dir):
+    from chuvisco.plans import layers
+    from compare import spark_rows
+    monthly = rollups.monthly_aggregates(layers.daily(spark, sf_dir)).cache()
+    by_window = Counter(spark_rows(trends.with_trends(monthly)))
+    assert Counter(spark_rows(trends.with_trends_spread(monthly, partitions=13))) == by_window
+    assert Counter(spark_rows(trends.with_trends_checked(monthly, max_label_rows=5))) == by_window
