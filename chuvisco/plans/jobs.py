@@ -71,7 +71,7 @@ def backfill(lake: Lakehouse, requests: DataFrame, sites: DataFrame, responses:
     fetches = fetches.withColumn(
         "batch", F.pmod(F.xxhash64("request_id", "site_id", "chunk_start"), F.lit(batches)))
     prefix = f"{run_key}-"
-    done = {r.load_id for r in lake.loads.entries().where(F.col("load_id").startswith(prefix)).collect()}
+    done = lake.committed_ids(prefix)
     added, ran = 0, 0
     for number in range(batches):
         load_id = f"{prefix}{number:06d}"
@@ -84,7 +84,7 @@ def backfill(lake: Lakehouse, requests: DataFrame, sites: DataFrame, responses:
                              side=ingest.backfill_failures(answers))
         added += result.rows_added
         ran += 1
-    finished = lake.loads.entries().where(F.col("load_id").startswith(prefix)).count()
+    finished = len(lake.committed_ids(prefix))
     return BackfillReport(batches, finished, added, manifest.site_unknown(requests, sites))
 
 

@@ -66,6 +66,7 @@ class Lakehouse:
         self.bronze_table = f"{self.bronze_schema}.hourly_raw"
         self.bronze_path = f"{self.root}/bronze/hourly_raw"
         self.loads = Ledger(spark, f"{self.bronze_path}/ledger", LOAD_SCHEMA, "load_id")
+        self._attached: set[str] | None = None
 
     # -- catalog ---------------------------------------------------------------
     def ensure_schema(self, name: str) -> None:
@@ -74,22 +75,29 @@ class Lakehouse:
 
     def create_bronze(self) -> None:
         """Create the bronze schema and table if absent, and attach committed loads."""
-        self.ensure_schema(self.bronze_schema)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.bronze_table} ({columns}, load_id string) "
-            f"USING parquet PARTITIONED BY (load_id) LOCATION '{_quote(self.bronze_path)}/data'")
-        for load_id, path in self.loads.entries().select("load_id", "path").collect():
-            self._attach(load_id, path)
-
-    def _attach(self, load_id: str, path: str) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.bronze_table} ADD IF NOT EXISTS PARTITION (load_id = '{_quote(load_id)}') "
-            f"LOCATION '{_quote(path)}'")
+        if self._attached is None:
+            self.ensure_schema(self.bronze_schema)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.bronze_table} ({columns}, load_id string) "
+                f"USING parquet PARTITIONED BY (load_id) LOCATION '{_quote(self.bronze_path)}/data'")
+            self._attached = set()
+        self._attach([(e.load_id, e.path) for e in self.loads.entries()])
+
+    def _attach(self, loads: list[tuple[str, str]]) -> None:
+        new = [(load_id, path) for load_id, path in loads if load_id not in self._attached]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.bronze_table} ADD IF NOT EXISTS " + " ".join(
+                f"PARTITION (load_id = '{_quote(load_id)}') LOCATION '{_quote(path)}'" for load_id, path in new))
+            self._attached.update(load_id for load_id, _ in new)
+            self.spark.sql(f"REFRESH TABLE {self.bronze_table}")
 
     # -- bronze ----------------------------------------------------------------
     def committed(self, load_id: str) -> bool:
-        return self.loads.entries().where(F.col("load_id") == load_id).limit(1).count() > 0
+        return any(e.load_id == load_id for e in self.loads.entries())
+
+    def committed_ids(self, prefix: str = "") -> set[str]:
+        return {e.load_id for e in self.loads.entries() if e.load_id.startswith(prefix)}
 
     def append(self, batch: DataFrame, load_id: str, side: DataFrame | None = None) -> AppendResult:
         """Append ``batch`` to bronze as load ``load_id``, exactly once.
@@ -98,7 +106,7 @@ class Lakehouse:
         example the requests that failed); it is read back with :meth:`side_rows`.
         """
         self.create_bronze()
-        if self.committed(load_id):
+        if load_id in self._attached:
             return AppendResult(load_id, 0, True)
         attempt = uuid.uuid4().hex
         path = f"{self.bronze_path}/data/{load_id}-{attempt}"
@@ -110,8 +118,7 @@ class Lakehouse:
             side_path = f"{self.bronze_path}/side/{load_id}-{attempt}"
             side.write.parquet(side_path)
         self.loads.record([(load_id, path, side_path, rows)])
-        self._attach(load_id, path)
-        self.spark.sql(f"REFRESH TABLE {self.bronze_table}")
+        self._attach([(load_id, path)])
         return AppendResult(load_id, rows, False)
 
     def load_rows(self, load_id_prefix: str) -> DataFrame:
@@ -130,8 +137,8 @@ class Lakehouse:
 
     def side_rows(self, schema: T.StructType, prefix: str = "") -> DataFrame:
         """Rows of the side tables committed with loads whose id starts with ``prefix``."""
-        paths = [r.side_path for r in self.loads.entries().where(
-            F.col("side_path").isNotNull() & F.col("load_id").startswith(prefix)).collect()]
+        paths = [e.side_path for e in self.loads.entries()
+                 if e.side_path is not None and e.load_id.startswith(prefix)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -257,7 +264,7 @@ class PartitionedTable:
             f"CREATE TABLE IF NOT EXISTS {self.qualified} ({columns}, `{self.part}` string) "
             f"USING parquet PARTITIONED BY (`{self.part}`) LOCATION '{_quote(self.path)}/data'")
         self._known = {}
-        self._point(self.map.entries(latest=True).select("part", "path").collect())
+        self._point([(e.part, e.path) for e in self.map.entries(latest=True)])
 
     def _point(self, entries) -> None:
         """Point each (part, path) partition at its folder: new ones in one statement."""

@@ -38,14 +38,20 @@ class Ledger:
             "committed_at", F.current_timestamp())
         entries.coalesce(1).write.parquet(f"{self.path}/entry-{uuid.uuid4().hex}")
 
-    def entries(self, latest: bool = False) -> DataFrame:
-        """Recorded entries, one per key: the earliest commit wins, or the latest."""
-        full = self._full_schema()
-        self._ensure()
-        raw = self.spark.read.schema(full).option("recursiveFileLookup", "true").parquet(self.path)
-        pick = F.max_by if latest else F.min_by
-        first = raw.groupBy(self.key).agg(pick(F.struct(*full.fieldNames()), "committed_at").alias("e"))
-        return first.select("e.*")
+    def entries(self, latest: bool = False) -> list:
+        """Recorded entries as rows, one per key: the earliest commit wins, or the latest.
 
-    def done_keys(self) -> DataFrame:
-        return self.entries().select(self.key)
+        Entries are small metadata (one per committed load or partition), so they
+        are read to the driver without a shuffle.
+        """
+        self._ensure()
+        raw = (self.spark.read.schema(self._full_schema()).option("recursiveFileLookup", "true")
+               .parquet(self.path).collect())
+        chosen: dict = {}
+        for row in raw:
+            key = row[self.key]
+            if key not in chosen:
+                chosen[key] = row
+            elif (row.committed_at > chosen[key].committed_at) == latest:
+                chosen[key] = row
+        return list(chosen.values())
