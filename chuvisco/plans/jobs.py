@@ -40,9 +40,12 @@ def daily_ingest(lake: Lakehouse, landing: RawLanding, responses: DataFrame, sit
     Requests whose counted attempt did not load are committed with the load as
     its side table.  Running again with the same ``load_id`` appends nothing.
     """
-    answers = ingest.daily_answers(responses)
-    landing.land(ingest.latest_per_site(answers))
-    result = lake.append(ingest.daily_rows(answers, sites), load_id, side=ingest.daily_failures(answers))
+    answers = ingest.daily_answers(responses).persist()
+    try:
+        landing.land(ingest.latest_per_site(answers))
+        result = lake.append(ingest.daily_rows(answers, sites), load_id, side=ingest.daily_failures(answers))
+    finally:
+        answers.unpersist()
     return LoadAudit(result.rows_added, lake.bronze_rows())
 
 
@@ -79,9 +82,12 @@ def backfill(lake: Lakehouse, requests: DataFrame, sites: DataFrame, responses:
             continue
         if max_batches is not None and ran >= max_batches:
             break
-        answers = ingest.backfill_answers(fetches.where(F.col("batch") == number), responses)
-        result = lake.append(ingest.backfill_rows(answers, sites), load_id,
-                             side=ingest.backfill_failures(answers))
+        answers = ingest.backfill_answers(fetches.where(F.col("batch") == number), responses).persist()
+        try:
+            result = lake.append(ingest.backfill_rows(answers, sites), load_id,
+                                 side=ingest.backfill_failures(answers))
+        finally:
+            answers.unpersist()
         added += result.rows_added
         ran += 1
     finished = len(lake.committed_ids(prefix))
