@@ -109,13 +109,17 @@ def month_bucket(silver: DataFrame) -> DataFrame:
             .select("data_medicao", F.trunc("data_medicao", "month").alias("mes")))
 
 
-def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.05) -> str:
+def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.05,
+                    broadcast_labels: bool = False) -> str:
     """Spark SQL of the silver layer over a bronze table, for publishing as a view.
 
     It states the same rules as :func:`silver_hourly`: labels from the raw
     doubles through the 3 x 3 cell join, casts that round half away from zero,
-    and the local time parsed without a zone.
+    and the local time parsed without a zone.  ``broadcast_labels`` adds a
+    broadcast hint for the per-point label table; pass it only after checking
+    that the number of grid points is small.
     """
+    hint = "/*+ BROADCAST(l) */ " if broadcast_labels else ""
     size = 2 * half_width
     measures = ",\n  ".join(
         f"CAST(b.{src} AS DECIMAL({p},{s})) AS {dst}" for src, dst, p, s in SILVER_MEASURES)
@@ -139,7 +143,7 @@ labels AS (
    AND CAST(floor(p.longitude / {size}) AS BIGINT) = c.cell_lon
    AND abs(p.latitude - c.site_lat) < {half_width} AND abs(p.longitude - c.site_lon) < {half_width}
   GROUP BY p.latitude, p.longitude)
-SELECT b._loaded_at, b._source,
+SELECT {hint}b._loaded_at, b._source,
   {coords},
   b.timezone AS fuso_horario,
   coalesce(l.nome_localidade, '{UNKNOWN_SITE}') AS nome_localidade,

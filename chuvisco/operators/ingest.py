@@ -86,3 +86,36 @@ def backfill_failures(answers: DataFrame) -> DataFrame:
     reason = F.when(F.col("response_id").isNull(), F.lit("no response")).otherwise(F.col("outcome"))
     return answers.where(F.col("outcome") != OUTCOME_LOADED).select(
         "request_id", "site_id", "chunk_start", "chunk_end", "response_id", reason.alias("reason"))
+
+
+def retry_report(responses: DataFrame) -> DataFrame:
+    """Per site: requests, attempts, retried requests, timeouts and HTTP errors."""
+    per_request = responses.groupBy("site_id", "start_date", "end_date").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status").isNull()).alias("timeouts"),
+        F.count_if(F.col("status").isNotNull() & (F.col("status") != 200)).alias("http_errors"),
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"),
+    )
+    return per_request.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("attempts").cast("long").alias("attempts"),
+        F.count_if(F.col("attempts") > 1).alias("retried_requests"),
+        F.sum("timeouts").cast("long").alias("timeouts"),
+        F.sum("http_errors").cast("long").alias("http_errors"),
+        F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"),
+    )
+
+
+RETRY_REPORT_SQL = """
+WITH r AS (
+  SELECT site_id, start_date, end_date, count(*) AS attempts,
+    count(*) FILTER (WHERE status IS NULL) AS timeouts,
+    count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS http_errors,
+    min(received_at) AS first, max(received_at) AS last
+  FROM api_responses GROUP BY ALL)
+SELECT site_id, count(*) AS requests, CAST(sum(attempts) AS BIGINT) AS attempts,
+  count(*) FILTER (WHERE attempts > 1) AS retried_requests, CAST(sum(timeouts) AS BIGINT) AS timeouts,
+  CAST(sum(http_errors) AS BIGINT) AS http_errors, min(first) AS first_received_at, max(last) AS last_received_at
+FROM r GROUP BY site_id
+"""

@@ -97,3 +97,39 @@ def preview(table: DataFrame, n: int = 5) -> DataFrame:
     rest = [c for c in table.columns if c not in lead]
     order = [F.col("time").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in lead[1:] + rest]
     return table.orderBy(*order).limit(n)
+
+
+def _nfc(labels):
+    import unicodedata
+    return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+
+
+def normalized_label(label):
+    """Label in composed Unicode form without surrounding white space (a vectorized helper)."""
+    from pyspark.sql.functions import pandas_udf
+    nfc = pandas_udf(_nfc, "string")
+    return F.trim(nfc(label))
+
+
+def label_collisions(sites: DataFrame) -> DataFrame:
+    """Catalog sites whose label needs cleaning or collides with another site's label.
+
+    Labels are compared after composing accents (NFC) and trimming; a site is
+    reported when its stored label differs from that form or when the form is
+    shared by several sites.
+    """
+    normalized = sites.select("site_id", "nome", "label", normalized_label(F.col("label")).alias("normalized"))
+    shared = normalized.groupBy("normalized").agg(F.count(F.lit(1)).alias("sites_sharing"))
+    report = normalized.join(shared, "normalized").select(
+        "site_id", "nome", "label", "normalized", "sites_sharing",
+        (F.col("label") != F.col("normalized")).alias("needs_cleaning"))
+    return report.where((F.col("sites_sharing") > 1) | F.col("needs_cleaning"))
+
+
+LABEL_COLLISIONS_SQL = """
+WITH n AS (SELECT site_id, nome, label, trim(nfc_normalize(label)) AS normalized FROM sites),
+s AS (SELECT normalized, count(*) AS sites_sharing FROM n GROUP BY normalized)
+SELECT n.site_id, n.nome, n.label, n.normalized, s.sites_sharing, n.label <> n.normalized AS needs_cleaning
+FROM n JOIN s USING (normalized)
+WHERE s.sites_sharing > 1 OR n.label <> n.normalized
+"""

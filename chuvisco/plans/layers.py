@@ -159,3 +159,7 @@ def site_box_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     from chuvisco.session import work_root
     work_root(spark)
     return clusters(tables.sites(spark, source_dir))
+
+
+def label_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.label_collisions(tables.sites(spark, source_dir))

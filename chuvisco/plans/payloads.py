@@ -45,3 +45,8 @@ def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 def json_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     work_root(spark)
     return payloads.json_flatten(tables.api_responses(spark, source_dir))
+
+
+def retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from chuvisco.operators.ingest import retry_report as report
+    return report(tables.api_responses(spark, source_dir))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from chuvisco.operators import manifest_sql, reference_sql, reports_sql
-from chuvisco.plans import layers, requests
+from chuvisco.operators import ingest, manifest_sql, quality, reference_sql, reports_sql
+from chuvisco.plans import layers, payloads, requests
 from compare import duckdb_connection, duckdb_rows, multiset_diff, spark_rows
 
 _KEY = ["nome_localidade", "latitude", "longitude", "elevacao_m", "fuso_horario"]
@@ -36,6 +36,8 @@ CASES = {
     "site_unknown": (requests.site_unknown, manifest_sql.SITE_UNKNOWN_SQL),
     "request_grid": (requests.request_grid, manifest_sql.REQUEST_GRID_SQL),
     "request_urls": (requests.request_urls, manifest_sql.REQUEST_URLS_SQL),
+    "label_collisions": (layers.label_collisions, quality.LABEL_COLLISIONS_SQL),
+    "retry_report": (payloads.retry_report, ingest.RETRY_REPORT_SQL),
 }
 
 
