@@ -1,4 +1,4 @@
-"""Declared schemas and column contracts of the bronze, silver and gold layers."""
+"""Declared schemas and column layouts of the bronze, silver and gold layers."""
 
 from __future__ import annotations
 
