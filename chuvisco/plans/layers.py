@@ -17,8 +17,16 @@ DAILY_KEY = SITE_KEY + ["data_medicao"]
 MONTHLY_KEY = SITE_KEY + ["mes"]
 
 
-def silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.silver_hourly(tables.hourly_raw(spark, source_dir), tables.sites(spark, source_dir))
+def silver(spark: SparkSession, source_dir: str, latest_only: bool = False) -> DataFrame:
+    """Silver over ``hourly_raw``; ``latest_only`` keeps only the latest load of each hour.
+
+    By default every copy of an hour stays, so repeated loads count in gold;
+    ``latest_only`` is for users who want each grid-point hour once.
+    """
+    bronze = tables.hourly_raw(spark, source_dir)
+    if latest_only:
+        bronze = history.latest_copies(bronze)
+    return clean.silver_hourly(bronze, tables.sites(spark, source_dir))
 
 
 def daily(spark: SparkSession, source_dir: str) -> DataFrame:

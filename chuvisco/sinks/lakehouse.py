@@ -221,6 +221,30 @@ class RawLanding:
                               .alias("folder"))
         index.write.parquet(f"{batch}/index")
 
+    def read_current(self) -> DataFrame:
+        """Each site's current file as (site_id, response_id, received_at, body).
+
+        A file is one whole JSON document (it may span many lines); a file that
+        is not one JSON object fails the read, as a landed file must never be
+        silently skipped.
+        """
+        current = self.current()
+        folders = [r.folder for r in current.select("folder").collect()]
+        if not folders:
+            return self.spark.createDataFrame([], "site_id long, response_id long, received_at timestamp, body string")
+        texts = self.spark.read.text(folders, wholetext=True).withColumn("_file", F.input_file_name())
+        checked = texts.withColumn("value", F.when(
+            F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>").isNotNull(),
+            F.col("value")).otherwise(F.raise_error(F.concat(F.lit("landed file is not a JSON object: "),
+                                                             F.col("_file")))))
+
+        def landed(path):
+            return F.regexp_extract(path, r"(landing-[0-9a-f]+/files/site_id=[0-9]+)", 1)
+
+        return current.withColumn("_key", landed(F.col("folder"))).join(
+            checked.select(landed(F.col("_file")).alias("_key"), F.col("value").alias("body")), "_key").select(
+            "site_id", "response_id", "received_at", "body")
+
     def current(self) -> DataFrame:
         """(site_id, response_id, received_at, folder) of each site's current file."""
         try:

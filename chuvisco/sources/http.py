@@ -42,9 +42,19 @@ def urllib_transport(row: dict, timeout: float, headers: dict) -> tuple:
         return None, None, f"{type(failure).__name__}: {failure}"
 
 
+class FetchError(RuntimeError):
+    """A strict fetch received an answer other than HTTP 200."""
+
+
 def fetch(manifest: DataFrame, transport: Transport = urllib_transport, concurrency: int = 4,
-          timeout: float = 30.0, pause: float = 1.0, token: str | None = None) -> DataFrame:
-    """Fetch every manifest row's ``url``; adds ``status``, ``body``, ``error``, ``fetched_at``."""
+          timeout: float = 30.0, pause: float = 1.0, token: str | None = None,
+          strict: bool = False) -> DataFrame:
+    """Fetch every manifest row's ``url``; adds ``status``, ``body``, ``error``, ``fetched_at``.
+
+    By default failures are rows (no status, or a status other than 200) so a
+    backfill can record them and go on; ``strict`` makes any of them fail the
+    job instead, as a daily run that must not publish partial data wants.
+    """
     headers = {"token": token} if token else {}
     schema = T.StructType(manifest.schema.fields + FETCH_FIELDS)
     columns = manifest.columns
@@ -58,6 +68,8 @@ def fetch(manifest: DataFrame, transport: Transport = urllib_transport, concurre
                     time.sleep(pause)
                 first = False
                 status, body, error = transport(row, timeout, headers)
+                if strict and status != 200:
+                    raise FetchError(f"HTTP {status} for {row['url']}: {error or ''}")
                 answers.append((status, body, error, pd.Timestamp.now(tz="UTC")))
             out = batch[columns].copy()
             out["status"] = pd.array([a[0] for a in answers], dtype="Int32")

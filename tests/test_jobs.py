@@ -175,3 +175,14 @@ def test_lakehouse_reopens_committed_loads(spark, small_dir):
     lake.append(tables.hourly_raw(spark, small_dir).limit(100), "first")
     again = Lakehouse(spark, root, namespace=lake.bronze_schema.replace("bronze", "") + "b_")
     assert again.bronze_rows() == 100
+
+
+def test_strict_fetch_fails_on_an_error_status(spark):
+    manifest = spark.createDataFrame([(1, "https://archive.example/v1/archive?x=1")], "request_id long, url string")
+
+    def transport(row, timeout, headers):
+        # A made-up HTTP 401 answer for the test.
+        return 401, "Unauthorized", "HTTP 401"
+
+    with pytest.raises(Exception, match="HTTP 401"):
+        http.fetch(manifest, transport, concurrency=1, pause=0.0, strict=True).collect()
