@@ -143,3 +143,27 @@ SELECT {_KEY}, min(mes) AS run_start, max(mes) AS run_end, CAST(count(*) AS INTE
   CAST(round(sum(chuva_total_mm), 1) AS DECIMAL(14,1)) AS rain_mm
 FROM g GROUP BY {_KEY}, run
 """
+
+SITE_BOX_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT a.site_id AS a, b.site_id AS b FROM sites a JOIN sites b
+    ON abs(a.latitude - b.latitude) < 0.1 AND abs(a.longitude - b.longitude) < 0.1),
+reach(site_id, other) AS (
+  SELECT site_id, site_id FROM sites
+  UNION
+  SELECT r.site_id, e.b FROM reach r JOIN e ON e.a = r.other)
+SELECT site_id, min(other) AS cluster_id, CAST(count(*) AS BIGINT) AS cluster_size FROM reach GROUP BY site_id
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH s AS ({SILVER_HOURLY_SQL}), d AS ({GOLD_DAILY_SQL}), m AS ({GOLD_MONTHLY_SQL}),
+f AS (
+  SELECT (SELECT count(*) FILTER (WHERE medido_em IS NULL) + count(*) FILTER (WHERE data_medicao IS NULL) FROM s)
+           AS silver,
+         (SELECT count(*) FILTER (WHERE data_medicao IS NULL) FROM d)
+         + (SELECT count(*) FILTER (WHERE mes IS NULL) FROM m) AS gold)
+SELECT 'bronze' AS layer, false AS checked, CAST(NULL AS BIGINT) AS failures, 'not run' AS outcome
+UNION ALL SELECT 'silver', true, CAST(silver AS BIGINT), CASE WHEN silver = 0 THEN 'passed' ELSE 'failed' END FROM f
+UNION ALL SELECT 'gold', silver = 0, CASE WHEN silver = 0 THEN CAST(gold AS BIGINT) END,
+  CASE WHEN silver > 0 THEN 'not run' WHEN gold = 0 THEN 'passed' ELSE 'failed' END FROM f
+"""

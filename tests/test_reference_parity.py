@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from chuvisco.operators import ingest, manifest_sql, quality, reference_sql, reports_sql
-from chuvisco.plans import layers, payloads, requests
+from chuvisco.plans import layers, payloads, requests, runs
+from chuvisco.sources import payloads_sql
 from compare import duckdb_connection, duckdb_rows, multiset_diff, spark_rows
 
 _KEY = ["nome_localidade", "latitude", "longitude", "elevacao_m", "fuso_horario"]
@@ -38,6 +39,18 @@ CASES = {
     "request_urls": (requests.request_urls, manifest_sql.REQUEST_URLS_SQL),
     "label_collisions": (layers.label_collisions, quality.LABEL_COLLISIONS_SQL),
     "retry_report": (payloads.retry_report, ingest.RETRY_REPORT_SQL),
+    "fetch_outcomes": (payloads.fetch_outcomes, payloads_sql.FETCH_OUTCOMES_SQL),
+    "hourly_unnest": (payloads.hourly_unnest, payloads_sql.HOURLY_UNNEST_SQL),
+    "payload_metadata": (payloads.payload_metadata, payloads_sql.PAYLOAD_METADATA_SQL),
+    "union_sites": (payloads.union_sites, payloads_sql.UNION_SITES_SQL),
+    "lineage_stamp": (payloads.lineage_stamp, payloads_sql.LINEAGE_STAMP_SQL),
+    "raw_json_scan": (payloads.raw_json_scan, payloads_sql.RAW_JSON_SCAN_SQL),
+    "payload_schema_drift": (payloads.payload_schema_drift, payloads_sql.PAYLOAD_SCHEMA_DRIFT_SQL),
+    "daily_ingest": (runs.daily_ingest, payloads_sql.DAILY_INGEST_SQL),
+    "backfill": (runs.backfill, payloads_sql.backfill_sql(manifest_sql.REQUEST_GRID_SQL)),
+    "raw_json_land": (runs.raw_json_land, payloads_sql.RAW_JSON_LAND_SQL),
+    "quality_gate": (runs.quality_gate, reports_sql.QUALITY_GATE_SQL),
+    "site_box_clusters": (layers.site_box_clusters, reports_sql.SITE_BOX_CLUSTERS_SQL),
 }
 
 
