@@ -85,3 +85,32 @@ def test_silver_scan_prunes_columns_and_pushes_the_time_filter(spark, sf_dir):
     assert "isnotnull(time" in scan.lower()
     assert "temperature_2m" not in scan and "precipitation" in scan
     assert "BroadcastHashJoin" in plan
+
+
+def test_approx_rain_quantiles_within_rank_bound(spark, sf_dir):
+    daily = rollups.gold_daily(layers.silver(spark, sf_dir))
+    values: dict = {}
+    for r in daily.where(F.col("chuva_total_mm").isNotNull()).select("nome_localidade", "chuva_total_mm").collect():
+        values.setdefault(r.nome_localidade, []).append(r.chuva_total_mm)
+    from chuvisco.operators.sketches import approx_rain_quantiles
+    for row in approx_rain_quantiles(daily).collect():
+        ordered = sorted(values[row.nome_localidade])
+        n = len(ordered)
+        assert row.n == n
+        for q, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_approx_distinct_hours_within_five_percent(spark, sf_dir):
+    from chuvisco.functions.labels import with_site_label
+    from chuvisco.operators.sketches import approx_distinct_hours
+    raw, sites = tables.hourly_raw(spark, sf_dir), tables.sites(spark, sf_dir)
+    exact = with_site_label(raw.where(F.col("time").isNotNull()), sites).groupBy("nome_localidade").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("latitude", "longitude", "time").alias("exact")).collect()
+    want = {r.nome_localidade: (r.rows, r.exact) for r in exact}
+    for row in approx_distinct_hours(raw, sites).collect():
+        rows, distinct = want[row.nome_localidade]
+        assert row.rows == rows
+        assert abs(row.distinct_hours - distinct) <= 0.05 * distinct
