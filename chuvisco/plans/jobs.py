@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from chuvisco.functions import labels
 from chuvisco.operators import clean, history, ingest, manifest, quality, rollups, trends
 from chuvisco.schemas import BRONZE_SCHEMA, DAILY_COLUMNS, DAILY_SCHEMA
-from chuvisco.sinks.lakehouse import Lakehouse, PartitionedTable, RawLanding, conform
+from chuvisco.sinks.lakehouse import Lakehouse, PartitionedTable, RawLanding
 
 
 @dataclass
@@ -193,38 +193,38 @@ def hourly_latest_table(spark: SparkSession, qualified: str, path: str) -> Parti
 PARTIALS_PART = "part"
 
 
-def _partials_schema(partials: DataFrame) -> T.StructType:
-    return T.StructType([f for f in partials.schema.fields if f.name != PARTIALS_PART])
+class IncrementalDaily:
+    """The gold daily table kept current batch by batch from mergeable partials.
 
-
-def refresh_daily(state: PartitionedTable | None, gold: PartitionedTable | None,
-                  spark: SparkSession, state_name: str, state_path: str, gold_name: str,
-                  gold_path: str, silver_batch: DataFrame) -> tuple[PartitionedTable, PartitionedTable]:
-    """Fold a batch of silver rows into the daily state and gold tables.
-
-    The state table keeps the mergeable partial aggregates of every site-day,
-    partitioned by month.  A batch's partials are merged with the stored ones of
-    the months it touches, and only those months of state and gold are rewritten;
-    late rows for old dates simply touch old months.
+    A state table keeps the partial aggregates (sums, counts, extremes) of every
+    site-day, partitioned by month.  Each batch of silver rows is reduced to
+    partials, merged with the stored partials of the months it touches, and only
+    those months of state and gold are rewritten; late rows for old dates simply
+    touch old months.  The result equals gold daily rebuilt over all rows.
     """
-    partials = rollups.daily_partials(silver_batch).withColumn(PARTIALS_PART, _month("data_medicao"))
-    schema = _partials_schema(partials)
-    state = state or PartitionedTable(spark, state_name, state_path, schema, PARTIALS_PART)
-    gold = gold or PartitionedTable(spark, gold_name, gold_path, DAILY_SCHEMA, PARTIALS_PART)
-    touched = [r[0] for r in partials.select(PARTIALS_PART).distinct().collect()]
-    stored = state.read(touched).select(*schema.fieldNames())
-    merged = rollups.merge_daily_partials(stored.unionByName(partials.drop(PARTIALS_PART)))
-    merged = merged.withColumn(PARTIALS_PART, _month("data_medicao"))
-    state.replace_partitions(merged)
-    fresh = state.read(touched)
-    gold.replace_partitions(rollups.daily_from_partials(fresh).withColumn(
-        PARTIALS_PART, _month("data_medicao")))
-    return state, gold
-
-
-def gold_daily_of(table: PartitionedTable) -> DataFrame:
-    return table.read().select(*DAILY_COLUMNS)
-
-
-def conform_bronze(batch: DataFrame) -> DataFrame:
-    return conform(batch)
+
+    def __init__(self, spark: SparkSession, schema: str, root: str):
+        self.spark = spark
+        self.schema = schema
+        self.root = root.rstrip("/")
+        self.state: PartitionedTable | None = None
+        self.gold = PartitionedTable(spark, f"{schema}.daily", f"{self.root}/daily", DAILY_SCHEMA,
+                                     PARTIALS_PART)
+
+    def refresh(self, silver_batch: DataFrame) -> list[str]:
+        """Fold a batch of silver rows in; returns the months rewritten."""
+        partials = rollups.daily_partials(silver_batch).withColumn(PARTIALS_PART, _month("data_medicao"))
+        columns = T.StructType([f for f in partials.schema.fields if f.name != PARTIALS_PART])
+        if self.state is None:
+            self.state = PartitionedTable(self.spark, f"{self.schema}.daily_state", f"{self.root}/state",
+                                          columns, PARTIALS_PART)
+        touched = [r[0] for r in partials.select(PARTIALS_PART).distinct().collect()]
+        stored = self.state.read(touched).select(*columns.fieldNames())
+        merged = rollups.merge_daily_partials(stored.unionByName(partials.drop(PARTIALS_PART)))
+        self.state.replace_partitions(merged.withColumn(PARTIALS_PART, _month("data_medicao")))
+        fresh = rollups.daily_from_partials(self.state.read(touched))
+        self.gold.replace_partitions(fresh.withColumn(PARTIALS_PART, _month("data_medicao")))
+        return touched
+
+    def table(self) -> DataFrame:
+        return self.gold.read().select(*DAILY_COLUMNS)

@@ -100,9 +100,6 @@ ATTENTION_BELOW_MM = 120
 EVAPOTRANSPIRATION_MM = 120
 
 
-def decimal(precision: int, scale: int) -> T.DecimalType:
-    return T.DecimalType(precision, scale)
-
 
 # Gold daily table as published (22 columns).
 DAILY_SCHEMA = T.StructType([
