@@ -5,7 +5,11 @@ half-width.  Sites at identical coordinates are one point (its smallest
 ``site_id`` stands for all of them), so link candidates are found between
 distinct points only: each point is copied into the 3 x 3 cells around its own
 (cells as wide as the link distance) and meets the points of its cell there.
-Clusters are the connected components of the links, found with the alternating
+Points of one cell are all within the link distance of each other, so the
+candidate pairs of a cell are those of its distinct coordinates only: with
+catalog points given to two decimals a 0.1-degree cell holds at most 100 of
+them, whatever the number of sites.  Clusters are the connected components of
+the links, found with the alternating
 large-star / small-star rounds of Kiveris et al. (2014), which converge in
 O(log^2 n) rounds whatever the length of the chains.
 """
