@@ -3,7 +3,8 @@
 Silver rows are grouped by site key and date into mergeable partials (sums,
 counts, extremes) held in Spark's state store.  No watermark is set, so a row
 updates its day however late it arrives; state holds one small row per site-day
-(use the RocksDB state store provider on a cluster).  Each micro-batch emits the
+(the RocksDB state store provider is chosen when the session names none, so
+state lives on local disk rather than in executor memory).  Each micro-batch emits the
 updated site-days in full, and only the months they belong to are rewritten in
 the gold table, so a replayed micro-batch writes the same values again.
 """
@@ -19,6 +20,8 @@ from chuvisco.schemas import DAILY_COLUMNS, DAILY_SCHEMA
 from chuvisco.sinks.lakehouse import PartitionedTable
 
 PART = "part"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _month(column: str = "data_medicao"):
@@ -33,6 +36,9 @@ def gold_daily_table(spark, qualified: str, path: str) -> PartitionedTable:
 def start_daily_rollup(bronze: DataFrame, sites: DataFrame, gold: PartitionedTable, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start maintaining ``gold`` from a streaming DataFrame of bronze rows."""
+    spark = bronze.sparkSession
+    if spark.conf.get(STATE_PROVIDER_KEY, None) in (None, ""):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     silver = clean.silver_hourly(bronze, sites, streaming=True)
     partials = rollups.daily_partials(silver)
 
