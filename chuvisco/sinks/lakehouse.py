@@ -282,7 +282,8 @@ class PartitionedTable:
         """Create the table if absent and point its partitions at their current folders."""
         if self._known is not None:
             return
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified.split('.')[0]}")
+        parent = self.path.rsplit("/", 1)[0]
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified.split('.')[0]} LOCATION '{_quote(parent)}'")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified} ({columns}, `{self.part}` string) "
