@@ -2,14 +2,10 @@
 
 Two sites are linked when both coordinate differences are below twice the box
 half-width.  Sites at identical coordinates are one point (its smallest
-``site_id`` stands for all of them), so link candidates are found between
-distinct points only: each point is copied into the 3 x 3 cells around its own
-(cells as wide as the link distance) and meets the points of its cell there.
-Points of one cell are all within the link distance of each other, so the
-candidate pairs of a cell are those of its distinct coordinates only: with
-catalog points given to two decimals a 0.1-degree cell holds at most 100 of
-them, whatever the number of sites.  Clusters are the connected components of
-the links, found with the alternating
+``site_id`` stands for all of them).  Links between points are found through
+small grid cells (see :func:`point_links`) so that a crowded cell costs work in
+proportion to its points, not to their pairs.  Clusters are the connected
+components of the links, found with the alternating
 large-star / small-star rounds of Kiveris et al. (2014), which converge in
 O(log^2 n) rounds whatever the length of the chains.
 """
@@ -26,24 +22,64 @@ def _cell(column, size: float):
     return F.floor(F.col(column) / F.lit(size)).cast("long")
 
 
+# Sub-cell width: two sub-cells side by side span less than the link distance.
+SUB_CELL = 0.04
+
+
 def point_links(sites: DataFrame, distance: float = LINK_DISTANCE) -> tuple[DataFrame, DataFrame]:
-    """(members, links): site -> point representative, and links (hi, lo) between points."""
+    """(members, links): site -> point representative, and links (hi, lo) between points.
+
+    Points are binned into sub-cells of ``SUB_CELL`` degrees.  Any two points of
+    one sub-cell, or of two touching sub-cells, lie within the link distance,
+    so each point links to its sub-cell's representative and touching sub-cells
+    link their representatives, without looking at pairs.  Sub-cells two or
+    three apart along one axis (and touching along the other) are linked when
+    their facing extremes are within the distance: the double subtraction is
+    monotone, so the extremes decide exactly.  Only sub-cells two or three apart
+    along both axes compare their points pairwise.
+    """
     located = sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     points = located.groupBy("latitude", "longitude").agg(F.min("site_id").alias("rep"))
     members = located.join(points, ["latitude", "longitude"]).select("site_id", "rep")
-    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    spread = (points.withColumn("d_lat", F.explode(offsets)).withColumn("d_lon", F.explode(offsets))
-              .select(F.col("rep").alias("other"), F.col("latitude").alias("o_lat"),
-                      F.col("longitude").alias("o_lon"),
-                      (_cell("latitude", distance) + F.col("d_lat")).alias("cell_lat"),
-                      (_cell("longitude", distance) + F.col("d_lon")).alias("cell_lon")))
-    home = points.select("rep", "latitude", "longitude", _cell("latitude", distance).alias("cell_lat"),
-                         _cell("longitude", distance).alias("cell_lon"))
-    near = home.join(spread, ["cell_lat", "cell_lon"]).where(
-        (F.col("rep") > F.col("other"))
-        & (F.abs(F.col("latitude") - F.col("o_lat")) < F.lit(distance))
+    binned = points.select("rep", "latitude", "longitude",
+                           _cell("latitude", SUB_CELL).alias("ci"), _cell("longitude", SUB_CELL).alias("cj"))
+    cells = binned.groupBy("ci", "cj").agg(
+        F.min("rep").alias("cell_rep"),
+        F.min("latitude").alias("lat_lo"), F.max("latitude").alias("lat_hi"),
+        F.min("longitude").alias("lon_lo"), F.max("longitude").alias("lon_hi"))
+    star = binned.join(cells.select("ci", "cj", "cell_rep"), ["ci", "cj"]).where(
+        F.col("rep") != F.col("cell_rep")).select(F.col("rep").alias("hi"), F.col("cell_rep").alias("lo"))
+
+    reach = int(distance // SUB_CELL) + 1
+    offsets = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
+                        for di in range(-reach, reach + 1) for dj in range(-reach, reach + 1)
+                        if (di, dj) > (0, 0)])
+    a = cells.select(*[F.col(c).alias(f"a_{c}") for c in cells.columns]).withColumn("o", F.explode(offsets))
+    b = cells.select(*[F.col(c).alias(f"b_{c}") for c in cells.columns])
+    pairs = a.join(b, (F.col("b_ci") == F.col("a_ci") + F.col("o.di"))
+                   & (F.col("b_cj") == F.col("a_cj") + F.col("o.dj")))
+    di, dj = F.abs(F.col("o.di")), F.abs(F.col("o.dj"))
+    near = F.greatest(di, dj) <= 1
+    lat_gap = F.when(F.col("o.di") > 0, F.col("b_lat_lo") - F.col("a_lat_hi")).otherwise(
+        F.col("a_lat_lo") - F.col("b_lat_hi"))
+    lon_gap = F.when(F.col("o.dj") > 0, F.col("b_lon_lo") - F.col("a_lon_hi")).otherwise(
+        F.col("a_lon_lo") - F.col("b_lon_hi"))
+    along_lat = (di >= 2) & (dj <= 1) & (lat_gap < F.lit(distance))
+    along_lon = (dj >= 2) & (di <= 1) & (lon_gap < F.lit(distance))
+    linked = pairs.where(near | along_lat | along_lon).select(
+        F.greatest("a_cell_rep", "b_cell_rep").alias("hi"), F.least("a_cell_rep", "b_cell_rep").alias("lo"))
+
+    diagonal = pairs.where((di >= 2) & (dj >= 2)).select(
+        F.col("a_ci").alias("ci"), F.col("a_cj").alias("cj"), F.col("b_ci").alias("bi"), F.col("b_cj").alias("bj"))
+    left = binned.join(diagonal, ["ci", "cj"])
+    right = binned.select(F.col("rep").alias("other"), F.col("latitude").alias("o_lat"),
+                          F.col("longitude").alias("o_lon"), F.col("ci").alias("bi"), F.col("cj").alias("bj"))
+    close = left.join(right, ["bi", "bj"]).where(
+        (F.abs(F.col("latitude") - F.col("o_lat")) < F.lit(distance))
         & (F.abs(F.col("longitude") - F.col("o_lon")) < F.lit(distance)))
-    links = near.select(F.col("rep").alias("hi"), F.col("other").alias("lo")).distinct()
+    direct = close.select(F.greatest("rep", "other").alias("hi"), F.least("rep", "other").alias("lo"))
+
+    links = star.unionByName(linked).unionByName(direct).where(F.col("hi") != F.col("lo")).distinct()
     return members, links
 
 

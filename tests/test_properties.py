@@ -114,3 +114,35 @@ def test_approx_distinct_hours_within_five_percent(spark, sf_dir):
         rows, distinct = want[row.nome_localidade]
         assert row.rows == rows
         assert abs(row.distinct_hours - distinct) <= 0.05 * distinct
+
+
+def _brute_clusters(points):
+    parent = {i: i for i, _, _ in points}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, a, b in points:
+        for j, c, d in points:
+            if a is not None and c is not None and abs(a - c) < 0.1 and abs(b - d) < 0.1:
+                ri, rj = find(i), find(j)
+                parent[max(ri, rj)] = min(ri, rj)
+    groups: dict = {}
+    for i, _, _ in points:
+        groups.setdefault(find(i), []).append(i)
+    return {i: (min(g), len(g)) for g in groups.values() for i in g}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60)), min_size=1, max_size=120),
+       st.sampled_from([0.01, 0.005, 0.0137]))
+def test_box_clusters_match_brute_force(spark, cells, step):
+    # Made-up catalogs: points on a fine grid, crowded enough to chain and repeat.
+    from chuvisco.operators.clusters import site_box_clusters
+    points = [(i + 1, -2.0 + a * step, -48.0 + b * step) for i, (a, b) in enumerate(cells)]
+    points.append((len(points) + 1, None, None))
+    sites = spark.createDataFrame(points, "site_id long, latitude double, longitude double")
+    got = {r.site_id: (r.cluster_id, r.cluster_size) for r in site_box_clusters(sites).collect()}
+    assert got == _brute_clusters(points)
