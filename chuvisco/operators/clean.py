@@ -121,10 +121,20 @@ def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.0
     """
     hint = "/*+ BROADCAST(l) */ " if broadcast_labels else ""
     size = 2 * half_width
+    strict = _ansi()
+
+    def cast(column: str, target: str) -> str:
+        plain = f"CAST({column} AS {target})"
+        if strict:
+            return plain
+        return (f"CASE WHEN {column} IS NOT NULL AND {plain} IS NULL "
+                f"THEN raise_error(concat('cannot convert ', CAST({column} AS STRING))) ELSE {plain} END")
+
     measures = ",\n  ".join(
-        f"CAST(b.{src} AS DECIMAL({p},{s})) AS {dst}" for src, dst, p, s in SILVER_MEASURES)
+        f"{cast('b.' + src, f'DECIMAL({p},{s})')} AS {dst}" for src, dst, p, s in SILVER_MEASURES)
     coords = ",\n  ".join(
-        f"CAST(b.{src} AS DECIMAL({p},{s})) AS {dst}" for src, dst, p, s in SILVER_COORDINATES)
+        f"{cast('b.' + src, f'DECIMAL({p},{s})')} AS {dst}" for src, dst, p, s in SILVER_COORDINATES)
+    measured = cast("b.time", "TIMESTAMP_NTZ")
     return f"""
 WITH b AS (SELECT * FROM {bronze_table} WHERE time IS NOT NULL),
 points AS (SELECT DISTINCT latitude, longitude FROM b),
@@ -147,9 +157,9 @@ SELECT {hint}b._loaded_at, b._source,
   {coords},
   b.timezone AS fuso_horario,
   coalesce(l.nome_localidade, '{UNKNOWN_SITE}') AS nome_localidade,
-  CAST(b.time AS TIMESTAMP_NTZ) AS medido_em,
-  CAST(CAST(b.time AS TIMESTAMP_NTZ) AS DATE) AS data_medicao,
-  hour(CAST(b.time AS TIMESTAMP_NTZ)) AS hora,
+  {measured} AS medido_em,
+  CAST({measured} AS DATE) AS data_medicao,
+  hour({measured}) AS hora,
   {measures}
 FROM b LEFT JOIN labels l
   ON b.latitude <=> l.latitude AND b.longitude <=> l.longitude

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chuvisco.operators import clean
+from chuvisco.operators import clean, quality
 from chuvisco.plans import jobs
 from chuvisco.session import new_run_folder
 from chuvisco.sinks.lakehouse import Lakehouse, RawLanding, write_jdbc, write_table
@@ -92,3 +92,50 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, _ = fresh_lakehouse(spark, "quality_gate")
     silver = clean.silver_hourly(tables.hourly_raw(spark, source_dir), tables.sites(spark, source_dir))
     return jobs.gate_and_publish(lake, silver).report
+
+
+def silver_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver published as a view over the bronze files, after its not-null checks ran."""
+    lake, _ = fresh_lakehouse(spark, "silver_hourly")
+    sites_view = lake.register_source("sites", f"{source_dir.rstrip('/')}/sites.parquet")
+    bronze = f"parquet.`{source_dir.rstrip('/')}/hourly_raw.parquet`"
+    view = spark.table(lake.publish_view("stg_hourly", clean.silver_view_sql(bronze, sites_view)))
+    failures = quality.total_failures(quality.null_counts(view, quality.SILVER_RULES))
+    if failures:
+        raise quality.QualityGateError(f"silver has {failures} not-null violations")
+    return view
+
+
+def _gold(spark: SparkSession, source_dir: str, label: str) -> Lakehouse:
+    lake, _ = fresh_lakehouse(spark, label)
+    silver = clean.silver_hourly(tables.hourly_raw(spark, source_dir), tables.sites(spark, source_dir))
+    jobs.gate_and_publish(lake, silver)
+    return lake
+
+
+def gold_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold daily rebuilt in full in a new gold table, checked, and read back."""
+    return _gold(spark, source_dir, "gold_daily").gold("daily")
+
+
+def gold_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold monthly rebuilt in full from the stored daily table, checked, and read back."""
+    return _gold(spark, source_dir, "gold_monthly").gold("monthly")
+
+
+def fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of every recorded response; failed ones are also written for refetching."""
+    root = new_run_folder(spark, "fetch_outcomes")
+    classified = payloads.classify(tables.api_responses(spark, source_dir))
+    failed = classified.where(F.col("outcome") == payloads.OUTCOME_FAILED)
+    failed.select("response_id", "site_id", "start_date", "end_date", "attempt", "status", "error",
+                  "received_at").write.parquet(f"{root}/failed")
+    return classified.select("response_id", "outcome", "rows")
+
+
+def raw_json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level fields of every valid status-200 body; invalid ones go to a quarantine table."""
+    root = new_run_folder(spark, "raw_json_scan")
+    documents, quarantine = payloads.raw_json_scan(tables.api_responses(spark, source_dir))
+    quarantine.write.parquet(f"{root}/quarantine")
+    return documents
