@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chuvisco.llm import exact_dedup, html_text, language_id, packing, pieces, quality_lm
+from chuvisco.llm import exact_dedup, html_text, language_id, near_dedup, packing, pieces, quality_lm
 from chuvisco.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -22,6 +22,11 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Component of near duplicates of every document."""
+    return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text decoded from them, as digests."""
     return pieces.piece_digests(read_table(spark, sf_dir, "documents"), os.path.join(tokenizer_dir(), PIECE_MODEL))
