@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chuvisco.llm import exact_dedup, html_text, language_id, near_dedup, packing, pieces, quality_lm
+from chuvisco.llm import exact_dedup, html_text, language_id, near_dedup, packing, pieces, quality_lm, substrings
 from chuvisco.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -50,3 +51,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
     return quality_lm.rate_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words every document loses to windows that the corpus repeats, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

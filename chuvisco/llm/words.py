@@ -25,7 +25,7 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the polynomial's base and of its inverse, modulo 2**64."""
     global _powers, _inverses
     if len(_powers) < size:
@@ -70,7 +70,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     space = _SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _power_tables(len(data) + 1)
+    powers, inverses = power_tables(len(data) + 1)
     sums = np.cumsum(_BYTE_VALUES[data] * powers[: len(data)])
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
     text_starts = np.cumsum([1] + [len(text) + 1 for text in texts])
