@@ -74,8 +74,13 @@ def likeness(first: Column, second: Column, below: int = HASHES_BELOW) -> Column
 
 
 def containment(inner: Column, outer: Column, below: int = HASHES_BELOW) -> Column:
-    """Estimated share of the inner text's shingles that the outer one has; an empty text is contained."""
-    return _shared(inner, outer, below, lambda a, b, both: F.when(a == 0, 1.0).otherwise(both / a))
+    """Estimated share of the inner text's shingles that the outer one has.
+
+    An empty text is contained; a short one without a hash as far as the outer
+    sketch is complete counts as not contained.
+    """
+    return _shared(inner, outer, below, lambda a, b, both: F.when(F.size(inner) == 0, 1.0).when(
+        a == 0, 0.0).otherwise(both / a))
 
 
 def fingerprint(hashes: Column) -> Column:
