@@ -24,7 +24,7 @@ from chuvisco.session import work_root
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-PIECES_PER_SHARD = 20_000
+PIECES_PER_SHARD = 8_000
 FINISHING_SHARE = 0.2
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
