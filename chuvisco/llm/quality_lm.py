@@ -11,7 +11,7 @@ of its language reach, measured by their quantiles.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chuvisco.session import work_root
+
 ORDER = 4
 CLASSES = 40
 PRIOR_SYMBOLS = 40
@@ -144,11 +146,10 @@ def usual_surprise(grams: np.ndarray, counts: np.ndarray, model: np.ndarray) ->
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log-probabilities of n-grams, and the greatest perplexity accepted for each language."""
+    """Log-probabilities of all n-grams, and the mean surprise per character of the texts behind them."""
 
     logs: np.ndarray
     usual: float
-    limits: dict[str | None, float]
 
     def perplexities(self, texts: list[str | None]) -> np.ndarray:
         """Perplexity per character; short texts are drawn towards that of the trusted texts."""
@@ -161,59 +162,68 @@ class QualityModel:
             found.append(np.exp((surprise + PRIOR_SYMBOLS * self.usual) / (sizes + PRIOR_SYMBOLS)))
         return np.concatenate(found)
 
-    def limit(self, languages: Iterable) -> np.ndarray:
-        """The limit for each row's language; the widest one where no trusted text has the language."""
-        widest = max(self.limits.values(), default=np.inf)
-        return np.array([self.limits.get(language, widest) for language in languages])
+
+def _trusted(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from all documents that ``labels`` (doc_id, quality) marks with quality 1.
 
-    At most CLASSES**ORDER counts and one limit for each language reach the driver.
+    At most CLASSES**ORDER counts reach the driver.
     """
-    trusted = documents.select("doc_id", "lang", "text").join(
-        labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").select("lang", "text")
-    counts = count_grams(trusted).toPandas()
+    counts = count_grams(_trusted(documents.select("doc_id", "text"), labels)).toPandas()
     grams, n = counts["gram"].to_numpy(dtype=np.int64), counts["n"].to_numpy(dtype=np.int64)
     logs = kneser_ney(grams, n)
-    model = QualityModel(logs, usual_surprise(grams, n, logs), {})
-    spread = score(trusted.withColumn("doc_id", F.lit(0)), model).groupBy("lang").agg(
-        F.percentile_approx("perplexity", [0.5, 0.99], 10_000).alias("q")).collect()
-    limits = {row["lang"]: row["q"][0] + SPREADS_ABOVE * (row["q"][1] - row["q"][0]) for row in spread}
-    return QualityModel(logs, model.usual, limits)
+    return QualityModel(logs, usual_surprise(grams, n, logs))
 
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id, lang, perplexity, its limit and whether the document is kept.
-
-    Null and empty texts have the usual perplexity and are kept, as they hold
-    nothing to object to; a null language has the limit of trusted texts
-    without one, or else the widest.
-    """
+    """(doc_id, lang, perplexity) of every document."""
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            perplexity, limit = model.perplexities(batch["text"].tolist()), model.limit(batch["lang"])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "perplexity": perplexity,
-                                "max_perplexity": limit, "kept": perplexity <= limit})
+            yield batch[["doc_id", "lang"]].assign(perplexity=model.perplexities(batch["text"].tolist()))
 
     return documents.select(F.col("doc_id").cast("long"), "lang", "text").mapInPandas(
-        rate, "doc_id long, lang string, perplexity double, max_perplexity double, kept boolean")
+        rate, "doc_id long, lang string, perplexity double")
+
+
+def language_limits(scores: DataFrame, labels: DataFrame) -> dict[str | None, float]:
+    """The greatest perplexity accepted for each language, from the quantiles of its trusted texts."""
+    quantiles = _trusted(scores, labels).groupBy("lang").agg(
+        F.percentile_approx("perplexity", [0.5, 0.99], 10_000).alias("q")).collect()
+    return {row["lang"]: row["q"][0] + SPREADS_ABOVE * (row["q"][1] - row["q"][0]) for row in quantiles}
+
+
+def _scored(documents: DataFrame, labels: DataFrame) -> tuple[QualityModel, DataFrame, dict[str | None, float]]:
+    work_root(documents.sparkSession)
+    model = train(documents, labels)
+    scores = score(documents, model).checkpoint()
+    return model, scores, language_limits(scores, labels)
 
 
 def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Perplexity and decision for every document, with a model of its trusted texts."""
-    return score(documents, train(documents, labels))
+    """doc_id, lang, perplexity, max_perplexity and kept of every document.
+
+    Null and empty texts have the usual perplexity and are kept, as they hold
+    nothing to object to.  A language without trusted texts has the widest limit
+    of the others, and without any trusted text everything is kept.
+    """
+    _, scores, limits = _scored(documents, labels)
+    limit = F.lit(max(limits.values(), default=float("inf")))
+    for language, greatest in limits.items():
+        limit = F.when(F.col("lang").eqNullSafe(F.lit(language)), greatest).otherwise(limit)
+    return scores.withColumn("max_perplexity", limit).withColumn("kept", F.col("perplexity") <= F.col("max_perplexity"))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, columns unchanged; rows stay where they are."""
-    model = train(documents, labels)
+    model, _, limits = _scored(documents, labels)
+    widest = max(limits.values(), default=np.inf)
 
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            perplexity = model.perplexities(batch.column("text").to_pylist())
-            kept = perplexity <= model.limit(batch.column("lang").to_pylist())
-            yield batch.filter(pa.array(kept))
+            limit = np.array([limits.get(language, widest) for language in batch.column("lang").to_pylist()])
+            yield batch.filter(pa.array(model.perplexities(batch.column("text").to_pylist()) <= limit))
 
     return documents.mapInArrow(accept, documents.schema)
