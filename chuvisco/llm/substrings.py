@@ -4,7 +4,7 @@ A window is a run of 35 words.  Every word in a window whose sequence also
 starts somewhere else is removed.  Repeats are found by matching statistics
 against suffix automata, built over shards of the corpus that a text can match:
 
-* In each window one group of eight words, that with the least hash, is its
+* In each window one group of five words, that with the least hash, is its
   anchor.  Equal windows have equal anchors, and neighbouring windows mostly
   share one.  The words under all neighbouring windows with one anchor are a
   segment.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 from itertools import compress
 
 import numpy as np
@@ -33,7 +34,7 @@ from chuvisco.llm.words import mix, power_tables, shingle_hashes, text_blocks, w
 from chuvisco.session import work_root
 
 WINDOW_WORDS = 35
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 5
 BITMAP_BITS = 26
 SEGMENTS_PER_SHARD = 4_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,29 +44,59 @@ PLACE_SCHEMA = "doc_id long, text_key long, first long, anchor long, segment lon
 WORD_SCHEMA = "anchor long, segment long, windows int, words binary"
 
 
-def segments(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, number of windows, anchor, content hash) of each segment of a text's word hashes."""
+@dataclass(frozen=True)
+class Segments:
+    """Segments of several texts: the text's position, first word and number of windows, anchor and content hash."""
+
+    text: np.ndarray
+    first: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
+    segment: np.ndarray
+
+    def where(self, held: np.ndarray) -> Segments:
+        return Segments(*(getattr(self, field.name)[held] for field in fields(self)))
+
+
+def _least_ahead(values: np.ndarray, reach: int) -> np.ndarray:
+    """The least of each value and those after it, ``reach`` values in all."""
+    width = 1
+    while 2 * width <= reach:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[: len(values) - (reach - width)], values[reach - width :])
+
+
+def segments(words: np.ndarray, offsets: np.ndarray) -> Segments:
+    """Segments of texts whose word hashes lie one after another; ``offsets`` has where each text starts."""
     if len(words) < WINDOW_WORDS:
-        return (np.empty(0, dtype=np.int64),) * 4
+        return Segments(*[np.empty(0, dtype=np.int64)] * 5)
     grams = shingle_hashes(words, ANCHOR_WORDS)
-    reach = WINDOW_WORDS - ANCHOR_WORDS + 1
-    at = np.lib.stride_tricks.sliding_window_view(grams, reach).argmin(axis=1) + np.arange(len(grams) - reach + 1)
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    # The low bits hold a gram's place, so that the least value also tells which of equal grams comes first.
+    places = np.uint64((1 << len(grams).bit_length()) - 1)
+    least = _least_ahead(grams & ~places | np.arange(len(grams), dtype=np.uint64), WINDOW_WORDS - ANCHOR_WORDS + 1)
+    at = (least & places).astype(np.int64)
+    starts = np.arange(len(at))
+    text = np.searchsorted(offsets, starts, side="right") - 1
+    valid = starts + WINDOW_WORDS <= offsets[text + 1]
+    fresh = np.ones(len(at), dtype=bool)
+    fresh[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1]) | (valid[1:] != valid[:-1])
+    first = np.flatnonzero(fresh)
     count = np.diff(np.append(first, len(at)))
+    held = valid[first]
+    first, count = first[held], count[held]
     powers, inverses = power_tables(len(words) + 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(words * powers[: len(words)])])
     content = mix((sums[first + count + WINDOW_WORDS - 1] - sums[first]) * inverses[first] + count.astype(np.uint64))
-    return first, count, grams[at[first]].view(np.int64), content.view(np.int64)
+    return Segments(text[first], first - offsets[text[first]], count, grams[at[first]].view(np.int64),
+                    content.view(np.int64))
 
 
-def _text_segments(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, tuple]]:
-    """(position, word hashes, segments) of every text that has a window."""
+def _text_segments(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, Segments]]:
+    """(position of the first text, word hashes, offsets, segments) of one block of texts after another."""
     for start, block in text_blocks(texts):
-        hashes, offsets = word_hashes(block)
-        for i in range(len(block)):
-            words = hashes[offsets[i] : offsets[i + 1]]
-            if len(words) >= WINDOW_WORDS:
-                yield start + i, words, segments(words)
+        words, offsets = word_hashes(block)
+        yield start, words, offsets, segments(words, offsets)
 
 
 class SuffixAutomaton:
@@ -167,10 +198,8 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [s for _, _, s in _text_segments(batch["text"].tolist())]
-            if parts:
-                _, windows, anchor, segment = (np.concatenate(column) for column in zip(*parts, strict=True))
-                yield pd.DataFrame({"anchor": anchor, "segment": segment, "windows": windows})
+            for _, _, _, found in _text_segments(batch["text"].tolist()):
+                yield pd.DataFrame({"anchor": found.anchor, "segment": found.segment, "windows": found.windows})
 
     anchors = source.select("text").mapInPandas(list_runs, RUN_SCHEMA).groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("segment") != F.max("segment")).alias("mixed")).where("n > 1").checkpoint()
@@ -179,23 +208,24 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     def list_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = _unpack(repeated)
         for batch in batches:
-            for i, _, (first, windows, anchor, segment) in _text_segments(batch["text"].tolist()):
-                held = wanted[_slots(anchor)]
-                if held.any():
-                    yield pd.DataFrame({
-                        "doc_id": batch["doc_id"][i], "text_key": batch["text_key"][i], "first": first[held],
-                        "anchor": anchor[held], "segment": segment[held], "windows": windows[held]})
+            for start, _, _, found in _text_segments(batch["text"].tolist()):
+                found = found.where(wanted[_slots(found.anchor)])
+                rows = batch.iloc[start + found.text]
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"].array, "text_key": rows["text_key"].array, "first": found.first,
+                    "anchor": found.anchor, "segment": found.segment, "windows": found.windows})
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = _unpack(mixed)
         for batch in batches:
-            rows = []
-            for _, words, found in _text_segments(batch["text"].tolist()):
-                held = wanted[_slots(found[2])]
-                rows += [(anchor, segment, windows, words[first : first + windows + WINDOW_WORDS - 1].tobytes())
-                         for first, windows, anchor, segment in zip(*(x[held].tolist() for x in found), strict=True)]
-            yield pd.DataFrame(rows, columns=["anchor", "segment", "windows", "words"]).drop_duplicates(
-                ["anchor", "segment"])
+            for _, words, offsets, found in _text_segments(batch["text"].tolist()):
+                found = found.where(wanted[_slots(found.anchor)])
+                found = found.where(np.unique(found.segment, return_index=True)[1])
+                starts = offsets[found.text] + found.first
+                ends = starts + found.windows + WINDOW_WORDS - 1
+                yield pd.DataFrame({
+                    "anchor": found.anchor, "segment": found.segment, "windows": found.windows,
+                    "words": [words[i:j].tobytes() for i, j in zip(starts.tolist(), ends.tolist(), strict=True)]})
 
     key = ["anchor", "segment", "windows"]
     places = source.mapInPandas(list_places, PLACE_SCHEMA)
@@ -226,9 +256,13 @@ def _covered(n_words: int, spans: np.ndarray) -> np.ndarray:
     """Which words lie in a repeated window."""
     change = np.zeros(n_words + 1, dtype=np.int64)
     for span in spans:
-        starts = span["first"] + np.flatnonzero([span["repeated"] >> i & 1 for i in range(WINDOW_WORDS)])
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + WINDOW_WORDS, -1)
+        first, bits = span["first"], span["repeated"]
+        while bits:  # one run of repeated windows after another
+            skipped = (bits & -bits).bit_length() - 1
+            run = ((bits >> skipped) + 1 & -((bits >> skipped) + 1)).bit_length() - 1
+            change[first + skipped] += 1
+            change[first + skipped + run - 1 + WINDOW_WORDS] -= 1
+            first, bits = first + skipped + run, bits >> (skipped + run)
     return np.cumsum(change[:-1]) > 0
 
 
