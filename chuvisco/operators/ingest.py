@@ -17,7 +17,7 @@ from chuvisco.sources.payloads import OUTCOME_LOADED, bronze_rows, classify
 
 REQUEST_KEY = ["site_id", "start_date", "end_date"]
 
-FAILURE_SCHEMA = T.StructType([
+OUTCOME_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("site_id", T.LongType()),
     T.StructField("chunk_start", T.DateType()),
@@ -46,9 +46,9 @@ def daily_rows(answers: DataFrame, sites: DataFrame) -> DataFrame:
     return bronze_rows(loaded, sites, F.col("received_at"))
 
 
-def daily_failures(answers: DataFrame) -> DataFrame:
-    """Daily requests whose counted attempt did not load, with that attempt's id."""
-    return answers.where(F.col("outcome") != OUTCOME_LOADED).select(
+def daily_outcomes(answers: DataFrame) -> DataFrame:
+    """Every daily request with its counted attempt and that attempt's outcome."""
+    return answers.select(
         F.lit(None).cast("long").alias("request_id"), "site_id",
         F.col("start_date").alias("chunk_start"), F.col("end_date").alias("chunk_end"),
         "response_id", "outcome").withColumnRenamed("outcome", "reason")
@@ -82,12 +82,18 @@ def backfill_rows(answers: DataFrame, sites: DataFrame) -> DataFrame:
     return bronze_rows(loaded, sites, F.col("received_at"), backfill=True)
 
 
-def backfill_failures(answers: DataFrame) -> DataFrame:
+def backfill_outcomes(answers: DataFrame) -> DataFrame:
+    """Every manifest row with its answer and outcome."""
     reason = F.when(F.col("response_id").isNull(), F.lit("no response")).otherwise(F.col("outcome"))
-    return answers.where(F.col("outcome") != OUTCOME_LOADED).select(
+    return answers.select(
         "request_id", "site_id", "chunk_start", "chunk_end", "response_id", reason.alias("reason"))
 
 
+def failures(outcomes: DataFrame) -> DataFrame:
+    """The recorded outcomes other than loaded."""
+    return outcomes.where(F.col("reason") != OUTCOME_LOADED)
+
+
 def retry_report(responses: DataFrame) -> DataFrame:
     """Per site: requests, attempts, retried requests, timeouts and HTTP errors."""
     per_request = responses.groupBy("site_id", "start_date", "end_date").agg(

@@ -18,6 +18,7 @@ from chuvisco.functions import labels
 from chuvisco.operators import clean, history, ingest, manifest, quality, rollups, trends
 from chuvisco.schemas import BRONZE_SCHEMA, DAILY_COLUMNS, DAILY_SCHEMA
 from chuvisco.sinks.lakehouse import Lakehouse, PartitionedTable, RawLanding
+from chuvisco.sources.payloads import OUTCOME_LOADED
 
 
 @dataclass
@@ -38,13 +39,16 @@ def daily_ingest(lake: Lakehouse, landing: RawLanding, responses: DataFrame, sit
                  load_id: str) -> LoadAudit:
     """Land each site's latest body, append the day's rows to bronze, audit the append.
 
-    Requests whose counted attempt did not load are committed with the load as
-    its side table.  Running again with the same ``load_id`` appends nothing.
+    The outcome of every request is committed with the load as its side table.
+    Answers that an earlier load has appended are left out, whatever the
+    ``load_id``, so runs over a growing table of responses append each one once.
     """
+    earlier = lake.side_rows(ingest.OUTCOME_SCHEMA).where(F.col("reason") == OUTCOME_LOADED).select("response_id")
     answers = ingest.daily_answers(responses).persist()
     try:
         landing.land(ingest.latest_per_site(answers))
-        result = lake.append(ingest.daily_rows(answers, sites), load_id, side=ingest.daily_failures(answers))
+        new = answers.join(earlier, "response_id", "left_anti")
+        result = lake.append(ingest.daily_rows(new, sites), load_id, side=ingest.daily_outcomes(new))
     finally:
         answers.unpersist()
     return LoadAudit(result.rows_added, lake.bronze_rows())
@@ -59,45 +63,40 @@ class BackfillReport:
 
 
 def backfill(lake: Lakehouse, requests: DataFrame, sites: DataFrame, responses: DataFrame,
-             run_key: str = "backfill", batch_rows: int = 500, max_batches: int | None = None
+             run_key: str = "backfill", batch_rows: int = 20_000, max_batches: int | None = None
              ) -> BackfillReport:
     """Expand backfill requests into fetches and load them in resumable batches.
 
-    Manifest rows are spread over batches by a hash of their key, so batches do
-    not depend on what earlier runs finished.  A batch's rows and failures are
-    committed together as one load; on restart committed batches are skipped and
-    a batch that was cut off is written again.  ``max_batches`` bounds the work
-    of one invocation.
+    Each load commits its rows together with the outcome of every manifest row
+    that it covers.  A restart leaves those rows out and deals the others anew, so
+    neither another ``batch_rows`` nor a longer request list loses or repeats
+    any.  Answers are chosen and parsed once for all batches of an invocation;
+    ``max_batches`` bounds its work.
     """
-    fetches = ingest.backfill_manifest(requests, sites)
-    total = fetches.count()
-    batches = max(1, math.ceil(total / batch_rows))
-    fetches = fetches.withColumn(
-        "batch", F.pmod(F.xxhash64("request_id", "site_id", "chunk_start"), F.lit(batches)))
     prefix = f"{run_key}-"
-    done = lake.committed_ids(prefix)
-    added, ran = 0, 0
-    for number in range(batches):
-        load_id = f"{prefix}{number:06d}"
-        if load_id in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        answers = ingest.backfill_answers(fetches.where(F.col("batch") == number), responses).persist()
+    key = ["request_id", "site_id", "chunk_start"]
+    finished = lake.side_rows(ingest.OUTCOME_SCHEMA, prefix).select(*key)
+    fetches = ingest.backfill_manifest(requests, sites).join(finished, key, "left_anti")
+    committed = lake.committed_ids(prefix)
+    first = 1 + max((int(load_id.removeprefix(prefix)) for load_id in committed), default=-1)
+    batches = math.ceil(fetches.count() / batch_rows)
+    added, ran = 0, min(batches, batches if max_batches is None else max_batches)
+    if ran:
+        answers = ingest.backfill_answers(fetches, responses).withColumn(
+            "batch", F.pmod(F.xxhash64(*key), F.lit(batches))).persist()
         try:
-            result = lake.append(ingest.backfill_rows(answers, sites), load_id,
-                                 side=ingest.backfill_failures(answers))
+            for number in range(ran):
+                part = answers.where(F.col("batch") == number)
+                added += lake.append(ingest.backfill_rows(part, sites), f"{prefix}{first + number:06d}",
+                                     side=ingest.backfill_outcomes(part)).rows_added
         finally:
             answers.unpersist()
-        added += result.rows_added
-        ran += 1
-    finished = len(lake.committed_ids(prefix))
-    return BackfillReport(batches, finished, added, manifest.site_unknown(requests, sites))
+    return BackfillReport(len(committed) + batches, len(committed) + ran, added, manifest.site_unknown(requests, sites))
 
 
 def backfill_failures(lake: Lakehouse, run_key: str = "backfill") -> DataFrame:
     """Failed manifest rows of a backfill, one row each."""
-    return lake.side_rows(ingest.FAILURE_SCHEMA, f"{run_key}-")
+    return ingest.failures(lake.side_rows(ingest.OUTCOME_SCHEMA, f"{run_key}-"))
 
 
 @dataclass

@@ -27,7 +27,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach.  Only when
-    the session names none (a local run) is a fresh local folder created and set.
+    the session names none is a fresh local folder created and set, and only for
+    a local master; on a cluster that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -36,6 +37,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.sparkContext.setCheckpointDir(local)
     return local

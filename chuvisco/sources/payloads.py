@@ -28,6 +28,18 @@ def _array_length(value: Column) -> Column:
     return F.array_size(F.try_variant_get(value, "$", "array<variant>"))
 
 
+def _whole_document(body: Column) -> Column:
+    """The parsed JSON value that a body consists of; NULL if anything else follows or precedes it.
+
+    The parser stops after the first complete value, so the body is parsed as one
+    of two members of an object: text after its value leaves other members.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
+    members = F.array(F.lit("body"), F.lit("end"))
+    return F.transform(F.array(framed), lambda value: F.when(
+        F.array_sort(F.map_keys(_object(value))) == members, F.try_variant_get(value, "$.body", "variant")))[0]
+
+
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Responses with parsed fields: ``doc``, ``top``, ``hourly``, ``n_hours``, ``ragged``.
 
@@ -37,7 +49,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     """
     # Parsing happens inside a generator: filters on the parsed fields cannot be
     # pushed below it, so each body is parsed exactly once.
-    once = F.inline(F.array(F.struct(F.try_parse_json(F.col("body")).alias("doc"))))
+    once = F.inline(F.array(F.struct(_whole_document(F.col("body")).alias("doc"))))
     parsed = responses.select("*", once).withColumn("top", _object(F.col("doc")))
     hourly = F.when(F.col("top").isNotNull(), _object(F.col("doc"), "$.hourly"))
     parsed = parsed.withColumn("hourly", hourly)

@@ -16,10 +16,9 @@ from chuvisco.operators import clean, manifest, rollups, trends
 from chuvisco.schemas import BRONZE_SCHEMA, SITE_KEY
 
 # A small made-up catalog for the tests.
-SITES = [(1, "tome_acu", "Tomé-Açu", -2.42, -48.15, 10.0, "America/Belem"),
-         (2, "tailandia", "Tailândia", -2.93, -48.95, 20.0, "America/Belem"),
-         (3, "acara", "Acará", -1.96, -48.20, 30.0, "America/Belem"),
-         (4, "moju", "Moju", -1.88, -48.77, 40.0, "America/Belem")]
+SITES = [(1, "vila_aurora", "Vila Áurea", -7.60, -40.63, 10.0, "America/Belem"),
+         (2, "serra_clara", "Serra Clara", -6.10, -38.40, 20.0, "America/Belem"),
+         (3, "porto_feliz", "Porto Félix", -9.25, -41.05, 30.0, "America/Belem")]
 SITES_DDL = ("site_id long, nome string, label string, latitude double, longitude double, "
              "elevation_m double, timezone string")
 
@@ -30,7 +29,7 @@ def bronze(spark, rows):
     for time, temp, rain, lat, lon in rows:
         values = {"time": time, "temperature_2m": temp, "precipitation": rain, "latitude": lat,
                   "longitude": lon, "elevation": 10.0, "timezone": "America/Belem",
-                  "_loaded_at": dt.datetime(2024, 1, 2, 9, 0), "_source": "wx_tome_acu"}
+                  "_loaded_at": dt.datetime(2024, 1, 2, 9, 0), "_source": "wx_vila_aurora"}
         full.append(tuple(values.get(f.name) for f in BRONZE_SCHEMA.fields))
     return spark.createDataFrame(full, BRONZE_SCHEMA)
 
@@ -40,10 +39,10 @@ def sites(spark):
     return spark.createDataFrame(SITES, SITES_DDL)
 
 
-ONE_DAY = [("2024-01-01T00:00", 25.0, 0.004, -2.42, -48.15),
-           ("2024-01-01T01:00", 25.1, 1.005, -2.42, -48.15),
-           ("2024-01-01T23:00", None, None, -2.42, -48.15),
-           (None, 99.0, 99.0, -2.42, -48.15)]
+ONE_DAY = [("2024-01-01T00:00", 25.0, 0.004, -7.60, -40.63),
+           ("2024-01-01T01:00", 25.1, 1.005, -7.60, -40.63),
+           ("2024-01-01T23:00", None, None, -7.60, -40.63),
+           (None, 99.0, 99.0, -7.60, -40.63)]
 
 
 @pytest.mark.parametrize("copies,rain,wet,hours", [(1, "1.01", 1, 3), (2, "2.02", 2, 6)])
@@ -51,7 +50,7 @@ def test_one_day_counts_duplicates(spark, sites, copies, rain, wet, hours):
     daily = rollups.gold_daily(clean.silver_hourly(bronze(spark, ONE_DAY * copies), sites)).collect()
     assert len(daily) == 1
     row = daily[0]
-    assert row.nome_localidade == "Tomé-Açu"
+    assert row.nome_localidade == "Vila Áurea"
     assert row.temperatura_media_c == Decimal("25.1")
     assert row.chuva_total_mm == Decimal(rain)
     assert (row.horas_com_chuva, row.horas_com_dados) == (wet, hours)
@@ -61,7 +60,7 @@ def test_months_with_a_gap(spark):
     rains = [("2024-01-01", "79.9"), ("2024-02-01", "80.0"), ("2024-03-01", "120.0"),
              ("2024-05-01", None), ("2024-06-01", "0.0")]
     monthly = spark.createDataFrame(
-        [("Moju", Decimal("-1.88"), Decimal("-48.77"), Decimal("40.0"), "America/Belem",
+        [("Moju", Decimal("-1.88"), Decimal("-41.25"), Decimal("40.0"), "America/Belem",
           dt.date.fromisoformat(m), None if r is None else Decimal(r)) for m, r in rains],
         "nome_localidade string, latitude decimal(10,6), longitude decimal(10,6), elevacao_m decimal(8,1), "
         "fuso_horario string, mes date, chuva_total_mm decimal(12,1)")
@@ -85,35 +84,35 @@ def test_months_with_a_gap(spark):
 
 
 def test_monthly_mean_is_mean_of_daily_means(spark, sites):
-    rows = [("2024-01-01T0%d:00" % h, 20.0, 0.0, -2.42, -48.15) for h in range(3)]
-    rows.append(("2024-01-02T00:00", 30.0, 0.0, -2.42, -48.15))
+    rows = [("2024-01-01T0%d:00" % h, 20.0, 0.0, -7.60, -40.63) for h in range(3)]
+    rows.append(("2024-01-02T00:00", 30.0, 0.0, -7.60, -40.63))
     daily = rollups.gold_daily(clean.silver_hourly(bronze(spark, rows), sites))
     monthly = rollups.monthly_aggregates(daily).collect()
     assert monthly[0].temperatura_media_c == Decimal("25.0")
 
 
 def test_box_edges_use_raw_doubles(spark, sites):
-    rows = [("2024-01-01T00:00", 25.0, 0.0, lat, -48.15) for lat in (-2.37, -2.47)]
+    rows = [("2024-01-01T00:00", 25.0, 0.0, lat, -40.63) for lat in (-7.55, -7.65)]
     labels = {r.latitude: r.nome_localidade for r in
               clean.silver_hourly(bronze(spark, rows), sites).select(
                   F.col("latitude").cast("double").alias("latitude"), "nome_localidade").collect()}
-    assert labels == {-2.37: "Tomé-Açu", -2.47: "Desconhecido"}
+    assert labels == {-7.55: "Vila Áurea", -7.65: "Desconhecido"}
     null_point = spark.createDataFrame([(None, None)], "latitude double, longitude double")
     from chuvisco.functions.labels import label_points, with_site_label_by_cell
     assert label_points(null_point, sites).first().nome_localidade == "Desconhecido"
-    both = spark.createDataFrame([(-2.37, -48.15), (-2.47, -48.15), (None, -48.15)],
+    both = spark.createDataFrame([(-7.55, -40.63), (-7.65, -40.63), (None, -40.63)],
                                  "latitude double, longitude double")
     assert [r.nome_localidade for r in with_site_label_by_cell(both, sites).orderBy(
-        F.col("latitude").desc_nulls_last()).collect()] == ["Tomé-Açu", "Desconhecido", "Desconhecido"]
+        F.col("latitude").desc_nulls_last()).collect()] == ["Vila Áurea", "Desconhecido", "Desconhecido"]
 
 
 def test_cast_rounds_half_away_and_overflow_fails(spark, sites):
-    typed = clean.typed_measures(bronze(spark, [("2024-01-01T00:00", -0.25, 1.005, -2.42, -48.15)])).first()
+    typed = clean.typed_measures(bronze(spark, [("2024-01-01T00:00", -0.25, 1.005, -7.60, -40.63)])).first()
     assert typed.temperatura_c == Decimal("-0.3") and typed.chuva_mm == Decimal("1.01")
     with pytest.raises(PySparkException):
-        clean.typed_measures(bronze(spark, [("2024-01-01T00:00", 100000.0, 0.0, -2.42, -48.15)])).collect()
+        clean.typed_measures(bronze(spark, [("2024-01-01T00:00", 100000.0, 0.0, -7.60, -40.63)])).collect()
     with pytest.raises(PySparkException):
-        clean.silver_hourly(bronze(spark, [("not a time", 1.0, 0.0, -2.42, -48.15)]), sites).collect()
+        clean.silver_hourly(bronze(spark, [("not a time", 1.0, 0.0, -7.60, -40.63)]), sites).collect()
 
 
 def test_time_parts_ignore_session_zone(spark):
@@ -154,17 +153,17 @@ def test_default_backfill_range_clamps_leap_day(spark):
 
 
 def test_site_lists(spark, sites):
-    requests = spark.createDataFrame([(1, "backfill", dt.date(2024, 5, 1), None, None, " moju, acara,moju,xyz,")],
+    requests = spark.createDataFrame([(1, "backfill", dt.date(2024, 5, 1), None, None, " serra_clara, porto_feliz,serra_clara,xyz,")],
                                      "request_id long, mode string, run_date date, start_date date, "
                                      "end_date date, site_names string")
-    assert sorted(r.nome for r in manifest.site_select(requests, sites).collect()) == ["acara", "moju"]
+    assert sorted(r.nome for r in manifest.site_select(requests, sites).collect()) == ["porto_feliz", "serra_clara"]
     assert sorted(r.name for r in manifest.site_unknown(requests, sites).collect()) == ["", "xyz"]
 
 
 def test_plain_coordinates(spark):
-    df = spark.createDataFrame([(-2.42,), (-48.6,), (-48.0,), (0.125,)], "x double")
+    df = spark.createDataFrame([(-7.61,), (-48.6,), (-48.0,), (0.125,)], "x double")
     assert [r.t for r in df.select(plain_number(F.col("x")).alias("t")).collect()] == [
-        "-2.42", "-48.6", "-48", "0.125"]
+        "-7.61", "-48.6", "-48", "0.125"]
 
 
 def test_shared_label_shares_one_sequence(spark):

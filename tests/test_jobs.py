@@ -48,10 +48,29 @@ def test_daily_ingest_twice_appends_once(spark, sf_dir):
     first = jobs.daily_ingest(*args)
     second = jobs.daily_ingest(*args)
     assert second.rows_added == 0 and second.rows_total == first.rows_total == first.rows_added
-    failures = lake.side_rows(ingest.FAILURE_SCHEMA, "daily-")
+    failures = ingest.failures(lake.side_rows(ingest.OUTCOME_SCHEMA, "daily-"))
     assert failures.count() == failures.select("site_id", "chunk_start", "chunk_end").distinct().count()
 
 
+def test_daily_ingest_over_growing_responses_appends_each_answer_once(spark, sf_dir):
+    lake, root = runs.fresh_lakehouse(spark, "growing")
+    responses, sites = tables.api_responses(spark, sf_dir), tables.sites(spark, sf_dir)
+    landing = RawLanding(spark, f"{root}/raw")
+    jobs.daily_ingest(lake, landing, responses.where("site_id % 2 = 0"), sites, "daily-1")
+    jobs.daily_ingest(lake, landing, responses, sites, "daily-2")
+    assert Counter(spark_rows(lake.load_rows("daily-"))) == Counter(spark_rows(runs.daily_ingest(spark, sf_dir)))
+
+
+def test_backfill_restarts_with_other_batches_and_more_requests(spark, sf_dir):
+    lake, _ = runs.fresh_lakehouse(spark, "other_batches")
+    requests, sites = tables.run_requests(spark, sf_dir), tables.sites(spark, sf_dir)
+    responses = tables.api_responses(spark, sf_dir)
+    first = requests.where("request_id % 2 = 0")
+    jobs.backfill(lake, first, sites, responses, batch_rows=20, max_batches=1)
+    jobs.backfill(lake, requests, sites, responses, batch_rows=1000)
+    assert Counter(spark_rows(lake.load_rows("backfill-"))) == Counter(spark_rows(runs.backfill(spark, sf_dir)))
+
+
 def test_backfill_restart_equals_one_run(spark, sf_dir):
     one = spark_rows(runs.backfill(spark, sf_dir))
     restarted = spark_rows(runs.backfill_restart(spark, sf_dir))

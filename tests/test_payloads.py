@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import payload_reference as ref
 from chuvisco.sources import payloads, tables
+from chuvisco.sources.payloads import classify
 from conftest import data_root
 
 
@@ -141,3 +142,13 @@ def test_made_up_bodies(spark):
     rows = payloads.hourly_unnest(df).orderBy("pos").collect()
     assert [(r.pos, r.temperature_2m, r.precipitation, r.windspeed_10m) for r in rows] == [
         (0, 25.0, 1.0, None), (1, None, 2.0, None)]
+
+
+def test_text_after_the_document_makes_a_body_fail(spark):
+    good = '{"hourly":{"time":["2024-01-01T00:00"],"precipitation":[1.0]}}'
+    # Deliberately corrupted bodies, made up for the test.
+    bodies = [good, f" {good}\n", good + " <html>", good + good, good + "} x", good + ',"x":1', "", None]
+    rows = [(i, 200, body) for i, body in enumerate(bodies)]
+    got = classify(spark.createDataFrame(rows, "response_id long, status int, body string"))
+    outcomes = {r.response_id: r.outcome for r in got.select("response_id", "outcome").collect()}
+    assert [outcomes[i] for i in range(len(bodies))] == ["loaded"] * 2 + ["failed"] * 6
