@@ -163,8 +163,11 @@ class QualityModel:
         return np.concatenate(found)
 
 
-def _trusted(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+def _trusted(rows: DataFrame, labels: DataFrame, *hints: str) -> DataFrame:
+    ids = labels.where("quality = 1").select("doc_id").distinct()
+    for hint in hints:
+        ids = ids.hint(hint)
+    return rows.join(ids, "doc_id", "left_semi")
 
 
 def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
@@ -172,7 +175,8 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
     At most CLASSES**ORDER counts reach the driver.
     """
-    counts = count_grams(_trusted(documents.select("doc_id", "text"), labels)).toPandas()
+    # Labels grow with the corpus, so the plan does not rest on their being few enough to broadcast.
+    counts = count_grams(_trusted(documents.select("doc_id", "text"), labels, "merge")).toPandas()
     grams, n = counts["gram"].to_numpy(dtype=np.int64), counts["n"].to_numpy(dtype=np.int64)
     logs = kneser_ney(grams, n)
     return QualityModel(logs, usual_surprise(grams, n, logs))
