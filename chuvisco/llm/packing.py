@@ -26,6 +26,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_SHARD = 8_000
 FINISHING_SHARE = 0.2
+TOKENS_AT_ONCE = 1 << 20
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -54,14 +55,19 @@ def tokenised_pieces(documents: DataFrame, tokenizer_dir: str, longest: int, wit
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(vocabulary)
+        columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
                 for number, (start, length) in enumerate(cut(len(ids), longest)):
                     part = ids[start : start + length].tobytes()
                     rows.append((doc_id, number, start, length, zlib.crc32(part), *[part] * with_ids))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+                held += len(ids)
+                if held >= TOKENS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         tokenise, PIECE_SCHEMA + ", ids binary" * with_ids)
