@@ -38,67 +38,6 @@ def site_cells(sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
     )
 
 
-def label_points(points: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
-    """One row per distinct (latitude, longitude) of ``points`` with its label."""
-    size = 2 * half_width
-    distinct = points.select("latitude", "longitude").distinct()
-    cells = site_cells(sites, half_width)
-    inside = (
-        (_cell(distinct.latitude, size) == cells.cell_lat)
-        & (_cell(distinct.longitude, size) == cells.cell_lon)
-        & (F.abs(distinct.latitude - cells.site_lat) < F.lit(half_width))
-        & (F.abs(distinct.longitude - cells.site_lon) < F.lit(half_width))
-    )
-    return (
-        distinct.join(cells, inside, "left")
-        .groupBy("latitude", "longitude")
-        .agg(F.min_by("label", "site_id").alias("label"))
-        .select("latitude", "longitude",
-                F.coalesce(F.col("label"), F.lit(UNKNOWN_SITE)).alias("nome_localidade"))
-    )
-
-
-# Largest number of grid points whose label table is broadcast (about 40 bytes each).
-BROADCAST_POINTS = 2_000_000
-
-
-def sized_broadcast(table: DataFrame, max_rows: int) -> DataFrame:
-    """``table`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The count stops at ``max_rows + 1``; a larger table is returned unmarked and
-    joins by shuffle instead, where adaptive execution splits skewed keys.
-    """
-    if table.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(table)
-    return table
-
-
-def with_site_label(rows: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH,
-                    max_broadcast_points: int = BROADCAST_POINTS) -> DataFrame:
-    """``rows`` with a ``nome_localidade`` column from their raw coordinates.
-
-    Labels are computed once per distinct grid point and joined back.  The label
-    table has one row per grid point: it is counted (up to a bound) and
-    broadcast when under the bound, so the hourly rows are never shuffled for
-    it; above the bound the join shuffles and hot points are split by adaptive
-    execution.  The label table is cached, as it is read by the count and the join.
-    """
-    labels = label_points(rows, sites, half_width).select(
-        F.col("latitude").alias("_label_lat"),
-        F.col("longitude").alias("_label_lon"),
-        "nome_localidade",
-    ).cache()
-    labels = sized_broadcast(labels, max_broadcast_points)
-    joined = rows.join(
-        labels,
-        rows.latitude.eqNullSafe(labels._label_lat) & rows.longitude.eqNullSafe(labels._label_lon),
-        "left",
-    )
-    return joined.drop("_label_lat", "_label_lon").withColumn(
-        "nome_localidade", F.coalesce(F.col("nome_localidade"), F.lit(UNKNOWN_SITE))
-    )
-
-
 def cell_candidates(sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
     """One row per grid cell with the distinct catalog points whose box can reach it.
 
@@ -113,12 +52,12 @@ def cell_candidates(sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFra
         F.collect_list(F.struct("site_id", "label", "site_lat", "site_lon")).alias("candidates"))
 
 
-def with_site_label_by_cell(rows: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
-    """``rows`` labelled row by row through a lookup of their grid cell.
+def with_site_label(rows: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
+    """``rows`` with a ``nome_localidade`` column, through a lookup of their grid cell.
 
-    Needs no view of other rows, so it also works on a stream: the per-cell
-    candidate table is static and small, and each row keeps the candidate with
-    the smallest ``site_id`` whose box holds it.
+    Needs no view of other rows, so it serves batches and streams alike.  Each row
+    keeps the candidate with the smallest ``site_id`` whose box holds it.  The
+    lookup grows with the catalog only; Spark broadcasts it while it is small.
     """
     size = 2 * half_width
     cells = cell_candidates(sites, half_width)
@@ -130,3 +69,9 @@ def with_site_label_by_cell(rows: DataFrame, sites: DataFrame, half_width: float
     best = F.array_min(F.transform(inside, lambda c: F.struct(c.site_id.alias("site_id"), c.label.alias("label"))))
     return joined.withColumn("nome_localidade", F.coalesce(best.label, F.lit(UNKNOWN_SITE))).drop(
         "_cell_lat", "_cell_lon", "cell_lat", "cell_lon", "candidates")
+
+
+def label_points(points: DataFrame, sites: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
+    """One row per distinct (latitude, longitude) of ``points`` with its label."""
+    distinct = points.select("latitude", "longitude").distinct()
+    return with_site_label(distinct, sites, half_width).select("latitude", "longitude", "nome_localidade")

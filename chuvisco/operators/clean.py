@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chuvisco.functions.labels import with_site_label, with_site_label_by_cell
+from chuvisco.functions.labels import with_site_label
 from chuvisco.schemas import SILVER_COLUMNS, SILVER_COORDINATES, SILVER_MEASURES, UNKNOWN_SITE
 
 
@@ -85,15 +85,13 @@ def time_parts(bronze: DataFrame) -> DataFrame:
     return times.select("time", *time_part_columns())
 
 
-def silver_hourly(bronze: DataFrame, sites: DataFrame, streaming: bool = False) -> DataFrame:
+def silver_hourly(bronze: DataFrame, sites: DataFrame) -> DataFrame:
     """The 20 silver columns for every bronze row with a time.
 
     The label is taken from the raw doubles before any cast, so a point that is
-    inside a box as a double keeps that label even if its decimal is not.  A
-    batch labels each distinct grid point once; a stream labels row by row.
+    inside a box as a double keeps that label even if its decimal is not.
     """
-    label = with_site_label_by_cell if streaming else with_site_label
-    labelled = label(drop_null_time(bronze), sites)
+    labelled = with_site_label(drop_null_time(bronze), sites)
     typed = labelled.select(
         *typed_coordinate_columns(),
         F.col("nome_localidade"),
@@ -109,17 +107,13 @@ def month_bucket(silver: DataFrame) -> DataFrame:
             .select("data_medicao", F.trunc("data_medicao", "month").alias("mes")))
 
 
-def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.05,
-                    broadcast_labels: bool = False) -> str:
+def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.05) -> str:
     """Spark SQL of the silver layer over a bronze table, for publishing as a view.
 
     It states the same rules as :func:`silver_hourly`: labels from the raw
-    doubles through the 3 x 3 cell join, casts that round half away from zero,
-    and the local time parsed without a zone.  ``broadcast_labels`` adds a
-    broadcast hint for the per-point label table; pass it only after checking
-    that the number of grid points is small.
+    doubles through the lookup of grid cells, casts that round half away from
+    zero, and the local time parsed without a zone.
     """
-    hint = "/*+ BROADCAST(l) */ " if broadcast_labels else ""
     size = 2 * half_width
     strict = _ansi()
 
@@ -137,30 +131,29 @@ def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.0
     measured = cast("b.time", "TIMESTAMP_NTZ")
     return f"""
 WITH b AS (SELECT * FROM {bronze_table} WHERE time IS NOT NULL),
-points AS (SELECT DISTINCT latitude, longitude FROM b),
+catalog AS (
+  SELECT latitude AS site_lat, longitude AS site_lon, min_by(struct(site_id, label), site_id) AS site
+  FROM {sites_table} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY latitude, longitude),
 cells AS (
-  SELECT site_id, label, latitude AS site_lat, longitude AS site_lon,
-         CAST(floor(latitude / {size}) AS BIGINT) + d_lat AS cell_lat,
-         CAST(floor(longitude / {size}) AS BIGINT) + d_lon AS cell_lon
-  FROM {sites_table}
+  SELECT CAST(floor(site_lat / {size}) AS BIGINT) + d_lat AS cell_lat,
+         CAST(floor(site_lon / {size}) AS BIGINT) + d_lon AS cell_lon,
+         collect_list(struct(site, site_lat, site_lon)) AS candidates
+  FROM catalog
   LATERAL VIEW explode(array(-1, 0, 1)) a AS d_lat
   LATERAL VIEW explode(array(-1, 0, 1)) o AS d_lon
-  WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
-labels AS (
-  SELECT p.latitude, p.longitude, coalesce(min_by(c.label, c.site_id), '{UNKNOWN_SITE}') AS nome_localidade
-  FROM points p LEFT JOIN cells c
-    ON CAST(floor(p.latitude / {size}) AS BIGINT) = c.cell_lat
-   AND CAST(floor(p.longitude / {size}) AS BIGINT) = c.cell_lon
-   AND abs(p.latitude - c.site_lat) < {half_width} AND abs(p.longitude - c.site_lon) < {half_width}
-  GROUP BY p.latitude, p.longitude)
-SELECT {hint}b._loaded_at, b._source,
+  GROUP BY 1, 2)
+SELECT b._loaded_at, b._source,
   {coords},
   b.timezone AS fuso_horario,
-  coalesce(l.nome_localidade, '{UNKNOWN_SITE}') AS nome_localidade,
+  coalesce(array_min(transform(
+    filter(c.candidates, s -> abs(b.latitude - s.site_lat) < {half_width} AND abs(b.longitude - s.site_lon) < {half_width}),
+    s -> s.site)).label, '{UNKNOWN_SITE}') AS nome_localidade,
   {measured} AS medido_em,
   CAST({measured} AS DATE) AS data_medicao,
   hour({measured}) AS hora,
   {measures}
-FROM b LEFT JOIN labels l
-  ON b.latitude <=> l.latitude AND b.longitude <=> l.longitude
+FROM b LEFT JOIN cells c
+  ON CAST(floor(b.latitude / {size}) AS BIGINT) = c.cell_lat
+ AND CAST(floor(b.longitude / {size}) AS BIGINT) = c.cell_lon
 """

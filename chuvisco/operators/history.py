@@ -64,7 +64,8 @@ def duplicate_load_report(bronze: DataFrame) -> DataFrame:
     any_differs = differs[0]
     for d in differs[1:]:
         any_differs = any_differs | d
-    grouped = drop_null_time(bronze).groupBy(*HOUR_KEY).agg(
+    # Dealt by hour first, as the distinct count would otherwise shuffle all aggregates twice.
+    grouped = drop_null_time(bronze).repartition(*HOUR_KEY).groupBy(*HOUR_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("_loaded_at").alias("loads"),
         F.coalesce(any_differs, F.lit(False)).alias("values_differ"),

@@ -3,8 +3,9 @@
 All windows read the monthly rain of one site label ordered by month; frames
 count rows, not calendar months, so a missing month reaches further back.
 Points that share a label share one sequence; ties on the month are broken by
-the rest of the site key so the result is repeatable.  The five window columns
-share one partitioning and ordering, so the plan holds a single sort.
+the rest of the site key so the result is repeatable.  Sequences are cut into
+blocks of rows, each with a copy of the rows that its first frames reach back to,
+so no task holds all points of a label such as that of unknown sites.
 """
 
 from __future__ import annotations
@@ -27,29 +28,31 @@ from chuvisco.schemas import (
 RAIN = "chuva_total_mm"
 
 
+_REACH = 11  # how many earlier rows the longest frame holds
+BLOCK_ROWS = 100_000
+
+
+def _order() -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in ["mes", *SITE_KEY[1:]]]
+
+
 def label_sequence() -> Window:
     """Months of one site label, ordered by month then the rest of the site key."""
-    return Window.partitionBy("nome_localidade").orderBy(
-        F.col("mes").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in SITE_KEY[1:]],
-    )
+    return Window.partitionBy("nome_localidade").orderBy(*_order())
 
 
-def rolling_sum(months: int, rain: Column | None = None) -> Column:
-    rain = F.col(RAIN) if rain is None else rain
-    frame = label_sequence().rowsBetween(-(months - 1), Window.currentRow)
-    return typed(F.round(F.sum(rain).over(frame), 1), 14, 1)
+def rolling_sum(months: int, sequence: Window | None = None) -> Column:
+    frame = (sequence or label_sequence()).rowsBetween(-(months - 1), Window.currentRow)
+    return typed(F.round(F.sum(RAIN).over(frame), 1), 14, 1)
 
 
-def rain_delta(rain: Column | None = None) -> Column:
-    rain = F.col(RAIN) if rain is None else rain
-    return typed(rain - F.lag(rain).over(label_sequence()), 14, 1)
+def rain_delta(sequence: Window | None = None) -> Column:
+    return typed(F.col(RAIN) - F.lag(RAIN).over(sequence or label_sequence()), 14, 1)
 
 
-def rolling_mean(months: int, rain: Column | None = None) -> Column:
-    rain = F.col(RAIN) if rain is None else rain
-    frame = label_sequence().rowsBetween(-(months - 1), Window.currentRow)
-    return typed(scaled_quotient(F.sum(rain).over(frame), F.count(rain).over(frame), 1, 1), 14, 1)
+def rolling_mean(months: int, sequence: Window | None = None) -> Column:
+    frame = (sequence or label_sequence()).rowsBetween(-(months - 1), Window.currentRow)
+    return typed(scaled_quotient(F.sum(RAIN).over(frame), F.count(RAIN).over(frame), 1, 1), 14, 1)
 
 
 def water_balance(rain: Column | None = None) -> Column:
@@ -73,116 +76,53 @@ def deviation_pct(rain: Column, mean: Column) -> Column:
     return typed(F.when((mean > 0) & rain.isNotNull(), value), 14, 1)
 
 
-def with_trends(monthly: DataFrame) -> DataFrame:
-    """Monthly aggregates with the eight trend columns, in gold monthly order."""
-    staged = monthly.select(
-        "*",
-        rolling_sum(3).alias("chuva_acum_3m_mm"),
-        rolling_sum(6).alias("chuva_acum_6m_mm"),
-        rolling_sum(12).alias("chuva_acum_12m_mm"),
-        rain_delta().alias("chuva_delta_mm"),
-        water_balance().alias("balanco_hidrico_mm"),
-        rolling_mean(12).alias("chuva_media_12m_mm"),
-        water_status().alias("status_hidrico"),
-    )
-    return staged.select(
-        *[c for c in MONTHLY_COLUMNS if c != "desvio_vs_media_12m_pct"],
-        deviation_pct(F.col(RAIN), F.col("chuva_media_12m_mm")).alias("desvio_vs_media_12m_pct"),
-    )
-
-
-def daily_sorted(daily: DataFrame) -> DataFrame:
-    """Gold daily read newest day first."""
-    return daily.orderBy(F.col("data_medicao").desc())
-
-
-def monthly_sorted(monthly: DataFrame) -> DataFrame:
-    """Gold monthly by site label ascending, newest month first."""
-    return monthly.orderBy(F.col("nome_localidade").asc_nulls_first(), F.col("mes").desc())
-
+def _placed(monthly: DataFrame) -> DataFrame:
+    """``monthly`` with ``_place``: how many rows of its label's sequence come before each row.
 
-# -- the same trend columns without a single-task window per label --------------------
-
-_FRAME = 12  # the longest frame: the 12-row sum and mean
-
-
-def label_positions(monthly: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``monthly`` with ``_pos``: the 0-based place of each row in its label's sequence.
-
-    Rows are range-partitioned on (label, month, rest of the site key), so one
-    label's rows may span many partitions and no task holds a whole label.  Each
-    partition numbers its rows in order; a small table of per-partition counts
-    per label gives every partition its starting offset within the label.
+    Rows are numbered within their month, after the counted rows of earlier months.
     """
-    spark = monthly.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("nome_localidade").asc_nulls_first(), F.col("mes").asc_nulls_first(),
-             *[F.col(c).asc_nulls_first() for c in SITE_KEY[1:]]]
-    first_row = F.spark_partition_id().cast("long") * (1 << 33)
-    tagged = (monthly.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id() - first_row)).cache()
-    spans = tagged.groupBy("_part", "nome_localidade").agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("nome_localidade").orderBy("_part").rowsBetween(
+    month = ["nome_localidade", "mes"]
+    earlier = Window.partitionBy("nome_localidade").orderBy(F.col("mes").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = spans.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    placed = tagged.join(offsets, ["_part", "nome_localidade"])
-    return placed.withColumn("_pos", F.col("_offset") + F.col("_row") - F.col("_first")).drop(
-        "_part", "_row", "_first", "_rows", "_offset")
+    counted = monthly.groupBy(*month).agg(F.count("*").alias("_rows")).select(
+        F.col("nome_localidade").alias("_label"), F.col("mes").alias("_mes"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier"))
+    numbered = monthly.withColumn("_number", F.row_number().over(Window.partitionBy(*month).orderBy(*_order())))
+    return numbered.join(counted, F.col("nome_localidade").eqNullSafe(F.col("_label"))
+                         & F.col("mes").eqNullSafe(F.col("_mes"))).select(
+        *monthly.columns, (F.col("_earlier") + F.col("_number") - 1).alias("_place"))
 
 
-def with_trends_spread(monthly: DataFrame, partitions: int | None = None) -> DataFrame:
-    """:func:`with_trends` computed by joins on sequence positions instead of windows.
+def with_trends(monthly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Monthly aggregates with the eight trend columns, in gold monthly order.
 
-    Every row sends its rain to the next 0..11 positions of its label; grouping
-    by (label, position) then gives each row its trailing sums, count and the
-    previous row's rain.  Keys spread over all reducers however many rows one
-    label holds.
+    ``block_rows`` is how many rows of a label one window holds, 11 at least.
     """
-    placed = label_positions(monthly, partitions)
-    sent = placed.select("nome_localidade", F.col("_pos").alias("_from"), F.col(RAIN).alias("_rain"),
-                         F.explode(F.sequence(F.lit(0), F.lit(_FRAME - 1))).alias("_k"))
-    sent = sent.withColumn("_pos", F.col("_from") + F.col("_k"))
-
-    def within(k: int):
-        return F.when(F.col("_k") < k, F.col("_rain"))
-
-    frames = sent.groupBy("nome_localidade", "_pos").agg(
-        F.sum(within(3)).alias("_s3"), F.sum(within(6)).alias("_s6"), F.sum(within(12)).alias("_s12"),
-        F.count(within(12)).alias("_n12"),
-        F.max(F.when(F.col("_k") == 1, F.struct(F.col("_rain").alias("v")))).alias("_prev"),
-    )
-    rows = placed.join(frames, ["nome_localidade", "_pos"])
-    staged = rows.select(
-        *monthly.columns,
-        typed(F.round(F.col("_s3"), 1), 14, 1).alias("chuva_acum_3m_mm"),
-        typed(F.round(F.col("_s6"), 1), 14, 1).alias("chuva_acum_6m_mm"),
-        typed(F.round(F.col("_s12"), 1), 14, 1).alias("chuva_acum_12m_mm"),
-        typed(F.col(RAIN) - F.col("_prev.v"), 14, 1).alias("chuva_delta_mm"),
+    own = F.floor(F.col("_place") / block_rows)
+    reached = F.floor((F.col("_place") + _REACH) / block_rows)
+    blocks = _placed(monthly).withColumn("_own", own).withColumn("_block", F.explode(F.sequence(own, reached)))
+    sequence = Window.partitionBy("nome_localidade", "_block").orderBy("_place")
+    staged = blocks.select(
+        "*",
+        rolling_sum(3, sequence).alias("chuva_acum_3m_mm"),
+        rolling_sum(6, sequence).alias("chuva_acum_6m_mm"),
+        rolling_sum(12, sequence).alias("chuva_acum_12m_mm"),
+        rain_delta(sequence).alias("chuva_delta_mm"),
         water_balance().alias("balanco_hidrico_mm"),
-        typed(scaled_quotient(F.col("_s12"), F.col("_n12"), 1, 1), 14, 1).alias("chuva_media_12m_mm"),
+        rolling_mean(12, sequence).alias("chuva_media_12m_mm"),
         water_status().alias("status_hidrico"),
-    )
+    ).where("_block = _own")
     return staged.select(
         *[c for c in MONTHLY_COLUMNS if c != "desvio_vs_media_12m_pct"],
         deviation_pct(F.col(RAIN), F.col("chuva_media_12m_mm")).alias("desvio_vs_media_12m_pct"),
     )
 
 
-# Most monthly rows one label may hold before its windows are split across tasks.
-MAX_LABEL_ROWS = 1_000_000
-
+def daily_sorted(daily: DataFrame) -> DataFrame:
+    """Gold daily read newest day first."""
+    return daily.orderBy(F.col("data_medicao").desc())
 
-def with_trends_checked(monthly: DataFrame, max_label_rows: int = MAX_LABEL_ROWS) -> DataFrame:
-    """Trend columns by windows, or by position joins when some label is too large.
 
-    The monthly rows are cached and their per-label counts checked first; the
-    windows run when every label fits a task, so the common case keeps its single
-    sort, and a hot label (such as every unknown point sharing 'Desconhecido') is
-    spread over all tasks instead.
-    """
-    cached = monthly.cache()
-    hot = (cached.groupBy("nome_localidade").count().where(F.col("count") > max_label_rows)
-           .limit(1).count() > 0)
-    return with_trends_spread(cached) if hot else with_trends(cached)
+def monthly_sorted(monthly: DataFrame) -> DataFrame:
+    """Gold monthly by site label ascending, newest month first."""
+    return monthly.orderBy(F.col("nome_localidade").asc_nulls_first(), F.col("mes").desc())

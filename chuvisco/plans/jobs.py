@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chuvisco.functions import labels
 from chuvisco.operators import clean, history, ingest, manifest, quality, rollups, trends
 from chuvisco.schemas import BRONZE_SCHEMA, DAILY_COLUMNS, DAILY_SCHEMA
 from chuvisco.sinks.lakehouse import Lakehouse, PartitionedTable, RawLanding
@@ -122,7 +121,7 @@ def gate_and_publish(lake: Lakehouse, silver: DataFrame) -> GateResult:
             f"silver has {silver_failures} not-null violations; gold was not rebuilt", outcomes)
     outcomes.append(quality.GateOutcome("silver", True, 0, "passed"))
     lake.publish("daily", rollups.gold_daily(silver))
-    lake.publish("monthly", trends.with_trends_checked(rollups.monthly_aggregates(lake.gold("daily"))))
+    lake.publish("monthly", trends.with_trends(rollups.monthly_aggregates(lake.gold("daily"))))
     gold_checks = quality.null_counts(lake.gold("daily"), quality.GOLD_DAILY_RULES).unionByName(
         quality.null_counts(lake.gold("monthly"), quality.GOLD_MONTHLY_RULES))
     gold_failures = quality.total_failures(gold_checks)
@@ -131,20 +130,10 @@ def gate_and_publish(lake: Lakehouse, silver: DataFrame) -> GateResult:
     return GateResult(quality.gate_report(spark, outcomes), gold_failures == 0)
 
 
-def publish_silver(lake: Lakehouse, sites_path: str,
-                   max_broadcast_points: int = labels.BROADCAST_POINTS) -> DataFrame:
-    """Create or replace the silver view over bronze and return it.
-
-    The number of distinct grid points in bronze is counted (up to a bound) each
-    time the view is published; under the bound the view broadcasts its label
-    table instead of shuffling bronze to join it.
-    """
+def publish_silver(lake: Lakehouse, sites_path: str) -> DataFrame:
+    """Create or replace the silver view over bronze and return it."""
     sites_view = lake.register_source("sites", sites_path)
-    points = lake.bronze().select("latitude", "longitude").distinct()
-    small = points.limit(max_broadcast_points + 1).count() <= max_broadcast_points
-    view = lake.publish_view("stg_hourly", clean.silver_view_sql(lake.bronze_table, sites_view,
-                                                                  broadcast_labels=small))
-    return lake.spark.table(view)
+    return lake.spark.table(lake.publish_view("stg_hourly", clean.silver_view_sql(lake.bronze_table, sites_view)))
 
 
 def daily_run(lake: Lakehouse, landing: RawLanding, responses: DataFrame, sites: DataFrame,

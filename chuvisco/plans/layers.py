@@ -34,7 +34,7 @@ def daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.with_trends_checked(rollups.monthly_aggregates(daily(spark, source_dir)))
+    return trends.with_trends(rollups.monthly_aggregates(daily(spark, source_dir)))
 
 
 def _daily_columns(*columns: str):
@@ -43,6 +43,12 @@ def _daily_columns(*columns: str):
     return build
 
 
+def _monthly_aggregates(*columns: str):
+    def build(spark: SparkSession, source_dir: str) -> DataFrame:
+        return rollups.monthly_aggregates(daily(spark, source_dir)).select(*MONTHLY_KEY, *columns)
+    return build
+
+
 def _monthly_columns(*columns: str):
     def build(spark: SparkSession, source_dir: str) -> DataFrame:
         return monthly(spark, source_dir).select(*MONTHLY_KEY, *columns)
@@ -58,12 +64,12 @@ daily_pressure = _daily_columns("pressao_media_mb")
 daily_radiation = _daily_columns("radiacao_total_wm2", "radiacao_media_wm2")
 daily_coverage = _daily_columns("horas_com_dados")
 
-monthly_rain = _monthly_columns("chuva_total_mm", "chuva_media_diaria_mm", "dias_com_chuva")
-monthly_temperature = _monthly_columns("temperatura_media_c", "temperatura_max_c", "temperatura_min_c")
-monthly_humidity = _monthly_columns("umidade_media_pct")
-monthly_wind = _monthly_columns("vento_medio_ms", "vento_rajada_max_ms")
-monthly_radiation = _monthly_columns("radiacao_total_wm2")
-monthly_coverage = _monthly_columns("dias_com_dados")
+monthly_rain = _monthly_aggregates("chuva_total_mm", "chuva_media_diaria_mm", "dias_com_chuva")
+monthly_temperature = _monthly_aggregates("temperatura_media_c", "temperatura_max_c", "temperatura_min_c")
+monthly_humidity = _monthly_aggregates("umidade_media_pct")
+monthly_wind = _monthly_aggregates("vento_medio_ms", "vento_rajada_max_ms")
+monthly_radiation = _monthly_aggregates("radiacao_total_wm2")
+monthly_coverage = _monthly_aggregates("dias_com_dados")
 rain_rolling_3m = _monthly_columns("chuva_total_mm", "chuva_acum_3m_mm")
 rain_rolling_6m = _monthly_columns("chuva_total_mm", "chuva_acum_6m_mm")
 rain_rolling_12m = _monthly_columns("chuva_total_mm", "chuva_acum_12m_mm")
@@ -120,7 +126,7 @@ def preview(spark: SparkSession, source_dir: str) -> DataFrame:
 def not_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     silver_rows = silver(spark, source_dir)
     daily_rows = rollups.gold_daily(silver_rows)
-    monthly_rows = trends.with_trends_checked(rollups.monthly_aggregates(daily_rows))
+    monthly_rows = trends.with_trends(rollups.monthly_aggregates(daily_rows))
     return quality.not_null_checks(tables.hourly_raw(spark, source_dir), silver_rows, daily_rows,
                                    monthly_rows)
 

@@ -22,11 +22,14 @@ def start_bronze_ingest(responses: DataFrame, sites: DataFrame, lake: Lakehouse,
     """Start the ingest of a streaming DataFrame of responses into ``lake``'s bronze."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify(batch)
+        parsed = classify(batch).persist()
         rows = bronze_rows(parsed.where(F.col("outcome") == OUTCOME_LOADED), sites, F.col("received_at"))
         others = parsed.where(F.col("outcome") != OUTCOME_LOADED).select(
             "response_id", "site_id", "status", "outcome", "received_at")
-        lake.append(rows, f"{prefix}{batch_id:09d}", side=others)
+        try:
+            lake.append(rows, f"{prefix}{batch_id:09d}", side=others)
+        finally:
+            parsed.unpersist()
 
     writer = responses.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

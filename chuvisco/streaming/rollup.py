@@ -39,18 +39,21 @@ def start_daily_rollup(bronze: DataFrame, sites: DataFrame, gold: PartitionedTab
     spark = bronze.sparkSession
     if spark.conf.get(STATE_PROVIDER_KEY, None) in (None, ""):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
-    silver = clean.silver_hourly(bronze, sites, streaming=True)
+    silver = clean.silver_hourly(bronze, sites)
     partials = rollups.daily_partials(silver)
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        fresh = rollups.daily_from_partials(updated).withColumn(PART, _month())
-        touched = [r[0] for r in fresh.select(PART).distinct().collect()]
-        if not touched:
-            return
-        stored = gold.read(touched)
-        keep = stored.join(fresh.select(*rollups.DAILY_KEY), [
-            stored[k].eqNullSafe(fresh[k]) for k in rollups.DAILY_KEY], "left_anti")
-        gold.replace_partitions(keep.select(*DAILY_COLUMNS, PART).unionByName(fresh))
+        fresh = rollups.daily_from_partials(updated).withColumn(PART, _month()).persist()
+        try:
+            touched = [r[0] for r in fresh.select(PART).distinct().collect()]
+            if not touched:
+                return
+            stored = gold.read(touched)
+            keep = stored.join(fresh.select(*rollups.DAILY_KEY), [
+                stored[k].eqNullSafe(fresh[k]) for k in rollups.DAILY_KEY], "left_anti")
+            gold.replace_partitions(keep.select(*DAILY_COLUMNS, PART).unionByName(fresh))
+        finally:
+            fresh.unpersist()
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))

@@ -98,11 +98,11 @@ def test_box_edges_use_raw_doubles(spark, sites):
                   F.col("latitude").cast("double").alias("latitude"), "nome_localidade").collect()}
     assert labels == {-7.55: "Vila Áurea", -7.65: "Desconhecido"}
     null_point = spark.createDataFrame([(None, None)], "latitude double, longitude double")
-    from chuvisco.functions.labels import label_points, with_site_label_by_cell
+    from chuvisco.functions.labels import label_points, with_site_label
     assert label_points(null_point, sites).first().nome_localidade == "Desconhecido"
     both = spark.createDataFrame([(-7.55, -40.63), (-7.65, -40.63), (None, -40.63)],
                                  "latitude double, longitude double")
-    assert [r.nome_localidade for r in with_site_label_by_cell(both, sites).orderBy(
+    assert [r.nome_localidade for r in with_site_label(both, sites).orderBy(
         F.col("latitude").desc_nulls_last()).collect()] == ["Vila Áurea", "Desconhecido", "Desconhecido"]
 
 
@@ -176,10 +176,31 @@ def test_shared_label_shares_one_sequence(spark):
     assert [r.acc for r in rows] == [Decimal("10.0"), Decimal("20.0")]
 
 
-def test_spread_trends_equal_windows(spark, sf_dir):
+def test_trends_do_not_depend_on_blocks(spark, sf_dir):
     from chuvisco.plans import layers
     from compare import spark_rows
     monthly = rollups.monthly_aggregates(layers.daily(spark, sf_dir)).cache()
-    by_window = Counter(spark_rows(trends.with_trends(monthly)))
-    assert Counter(spark_rows(trends.with_trends_spread(monthly, partitions=13))) == by_window
-    assert Counter(spark_rows(trends.with_trends_checked(monthly, max_label_rows=5))) == by_window
+    whole = monthly.select(*SITE_KEY, "mes", trends.rolling_sum(12).alias("chuva_acum_12m_mm"),
+                           trends.rain_delta().alias("chuva_delta_mm"))
+    for block_rows in (11, 13, trends.BLOCK_ROWS):
+        assert Counter(spark_rows(trends.with_trends(monthly, block_rows).select(*whole.columns))) == Counter(
+            spark_rows(whole))
+    monthly.unpersist()
+
+
+def test_monthly_humidity_reads_no_other_measure(spark, sf_dir):
+    from chuvisco.plans import layers
+    plan = layers.monthly_humidity(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "relativehumidity_2m" in plan
+    assert not any(other in plan for other in ("precipitation", "temperature_2m", "windspeed_10m", "pressure_msl"))
+
+
+def test_new_files_show_in_the_same_session(spark, sites, tmp_path):
+    from chuvisco.plans import layers
+    sites.write.parquet(str(tmp_path / "sites.parquet"))
+    hours = str(tmp_path / "hourly_raw.parquet")
+    bronze(spark, [("2024-01-01T00:00", 25.0, 0.0, -7.60, -40.63)]).write.parquet(hours)
+    assert layers.monthly(spark, str(tmp_path)).count() == 1
+    bronze(spark, [("2024-02-01T00:00", 25.0, 0.0, -7.60, -40.63)]).write.mode("append").parquet(hours)
+    months = layers.monthly(spark, str(tmp_path)).collect()
+    assert len(months) == 2 and len({r.nome_localidade for r in months}) == 1
