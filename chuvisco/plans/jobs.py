@@ -8,9 +8,10 @@ are committed exactly once, and gold tables are replaced only when complete.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,26 +105,33 @@ class GateResult:
     passed: bool
 
 
-def gate_and_publish(lake: Lakehouse, silver: DataFrame) -> GateResult:
-    """Check silver, then rebuild and check both gold tables.
+def gate_and_publish(lake: Lakehouse, silver: DataFrame, monthly: bool = True) -> GateResult:
+    """Check silver, then publish and check gold daily and, unless told not to, gold monthly.
 
-    Bronze rules are not evaluated.  A failed silver rule raises before any gold
-    write, so the previous gold tables stay as they were; gold rules run after
-    publishing and only report.
+    Bronze rules are not evaluated.  Silver's nulls are counted while its rows are
+    aggregated; a failed silver rule raises before any gold table is published, so
+    the previous ones stay as they were.  Gold rules run after publishing and
+    only report.
     """
     spark = silver.sparkSession
-    silver_failures = quality.total_failures(quality.null_counts(silver, quality.SILVER_RULES))
     outcomes = [quality.GateOutcome("bronze", False, None, "not run")]
-    if silver_failures:
-        outcomes += [quality.GateOutcome("silver", True, silver_failures, "failed"),
-                     quality.GateOutcome("gold", False, None, "not run")]
-        raise quality.QualityGateError(
-            f"silver has {silver_failures} not-null violations; gold was not rebuilt", outcomes)
-    outcomes.append(quality.GateOutcome("silver", True, 0, "passed"))
-    lake.publish("daily", rollups.gold_daily(silver))
-    lake.publish("monthly", trends.with_trends(rollups.monthly_aggregates(lake.gold("daily"))))
-    gold_checks = quality.null_counts(lake.gold("daily"), quality.GOLD_DAILY_RULES).unionByName(
-        quality.null_counts(lake.gold("monthly"), quality.GOLD_MONTHLY_RULES))
+    nulls = Observation(f"silver-nulls-{uuid.uuid4().hex}")
+
+    def approve() -> None:
+        failures = sum(nulls.get.values())
+        if failures:
+            outcomes.extend([quality.GateOutcome("silver", True, failures, "failed"),
+                             quality.GateOutcome("gold", False, None, "not run")])
+            raise quality.QualityGateError(
+                f"silver has {failures} not-null violations; gold was not rebuilt", outcomes)
+        outcomes.append(quality.GateOutcome("silver", True, 0, "passed"))
+
+    watched = silver.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for _, c in quality.SILVER_RULES])
+    lake.publish("daily", rollups.gold_daily(watched), approve)
+    gold_checks = quality.null_counts(lake.gold("daily"), quality.GOLD_DAILY_RULES)
+    if monthly:
+        lake.publish("monthly", trends.with_trends(rollups.monthly_aggregates(lake.gold("daily"))))
+        gold_checks = gold_checks.unionByName(quality.null_counts(lake.gold("monthly"), quality.GOLD_MONTHLY_RULES))
     gold_failures = quality.total_failures(gold_checks)
     outcomes.append(quality.GateOutcome("gold", True, gold_failures,
                                         "passed" if gold_failures == 0 else "failed"))
@@ -199,17 +207,29 @@ class IncrementalDaily:
         self.gold = PartitionedTable(spark, f"{schema}.daily", f"{self.root}/daily", DAILY_SCHEMA,
                                      PARTIALS_PART)
 
-    def refresh(self, silver_batch: DataFrame) -> list[str]:
-        """Fold a batch of silver rows in; returns the months rewritten."""
+    def refresh(self, silver_batch: DataFrame, batch_id: str) -> list[str]:
+        """Fold a batch of silver rows in; returns the months rewritten.
+
+        The batch's id is committed with the state.  A batch that comes again is
+        not added again; its months of gold are written anew from the state, which
+        mends a refresh that stopped between the two.
+        """
         partials = rollups.daily_partials(silver_batch).withColumn(PARTIALS_PART, _month("data_medicao"))
         columns = T.StructType([f for f in partials.schema.fields if f.name != PARTIALS_PART])
         if self.state is None:
             self.state = PartitionedTable(self.spark, f"{self.schema}.daily_state", f"{self.root}/state",
                                           columns, PARTIALS_PART)
-        touched = [r[0] for r in partials.select(PARTIALS_PART).distinct().collect()]
-        stored = self.state.read(touched).select(*columns.fieldNames())
-        merged = rollups.merge_daily_partials(stored.unionByName(partials.drop(PARTIALS_PART)))
-        self.state.replace_partitions(merged.withColumn(PARTIALS_PART, _month("data_medicao")))
+        touched = self.state.parts_of(batch_id)
+        if not touched:
+            partials = partials.persist()
+            try:
+                months = [r[0] for r in partials.select(PARTIALS_PART).distinct().collect()]
+                stored = self.state.read(months).select(*columns.fieldNames())
+                merged = rollups.merge_daily_partials(stored.unionByName(partials.drop(PARTIALS_PART)))
+                touched = self.state.replace_partitions(
+                    merged.withColumn(PARTIALS_PART, _month("data_medicao")), batch_id)
+            finally:
+                partials.unpersist()
         fresh = rollups.daily_from_partials(self.state.read(touched))
         self.gold.replace_partitions(fresh.withColumn(PARTIALS_PART, _month("data_medicao")))
         return touched

@@ -106,21 +106,21 @@ def silver_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return view
 
 
-def _gold(spark: SparkSession, source_dir: str, label: str) -> Lakehouse:
+def _gold(spark: SparkSession, source_dir: str, label: str, monthly: bool) -> Lakehouse:
     lake, _ = fresh_lakehouse(spark, label)
     silver = clean.silver_hourly(tables.hourly_raw(spark, source_dir), tables.sites(spark, source_dir))
-    jobs.gate_and_publish(lake, silver)
+    jobs.gate_and_publish(lake, silver, monthly)
     return lake
 
 
 def gold_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold daily rebuilt in full in a new gold table, checked, and read back."""
-    return _gold(spark, source_dir, "gold_daily").gold("daily")
+    return _gold(spark, source_dir, "gold_daily", monthly=False).gold("daily")
 
 
 def gold_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold monthly rebuilt in full from the stored daily table, checked, and read back."""
-    return _gold(spark, source_dir, "gold_monthly").gold("monthly")
+    return _gold(spark, source_dir, "gold_monthly", monthly=True).gold("monthly")
 
 
 def fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:

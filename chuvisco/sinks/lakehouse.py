@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -144,12 +145,17 @@ class Lakehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- gold ------------------------------------------------------------------
-    def publish(self, name: str, table: DataFrame) -> str:
-        """Rebuild gold table ``name`` in full; readers switch once it is complete."""
+    def publish(self, name: str, table: DataFrame, approve: Callable[[], None] | None = None) -> str:
+        """Rebuild gold table ``name`` in full; readers switch once it is complete.
+
+        ``approve`` is called before the switch; if it raises, the old table stays.
+        """
         self.ensure_schema(self.gold_schema)
         qualified = f"{self.gold_schema}.{name}"
         path = f"{self.root}/gold/{name}/version-{uuid.uuid4().hex}"
         table.write.parquet(path)
+        if approve:
+            approve()
         if self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(path)}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
@@ -266,7 +272,8 @@ class PartitionedTable:
     Untouched partitions keep their files.
     """
 
-    MAP = T.StructType([T.StructField("part", T.StringType()), T.StructField("path", T.StringType())])
+    MAP = T.StructType([T.StructField("part", T.StringType()), T.StructField("path", T.StringType()),
+                        T.StructField("batch", T.StringType())])
 
     def __init__(self, spark: SparkSession, qualified: str, path: str, schema: T.StructType,
                  part: str = "part"):
@@ -305,8 +312,15 @@ class PartitionedTable:
                 self.spark.sql(f"ALTER TABLE {self.qualified} {spec(part)} SET LOCATION '{_quote(path)}'")
             self._known[part] = path
 
-    def replace_partitions(self, rows: DataFrame) -> list[str]:
-        """Replace every partition that ``rows`` holds with exactly those rows."""
+    def parts_of(self, batch: str) -> list[str]:
+        """The partitions that ``batch`` replaced; none if it was never committed."""
+        return sorted(r.part for r in self.map.rows().where(F.col("batch") == batch).select("part").distinct().collect())
+
+    def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> list[str]:
+        """Replace every partition that ``rows`` holds with exactly those rows.
+
+        The name of the ``batch`` is committed in one step with the new folders.
+        """
         self.create_if_absent()
         version = f"{self.path}/version-{uuid.uuid4().hex}"
         observation = Observation(f"parts-{uuid.uuid4().hex}")
@@ -317,7 +331,7 @@ class PartitionedTable:
         parts = sorted(observation.get["parts"] or [])
         entries = [(p, f"{version}/{self.part}={p}") for p in parts]
         if entries:
-            self.map.record(entries)
+            self.map.record([(*entry, batch) for entry in entries])
             self._point(entries)
             self.spark.sql(f"REFRESH TABLE {self.qualified}")
         return parts

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,17 +38,19 @@ class Ledger:
             "committed_at", F.current_timestamp())
         entries.coalesce(1).write.parquet(f"{self.path}/entry-{uuid.uuid4().hex}")
 
+    def rows(self) -> DataFrame:
+        """Every recorded entry, replaced ones included."""
+        self._ensure()
+        return self.spark.read.schema(self._full_schema()).option("recursiveFileLookup", "true").parquet(self.path)
+
     def entries(self, latest: bool = False) -> list:
         """Recorded entries as rows, one per key: the earliest commit wins, or the latest.
 
         Entries are small metadata (one per committed load or partition), so they
         are read to the driver without a shuffle.
         """
-        self._ensure()
-        raw = (self.spark.read.schema(self._full_schema()).option("recursiveFileLookup", "true")
-               .parquet(self.path).collect())
         chosen: dict = {}
-        for row in raw:
+        for row in self.rows().collect():
             key = row[self.key]
             if key not in chosen:
                 chosen[key] = row

@@ -1,14 +1,16 @@
 """Continuous ingest: recorded responses read as a stream, appended to bronze once.
 
 Each micro-batch is classified; the loaded responses' rows are committed to
-bronze as load ``<prefix><batch_id>`` together with the side table of the other
-responses.  A micro-batch replayed after a restart finds its load committed and
+bronze as a load named after the checkpoint and the batch, together with the side
+table of the other responses.  A micro-batch replayed after a restart finds its load committed and
 appends nothing, and one cut off half-way is written again, so every response's
 rows appear exactly once however often the query stops.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,13 +23,15 @@ def start_bronze_ingest(responses: DataFrame, sites: DataFrame, lake: Lakehouse,
                         prefix: str = "stream-", available_now: bool = True) -> StreamingQuery:
     """Start the ingest of a streaming DataFrame of responses into ``lake``'s bronze."""
 
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = classify(batch).persist()
         rows = bronze_rows(parsed.where(F.col("outcome") == OUTCOME_LOADED), sites, F.col("received_at"))
         others = parsed.where(F.col("outcome") != OUTCOME_LOADED).select(
             "response_id", "site_id", "status", "outcome", "received_at")
         try:
-            lake.append(rows, f"{prefix}{batch_id:09d}", side=others)
+            lake.append(rows, f"{prefix}{stream}-{batch_id:09d}", side=others)
         finally:
             parsed.unpersist()
 

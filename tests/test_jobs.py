@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections import Counter
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 import payload_reference as ref
 from chuvisco.operators import clean, ingest, quality, rollups
-from chuvisco.plans import jobs, runs
+from chuvisco.plans import jobs, layers, runs
+from chuvisco.session import new_run_folder
 from chuvisco.sinks.lakehouse import Lakehouse, RawLanding
 from chuvisco.sources import http, tables
 from compare import multiset_diff, spark_rows
@@ -205,3 +207,16 @@ def test_strict_fetch_fails_on_an_error_status(spark):
 
     with pytest.raises(Exception, match="HTTP 401"):
         http.fetch(manifest, transport, concurrency=1, pause=0.0, strict=True).collect()
+
+
+def test_refreshing_with_the_same_batch_again_changes_nothing(spark, small_dir, monkeypatch):
+    refresh = jobs.IncrementalDaily(spark, f"again_{uuid.uuid4().hex[:8]}", new_run_folder(spark, "again"))
+    silver = layers.silver(spark, small_dir)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(refresh.gold, "replace_partitions", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.refresh(silver, "first")
+    refresh.refresh(silver, "first")
+    refresh.refresh(silver, "first")
+    assert Counter(refresh.table().collect()) == Counter(layers.daily(spark, small_dir).select(
+        *refresh.table().columns).collect())
