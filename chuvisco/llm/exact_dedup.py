@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chuvisco.session import work_root
@@ -193,10 +193,14 @@ class CuckooIndex:
         return self.table.mapInPandas(unpack, "text_sha256 string, keep_id long, group_size long")
 
 
+def text_digest() -> Column:
+    """SHA-256 of ``text`` with white-space runs taken as one space and null as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
+
+
 def text_digests(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_sha256) with white-space runs taken as one space and null text as empty."""
-    plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return documents.select("doc_id", F.sha2(plain, 256).alias("text_sha256"))
+    """(doc_id, text_sha256) of every document."""
+    return documents.select("doc_id", text_digest().alias("text_sha256"))
 
 
 def duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -219,7 +223,22 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id") == known, F.lit(False)).alias("kept"), "text_sha256")
 
 
+def keep_chosen(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """One row for each key in ``chosen`` (key), columns unchanged."""
+    keyed = documents.select(F.struct(*documents.columns).alias("document"), key.alias("key"))
+    # The join has brought equal keys together, so repeated rows are reduced without another shuffle.
+    return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+
+
 def drop_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents without all but one of each group of equal texts, columns unchanged."""
-    dropped = duplicate_groups(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of equal texts, columns unchanged.
+
+    It has the group's smallest id, or none if no row of the group has one.
+    Different texts that share an id are judged each by itself.
+    """
+    def key(digest: Column) -> Column:
+        return F.concat_ws(" ", digest, "doc_id")
+
+    stays = F.col("doc_id").eqNullSafe(F.coalesce("keep_id", "doc_id"))
+    chosen = duplicate_groups(documents).where(stays).select(key(F.col("text_sha256")).alias("key"))
+    return keep_chosen(documents, key(text_digest()), chosen)

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chuvisco.llm.exact_dedup import keep_chosen
 from chuvisco.llm.words import shingle_set, text_blocks, word_hashes
 from chuvisco.operators.clusters import components
 from chuvisco.session import new_run_folder
@@ -254,6 +255,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without all but one of each group of near duplicates, columns unchanged."""
-    dropped = near_duplicates(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of near duplicates, that with the smallest id, columns unchanged.
+
+    Rows are told apart by id and text, so different texts that share an id, or
+    have none, are judged each by itself, and of repeated rows one stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    rows = documents.select(key.alias("key"), "doc_id").distinct()
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    chosen = groups.join(rows, "key").groupBy("component_id").agg(first).select("first.key")
+    return keep_chosen(documents, key, chosen)

@@ -97,6 +97,23 @@ def test_near_duplicates(documents, empty, texts, monkeypatch):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_repeated_rows_and_shared_ids(spark):
+    """Each text stays once, whatever rows repeat it and whichever texts share its id."""
+    random_ = random.Random(11)
+    a, b, c, d, e = (sentence(random_, 80) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, a), (4, e), (5, e + " end"), (5, "one")]
+    documents = spark.createDataFrame([(i, t, "en", "x", 0) for i, t in rows], SCHEMA)
+    exact = exact_dedup.drop_duplicates(documents)
+    want = [(1, a), (2, b), (3, c), (None, d), (4, e), (5, "one")]
+    assert Counter((r.doc_id, r.text) for r in exact.collect()) == Counter([*want, (5, e + " end")])
+    for left in (exact, documents):
+        near = near_dedup.keep_one_of_each(left)
+        assert near.columns == documents.columns
+        assert Counter((r.doc_id, r.text) for r in near.collect()) == Counter(want)
+    cleaned = substrings.without_repeats(near_dedup.keep_one_of_each(exact))
+    assert Counter((r.doc_id, r.text) for r in cleaned.collect()) == Counter(want)
+
+
 def test_repeated_windows(documents, empty, texts):
     words = [WORD.findall(text or "") for text in texts]
     size = substrings.WINDOW_WORDS
