@@ -13,9 +13,10 @@ against suffix automata, built over shards of the corpus that a text can match:
   distinct segment.  Where it is too full it lets more through, never less.
 * Equal segments are counted, not collected.  The distinct segments of an anchor
   form a reference shard with a suffix automaton, through which they stream; a
-  window is repeated if the automaton holds it more than once.  Anchors with very
-  many distinct segments are split into several shards, each of which all their
-  segments stream through.
+  window is repeated if the automaton holds it more than once.
+* The segments of an anchor with very many of them are dealt to several shards,
+  each segment to one.  Such a shard merges its equal windows and passes on one
+  row for each, and these are counted over all shards.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chuvisco.llm.words import mix, power_tables, shingle_hashes, text_blocks, word_hashes
@@ -42,6 +43,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RUN_SCHEMA = "anchor long, segment long, windows int"
 PLACE_SCHEMA = "doc_id long, text_key long, first long, anchor long, segment long, windows int"
 WORD_SCHEMA = "anchor long, segment long, windows int, words binary"
+MATCH_SCHEMA = "anchor long, segment long, windows int, repeated long, window long, times long"
 
 
 @dataclass(frozen=True)
@@ -180,17 +182,45 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, dtype=np.uint8), bitorder="little").view(bool)
 
 
-def _repeated_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """Which windows of each segment the shard's reference segments hold elsewhere, as bits."""
+def _repeated_by_automaton(rows: pd.DataFrame) -> pd.DataFrame:
+    """The segments that have windows which the shard holds more than once, with these windows as bits."""
     sequences = [np.frombuffer(words, dtype=np.int64).tolist() for words in rows["words"]]
-    automaton = SuffixAutomaton([s for s, held in zip(sequences, rows["reference"], strict=True) if held])
-    masks = []
-    for sequence, held in zip(sequences, rows["reference"], strict=True):
-        masks.append(sum(1 << i for i, n in enumerate(automaton.places(sequence, WINDOW_WORDS)) if n > held))
-    found = rows[["anchor", "segment", "windows"]].assign(repeated=np.array(masks, dtype=np.int64))
+    automaton = SuffixAutomaton(sequences)
+    masks = [sum(1 << i for i, n in enumerate(automaton.places(sequence, WINDOW_WORDS)) if n > 1)
+             for sequence in sequences]
+    found = rows[["anchor", "segment", "windows"]].assign(
+        repeated=np.array(masks, dtype=np.int64), window=rows["segment"], times=2)
     return found[found["repeated"] > 0]
 
 
+def _merged_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each distinct window, with its first place, and the segments whose windows the shard repeats."""
+    hashes = [shingle_hashes(np.frombuffer(words, dtype=np.uint64), WINDOW_WORDS) for words in rows["words"]]
+    row = np.repeat(np.arange(len(rows)), [len(h) for h in hashes])
+    bit = np.int64(1) << np.concatenate([np.arange(len(h)) for h in hashes])
+    windows, first, which, times = np.unique(
+        np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+    masks = np.zeros(len(rows), dtype=np.int64)
+    again = times[which] > 1
+    np.bitwise_or.at(masks, row[again], bit[again])
+    key = rows[["anchor", "segment", "windows"]]
+    settled = key.assign(repeated=masks, window=rows["segment"], times=2)
+    merged = key.iloc[row[first]].assign(repeated=bit[first], window=windows.view(np.int64), times=times)
+    return pd.concat([settled[masks > 0], merged])
+
+
+def _repeated_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """Windows of the shard's segments as bits (``MATCH_SCHEMA``).
+
+    They are repeated if the ``times`` of all rows with their ``window`` add up to
+    more than one.  What the shard settles by itself has its segment there.
+    """
+    split = rows["split"].to_numpy(dtype=bool)
+    parts = [work(part) for work, part in ((_repeated_by_automaton, rows[~split]), (_merged_windows, rows[split]))
+             if len(part)]
+    return pd.concat(parts)
+
+
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, first, repeated): bits of the repeated windows, counted from the word ``first``."""
     work_root(documents.sparkSession)
@@ -240,16 +270,15 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
 def _matched(distinct: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
     """Repeated windows among distinct segments; an anchor with very many of them has several shards of its own."""
-    parts = F.ceil(F.coalesce("n", F.lit(1)) / SEGMENTS_PER_SHARD).cast("int")
-    crowded = anchors.where(F.col("n") > SEGMENTS_PER_SHARD).select("anchor", "n")
-    shard = F.when(F.col("parts") > 1, F.xxhash64("anchor", "part")).otherwise(
+    crowded = anchors.where(F.col("n") > SEGMENTS_PER_SHARD).select(
+        "anchor", F.ceil(F.col("n") / SEGMENTS_PER_SHARD).alias("parts"))
+    shard = F.when(F.col("parts").isNotNull(), F.xxhash64("anchor", F.pmod(F.xxhash64("segment"), "parts"))).otherwise(
         F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    dealt = distinct.join(crowded, "anchor", "left").withColumn("parts", parts).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-            "anchor", "segment", "windows", "words", shard.alias("shard"),
-            (F.pmod(F.xxhash64("segment"), F.col("parts")) == F.col("part")).alias("reference"))
-    return dealt.groupBy("shard").applyInPandas(
-        _repeated_in_shard, "anchor long, segment long, windows int, repeated long")
+    dealt = distinct.join(crowded, "anchor", "left").select(
+        "anchor", "segment", "windows", "words", shard.alias("shard"), F.col("parts").isNotNull().alias("split"))
+    found = dealt.groupBy("shard").applyInPandas(_repeated_in_shard, MATCH_SCHEMA)
+    total = F.sum("times").over(Window.partitionBy("anchor", "window"))
+    return found.withColumn("total", total).where("total > 1").select("anchor", "segment", "windows", "repeated")
 
 
 def _covered(n_words: int, spans: np.ndarray) -> np.ndarray:

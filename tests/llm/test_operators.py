@@ -114,7 +114,8 @@ def test_repeated_rows_and_shared_ids(spark):
     assert Counter((r.doc_id, r.text) for r in cleaned.collect()) == Counter(want)
 
 
-def test_repeated_windows(documents, empty, texts):
+def without_repeated_windows(texts):
+    """(words, removed words, kept text) of each text, by counting every window of all texts."""
     words = [WORD.findall(text or "") for text in texts]
     size = substrings.WINDOW_WORDS
     times = Counter(tuple(w[i : i + size]) for w in words for i in range(len(w) - size + 1))
@@ -122,6 +123,11 @@ def test_repeated_windows(documents, empty, texts):
     for number, w in enumerate(words):
         gone = {j for i in range(len(w) - size + 1) if times[tuple(w[i : i + size])] > 1 for j in range(i, i + size)}
         want[number] = (len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone))
+    return want
+
+
+def test_repeated_windows(documents, empty, texts):
+    want = without_repeated_windows(texts)
     got = substrings.remove_repeats(documents).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
     same = {r.doc_id: r.text for r in substrings.without_repeats(documents).collect()}
@@ -129,6 +135,25 @@ def test_repeated_windows(documents, empty, texts):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_passage_with_many_continuations(spark, monkeypatch):
+    """However many texts go on differently after a passage, no task gets more than a few shards' worth of them."""
+    random_ = random.Random(12)
+    passage, limit = sentence(random_, 50), 20
+    texts = [f"{passage} {sentence(random_, 40)}" for _ in range(300)]
+    texts += [f"{sentence(random_, 9)} {texts[7]}", f"{texts[8]} {texts[8]}", "same " * 90]
+    match = substrings._repeated_in_shard
+
+    def bounded(rows):
+        assert len(rows) <= 5 * limit
+        return match(rows)
+
+    monkeypatch.setattr(substrings, "SEGMENTS_PER_SHARD", limit)
+    monkeypatch.setattr(substrings, "_repeated_in_shard", bounded)
+    documents = spark.createDataFrame([(i, t, "en", "x", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = substrings.remove_repeats(documents).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == without_repeated_windows(texts)
+
+
 def test_sketches(documents, texts):
     sketched = documents.select("doc_id", sketches.sketch(F.col("text")).alias("s"))
     pair = sketched.alias("a").join(sketched.alias("b"), F.expr("b.doc_id = a.doc_id + 1"))
