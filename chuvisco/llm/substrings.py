@@ -312,8 +312,8 @@ def _with_spans(documents: DataFrame) -> DataFrame:
 
     source = documents.select(F.struct(*documents.columns).alias("document"), F.col("doc_id").cast("long"),
                               F.xxhash64("text").alias("text_key"))
-    return source.join(spans, ["doc_id", "text_key"], "left").select(
-        "document", clean("document.text", "spans").alias("cleaned"))
+    same = source["doc_id"].eqNullSafe(spans["doc_id"]) & (source["text_key"] == spans["text_key"])
+    return source.join(spans, same, "left").select("document", clean("document.text", "spans").alias("cleaned"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -135,6 +135,15 @@ def test_repeated_windows(documents, empty, texts):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_repeats_in_rows_without_id(spark):
+    random_ = random.Random(13)
+    passage = sentence(random_, 40)
+    texts = [f"{sentence(random_, 5)} {passage}", f"{passage} {sentence(random_, 6)}", sentence(random_, 50)]
+    documents = spark.createDataFrame([(i, t, "en", "x", 0) for i, t in zip((None, 1, None), texts)], SCHEMA)
+    got = {(r.doc_id, r.n_words, r.n_removed) for r in substrings.remove_repeats(documents).collect()}
+    assert got == {(None, 45, 40), (1, 46, 40), (None, 50, 0)}
+
+
 def test_passage_with_many_continuations(spark, monkeypatch):
     """However many texts go on differently after a passage, no task gets more than a few shards' worth of them."""
     random_ = random.Random(12)
