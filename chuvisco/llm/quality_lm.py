@@ -1,57 +1,37 @@
 """Quality of texts as perplexity under a Kneser-Ney model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of order four over a
-small alphabet of character classes, so its tables have a fixed greatest size
-whatever the corpus.  N-grams are counted over all trusted texts, in one pass
-with one sum per task and n-gram; the count tables of the orders are then joined
-into one table of log-probabilities, which every task looks its texts' n-grams
-up in.  A text is rejected when its perplexity lies above what the trusted texts
-of its language reach, measured by their quantiles.
+The model is an interpolated modified Kneser-Ney model of order four over code
+points.  N-grams are counted over all trusted texts, and the tables of all orders
+are distributed: they grow with the corpus and are only ever joined.  Documents
+are gathered into blocks; each block looks up its distinct n-grams once, which
+are far fewer than its characters.  A text is rejected when its perplexity lies
+above what the trusted texts of its language reach, measured by their quantiles.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chuvisco.session import work_root
+from chuvisco.session import new_run_folder, work_root
 
 ORDER = 4
-CLASSES = 40
 PRIOR_SYMBOLS = 40
 SPREADS_ABOVE = 8.0
-CHARS_AT_ONCE = 1 << 20
-
-SPACE, OTHER_LOWER, UPPER, UNCASED, DIGIT, STOP, QUOTE, STRESS, BAR, SYMBOL, OTHER, REPEAT = 0, *range(27, 38)
+CHARS_AT_ONCE = 1 << 21
+# Three code points of 21 bits fit into the number of a context.
+CODE_BITS = 21
 REPEATED_WORD = "\x01"
 
-
-def _class_of(code: int) -> int:
-    char = chr(code)
-    if char == REPEATED_WORD:
-        return REPEAT
-    if char.isspace():
-        return SPACE
-    if "a" <= char <= "z":
-        return 1 + code - ord("a")
-    if char.isalpha():
-        return OTHER_LOWER if char.islower() else UPPER if char.isupper() else UNCASED
-    if char.isdigit():
-        return DIGIT
-    for group, chars in ((STOP, ".,;:"), (QUOTE, "'\"()-"), (STRESS, "!?"), (BAR, "|")):
-        if char in chars:
-            return group
-    return SYMBOL if code < 128 else OTHER
-
-
-CLASS_OF = np.array([_class_of(code) for code in range(1 << 16)] + [OTHER], dtype=np.int32)
+GRAM = ["context", "symbol"]
+BLOCK_SCHEMA = "block long, row_key long, doc_id long, lang string, text string, context long, symbol long"
+SCORE_SCHEMA = "row_key long, doc_id long, lang string, surprise double, size long"
 
 
 def mark_repeats(text: str) -> str:
@@ -62,24 +42,23 @@ def mark_repeats(text: str) -> str:
     return "".join([words[0], *(REPEATED_WORD if a == b else " " + b for a, b in zip(words, words[1:], strict=False))])
 
 
-def gram_ids(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(n-gram of every character of all texts, number of characters of each text)."""
+def distinct_grams(texts: list[str | None]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """(distinct n-grams in order with their counts, the n-gram of every character, characters of each text)."""
     marked = [mark_repeats(text) if text else "" for text in texts]
     pad = " " * (ORDER - 1)
-    codes = np.frombuffer((pad + pad.join(marked)).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    classes = CLASS_OF[np.minimum(codes, 1 << 16)]
-    sizes = np.array([len(text) for text in marked])
-    before = np.where(classes == REPEAT, SPACE, classes)  # else a run of repeats would explain itself
-    ids = np.zeros(len(classes) - ORDER + 1, dtype=np.int32)
-    for place in range(ORDER):
-        ids = ids * CLASSES + (before if place < ORDER - 1 else classes)[place : place + len(ids)]
-    if len(texts) > 1:
-        starts = np.cumsum(sizes + ORDER - 1) - sizes - (ORDER - 1)
-        wanted = np.ones(len(ids), dtype=bool)
-        for start in starts[1:]:
-            wanted[start : start + ORDER - 1] = False
-        ids = ids[wanted]
-    return ids[: sizes.sum()], sizes
+    codes = np.frombuffer("".join(pad + text for text in marked).encode("utf-32-le", "surrogatepass"),
+                          dtype=np.uint32).astype(np.int64)
+    sizes = np.array([len(text) for text in marked], dtype=np.int64)
+    before = np.where(codes == ord(REPEATED_WORD), ord(" "), codes)  # else a run of repeats would explain itself
+    # Each text's characters, without the padding before them.
+    at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(sizes) + 1) * (ORDER - 1), sizes)
+    context = np.zeros(len(at), dtype=np.int64)
+    for back in range(ORDER - 1, 0, -1):
+        context = context << CODE_BITS | before[at - back]
+    contexts, number = np.unique(context, return_inverse=True)
+    grams, which, times = np.unique(number << CODE_BITS | codes[at], return_inverse=True, return_counts=True)
+    found = pd.DataFrame({"context": contexts[grams >> CODE_BITS], "symbol": grams & (1 << CODE_BITS) - 1, "n": times})
+    return found, which, sizes
 
 
 def blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
@@ -95,72 +74,75 @@ def blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
 
 
 def count_grams(trusted: DataFrame) -> DataFrame:
-    """(gram, n): how often each n-gram of character classes occurs in all texts."""
+    """(context, symbol, n): how often each n-gram occurs in all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES**ORDER, dtype=np.int64)
         for batch in batches:
             for texts in blocks(batch["text"].tolist()):
-                total += np.bincount(gram_ids(texts)[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "n": total[seen]})
+                yield distinct_grams(texts)[0]
 
-    return trusted.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return trusted.select("text").mapInPandas(count, "context long, symbol long, n long").groupBy(*GRAM).agg(
+        F.sum("n").alias("n"))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def _discount(table: DataFrame) -> Column:
+    """Modified Kneser-Ney discount of the count ``n``, from how many n-grams occur one to four times."""
+    seen = table.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).head()
+    n1, n2, n3, n4 = (max(1, k) for k in seen)
     y = n1 / (n1 + 2 * n2)
-    return np.array([0, np.clip(1 - 2 * y * n2 / n1, 0.1, 1), np.clip(2 - 3 * y * n3 / n2, 0.1, 2),
-                     np.clip(3 - 4 * y * n4 / n3, 0.1, 3)])
-
-
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log-probability of each n-gram's last symbol after the others, for all possible n-grams."""
-    top = np.zeros(CLASSES**ORDER)
-    top[grams] = counts
-    orders = [top.reshape(-1, CLASSES)]
-    for _ in range(ORDER - 1):  # a lower order counts in how many different contexts a gram continues
-        longer = orders[0].reshape(CLASSES, -1)
-        orders.insert(0, (longer > 0).sum(axis=0).astype(float).reshape(-1, CLASSES))
-    lower = np.full(CLASSES, 1 / CLASSES)
-    for table in orders:
-        taken = _discounts(table)[np.minimum(table, 3).astype(int)]
-        total = table.sum(axis=1, keepdims=True)
-        backoff = np.where(total > 0, taken.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-        shorter = np.tile(lower.reshape(-1, CLASSES), (len(table) // (lower.size // CLASSES), 1))
-        lower = np.maximum(table - taken, 0) / np.maximum(total, 1) + backoff * shorter
-    return np.log(lower).astype(np.float32).ravel()
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """Log-probabilities from the n-gram counts of all trusted texts; at most CLASSES**ORDER rows are fetched."""
-    counts = count_grams(trusted).toPandas()
-    return kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy())
-
-
-def usual_surprise(grams: np.ndarray, counts: np.ndarray, model: np.ndarray) -> float:
-    """Mean surprise per character of the texts that were counted."""
-    return float(-(counts * model[grams]).sum() / max(1, counts.sum()))
-
-
-@dataclass(frozen=True)
-class QualityModel:
-    """Log-probabilities of all n-grams, and the mean surprise per character of the texts behind them."""
-
-    logs: np.ndarray
-    usual: float
-
-    def perplexities(self, texts: list[str | None]) -> np.ndarray:
-        """Perplexity per character; short texts are drawn towards that of the trusted texts."""
-        found = [np.empty(0)]
-        for part in blocks(texts):
-            grams, sizes = gram_ids(part)
-            sums = np.concatenate([[0.0], np.cumsum(self.logs[grams], dtype=np.float64)])
-            ends = np.cumsum(sizes)
-            surprise = sums[ends - sizes] - sums[ends]
-            found.append(np.exp((surprise + PRIOR_SYMBOLS * self.usual) / (sizes + PRIOR_SYMBOLS)))
-        return np.concatenate(found)
+    taken = [min(max(k - (k + 1) * y * more / less, 0.1), k) for k, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    return F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
+
+
+def log_probabilities(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """(context, symbol, n, log): count and log-probability of each wanted n-gram, seen in trusted text or not."""
+    orders = [counts]
+    for kept in range(ORDER - 2, -1, -1):  # a lower order counts in how many different contexts a gram continues
+        shorter = F.col("context").bitwiseAND((1 << CODE_BITS * kept) - 1)
+        orders.insert(0, orders[0].groupBy(shorter.alias("context"), "symbol").agg(F.count("*").alias("n")).checkpoint())
+    found = wanted.withColumn("p", F.lit(1 / (orders[0].count() + 1)))
+    for length, table in enumerate(orders):
+        taken = _discount(table)
+        contexts = table.groupBy(F.col("context").alias("part")).agg(
+            F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("backoff"))
+        seen = table.select(F.col("context").alias("part"), "symbol", "n", (F.col("n") - taken).alias("left"))
+        part = F.col("context").bitwiseAND((1 << CODE_BITS * length) - 1)
+        found = found.select(*GRAM, "p", part.alias("part")).join(seen, ["part", "symbol"], "left").join(
+            contexts, "part", "left").select(*GRAM, "n", (
+                F.coalesce(F.col("left") / F.col("total"), F.lit(0.0))
+                + F.coalesce("backoff", F.lit(1.0)) * F.col("p")).alias("p"))
+    return found.select(*GRAM, F.coalesce("n", F.lit(0)).alias("n"), F.log("p").alias("log"))
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", F.col("lang").isNull(), "lang", "text")
+
+
+def _in_blocks(documents: DataFrame) -> DataFrame:
+    """Rows of documents and rows of the distinct n-grams of their blocks (``BLOCK_SCHEMA``), stored."""
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        types = {name: "Int64" if kind == "long" else object for name, kind in map(str.split, BLOCK_SCHEMA.split(", "))}
+        for batch in batches:
+            start = 0
+            for texts in blocks(batch["text"].tolist()):
+                block = uuid.uuid4().int >> 65
+                rows = batch.iloc[start : start + len(texts)]
+                start += len(texts)
+                for part in (rows, distinct_grams(texts)[0]):
+                    yield part.assign(block=block).reindex(columns=list(types)).astype(types)
+
+    folder = new_run_folder(documents.sparkSession, "text-blocks")
+    documents.select(_row_key().alias("row_key"), F.col("doc_id").cast("long"), "lang", "text").mapInPandas(
+        gather, BLOCK_SCHEMA).write.parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
+
+
+def _surprise(rows: pd.DataFrame, grams: pd.DataFrame) -> pd.DataFrame:
+    """Summed surprise and number of characters of each text of a block, whose n-grams are all in ``grams``."""
+    _, which, sizes = distinct_grams(rows["text"].tolist())
+    logs = grams.sort_values(GRAM)["log"].to_numpy(dtype=float)
+    sums = np.concatenate([[0.0], np.cumsum(logs[which])])
+    ends = np.cumsum(sizes)
+    return rows[["row_key", "doc_id", "lang"]].assign(surprise=sums[ends - sizes] - sums[ends], size=sizes)
 
 
 def _trusted(rows: DataFrame, labels: DataFrame, *hints: str) -> DataFrame:
@@ -170,26 +152,27 @@ def _trusted(rows: DataFrame, labels: DataFrame, *hints: str) -> DataFrame:
     return rows.join(ids, "doc_id", "left_semi")
 
 
-def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from all documents that ``labels`` (doc_id, quality) marks with quality 1.
+def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(row_key, doc_id, lang, perplexity) of every document, stored.
 
-    At most CLASSES**ORDER counts reach the driver.
+    The model learns from all documents that ``labels`` (doc_id, quality) marks
+    with quality 1.  Short texts are drawn towards the perplexity of these.
     """
+    spark = documents.sparkSession
+    work_root(spark)
     # Labels grow with the corpus, so the plan does not rest on their being few enough to broadcast.
-    counts = count_grams(_trusted(documents.select("doc_id", "text"), labels, "merge")).toPandas()
-    grams, n = counts["gram"].to_numpy(dtype=np.int64), counts["n"].to_numpy(dtype=np.int64)
-    logs = kneser_ney(grams, n)
-    return QualityModel(logs, usual_surprise(grams, n, logs))
-
-
-def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, lang, perplexity) of every document."""
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["doc_id", "lang"]].assign(perplexity=model.perplexities(batch["text"].tolist()))
-
-    return documents.select(F.col("doc_id").cast("long"), "lang", "text").mapInPandas(
-        rate, "doc_id long, lang string, perplexity double")
+    counts = count_grams(_trusted(documents.select("doc_id", "text"), labels, "merge")).checkpoint()
+    stored = _in_blocks(documents)
+    grams = stored.where("context is not null").select("block", *GRAM)
+    model = log_probabilities(grams.select(*GRAM).distinct(), counts).checkpoint()
+    usual = model.agg(-F.sum(F.col("n") * F.col("log")) / F.greatest(F.sum("n"), F.lit(1))).head()[0] or 0.0
+    texts = stored.where("context is null").select(F.col("block").alias("home"), "row_key", "doc_id", "lang", "text")
+    looked_up = grams.join(model, GRAM).select("block", *GRAM, "log")
+    found = texts.groupBy("home").cogroup(looked_up.groupBy("block")).applyInPandas(_surprise, SCORE_SCHEMA)
+    perplexity = F.exp((F.col("surprise") + PRIOR_SYMBOLS * usual) / (F.col("size") + PRIOR_SYMBOLS))
+    folder = new_run_folder(spark, "perplexities")
+    found.select("row_key", "doc_id", "lang", perplexity.alias("perplexity")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def language_limits(scores: DataFrame, labels: DataFrame) -> dict[str | None, float]:
@@ -199,11 +182,13 @@ def language_limits(scores: DataFrame, labels: DataFrame) -> dict[str | None, fl
     return {row["lang"]: row["q"][0] + SPREADS_ABOVE * (row["q"][1] - row["q"][0]) for row in quantiles}
 
 
-def _scored(documents: DataFrame, labels: DataFrame) -> tuple[QualityModel, DataFrame, dict[str | None, float]]:
-    work_root(documents.sparkSession)
-    model = train(documents, labels)
-    scores = score(documents, model).checkpoint()
-    return model, scores, language_limits(scores, labels)
+def _judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    scores = score(documents, labels)
+    limits = language_limits(scores, labels)
+    limit = F.lit(max(limits.values(), default=float("inf")))
+    for language, greatest in limits.items():
+        limit = F.when(F.col("lang").eqNullSafe(F.lit(language)), greatest).otherwise(limit)
+    return scores.withColumn("max_perplexity", limit).withColumn("kept", F.col("perplexity") <= F.col("max_perplexity"))
 
 
 def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -213,21 +198,10 @@ def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     nothing to object to.  A language without trusted texts has the widest limit
     of the others, and without any trusted text everything is kept.
     """
-    _, scores, limits = _scored(documents, labels)
-    limit = F.lit(max(limits.values(), default=float("inf")))
-    for language, greatest in limits.items():
-        limit = F.when(F.col("lang").eqNullSafe(F.lit(language)), greatest).otherwise(limit)
-    return scores.withColumn("max_perplexity", limit).withColumn("kept", F.col("perplexity") <= F.col("max_perplexity"))
+    return _judged(documents, labels).drop("row_key")
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, columns unchanged; rows stay where they are."""
-    model, _, limits = _scored(documents, labels)
-    widest = max(limits.values(), default=np.inf)
-
-    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            limit = np.array([limits.get(language, widest) for language in batch.column("lang").to_pylist()])
-            yield batch.filter(pa.array(model.perplexities(batch.column("text").to_pylist()) <= limit))
-
-    return documents.mapInArrow(accept, documents.schema)
+    """The documents that the classifier accepts, columns unchanged."""
+    rejected = _judged(documents, labels).where(~F.col("kept")).select("row_key")
+    return documents.withColumn("row_key", _row_key()).join(rejected, "row_key", "left_anti").select(*documents.columns)

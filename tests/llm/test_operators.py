@@ -243,3 +243,15 @@ def test_quality(spark, empty):
     kept = {r.doc_id for r in quality_lm.rate_documents(documents, labels).where("kept").collect()}
     assert kept == {r.doc_id for r in quality_lm.keep_good(documents, labels).collect()} == {*range(80), 102}
     assert quality_lm.rate_documents(empty, labels).count() == 0
+
+
+def test_quality_tells_letters_and_digits_apart(spark):
+    """Random letters of a script and random numbers are rejected next to good text with the same word lengths."""
+    random_ = random.Random(4)
+    vocabulary = ["".join(random_.choices("αβγδεζηθικλμνοπρστυφχψω", k=random_.randint(3, 8))) for _ in range(60)]
+    good = [" ".join(random_.choices(vocabulary, k=80)) + " 1999 2004" for _ in range(80)]
+    junk = [re.sub(r"\w", lambda _: random_.choice(letters), good[0])
+            for letters in ("αβγδεζηθικλμνοπρστυφχψω", "0123456789", "的一是不了人我在有他")]
+    documents = spark.createDataFrame([(i, t, "el", "x", 0) for i, t in enumerate(good + junk)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_lm.keep_good(documents, labels).collect()} == set(range(80))
