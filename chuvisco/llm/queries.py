@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chuvisco.llm import exact_dedup, html_text, language_id, near_dedup, packing, pieces, quality_lm, substrings
+from chuvisco.llm import exact_dedup, html_text, language_id, near_dedup, packing, pieces, quality_lm, shards, substrings
 from chuvisco.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -57,3 +57,8 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words every document loses to windows that the corpus repeats, and a digest of the rest."""
     cleaned = substrings.remove_repeats(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and slot of every document, in sixteen shards of nearly equal bytes."""
+    return shards.divide(read_table(spark, sf_dir, "documents"), 16)
