@@ -24,14 +24,14 @@ def _ansi() -> bool:
 def _checked_cast(source: Column, target: T.DataType, what: str) -> Column:
     """Cast that fails the job when a non-null value does not convert.
 
-    Under ANSI mode the cast itself raises; otherwise an explicit check does.
+    Under ANSI mode the cast itself raises, save for NaN and infinite numbers,
+    which it makes NULL; these give NaN when multiplied by zero.
     """
     cast = source.cast(target)
-    if _ansi():
-        return cast
-    return F.when(source.isNotNull() & cast.isNull(),
-                  F.raise_error(F.concat(F.lit(f"{what}: cannot convert "),
-                                         source.cast("string")))).otherwise(cast)
+    refused = F.raise_error(F.concat(F.lit(f"{what}: cannot convert "), source.cast("string")))
+    if not _ansi():
+        return F.when(source.isNotNull() & cast.isNull(), refused).otherwise(cast)
+    return F.when(F.isnan(source * 0.0), refused).otherwise(cast) if isinstance(target, T.DecimalType) else cast
 
 
 def drop_null_time(bronze: DataFrame) -> DataFrame:
@@ -119,9 +119,10 @@ def silver_view_sql(bronze_table: str, sites_table: str, half_width: float = 0.0
 
     def cast(column: str, target: str) -> str:
         plain = f"CAST({column} AS {target})"
-        if strict:
+        if strict and not target.startswith("DECIMAL"):
             return plain
-        return (f"CASE WHEN {column} IS NOT NULL AND {plain} IS NULL "
+        refused = f"isnan({column} * 0D)" if strict else f"{column} IS NOT NULL AND {plain} IS NULL"
+        return (f"CASE WHEN {refused} "
                 f"THEN raise_error(concat('cannot convert ', CAST({column} AS STRING))) ELSE {plain} END")
 
     measures = ",\n  ".join(

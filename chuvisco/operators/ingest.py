@@ -8,23 +8,15 @@ back by ``response_id`` only for the chosen attempts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chuvisco.operators import manifest
+from chuvisco.schemas import FETCH_LINEAGE
 from chuvisco.sources.payloads import OUTCOME_LOADED, bronze_rows, classify
 
 REQUEST_KEY = ["site_id", "start_date", "end_date"]
-
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("site_id", T.LongType()),
-    T.StructField("chunk_start", T.DateType()),
-    T.StructField("chunk_end", T.DateType()),
-    T.StructField("response_id", T.LongType()),
-    T.StructField("reason", T.StringType()),
-])
+FETCH_KEY = ["request_id", "site_id", "chunk_start"]
 
 
 def counted_attempts(responses: DataFrame) -> DataFrame:
@@ -40,18 +32,23 @@ def daily_answers(responses: DataFrame) -> DataFrame:
     return classify(counted_attempts(two_day))
 
 
-def daily_rows(answers: DataFrame, sites: DataFrame) -> DataFrame:
-    """Bronze rows of the loaded daily answers; ``_loaded_at`` is the arrival time."""
+def appended_rows(answers: DataFrame, sites: DataFrame, backfill: Column | bool = False) -> DataFrame:
+    """Bronze rows of the loaded answers with their origin; ``_loaded_at`` is the arrival time."""
     loaded = answers.where(F.col("outcome") == OUTCOME_LOADED)
-    return bronze_rows(loaded, sites, F.col("received_at"))
+    return bronze_rows(loaded, sites, F.col("received_at"), backfill=backfill, keep=FETCH_LINEAGE.fieldNames())
+
+
+def as_fetches(answers: DataFrame) -> DataFrame:
+    """Daily answers with the columns of a fetch; no request row is known for them."""
+    return answers.withColumnsRenamed({"start_date": "chunk_start", "end_date": "chunk_end"}).withColumn(
+        "request_id", F.lit(None).cast("long"))
 
 
-def daily_outcomes(answers: DataFrame) -> DataFrame:
-    """Every daily request with its counted attempt and that attempt's outcome."""
-    return answers.select(
-        F.lit(None).cast("long").alias("request_id"), "site_id",
-        F.col("start_date").alias("chunk_start"), F.col("end_date").alias("chunk_end"),
-        "response_id", "outcome").withColumnRenamed("outcome", "reason")
+def failures(answers: DataFrame) -> DataFrame:
+    """Fetches whose answer gives no rows, and why: no response, empty or failed."""
+    reason = F.when(F.col("status").isNull() & F.col("body").isNull(), F.lit("no response")).otherwise(F.col("outcome"))
+    return answers.where(F.col("outcome") != OUTCOME_LOADED).select(
+        *FETCH_LINEAGE.fieldNames(), "chunk_end", reason.alias("reason"))
 
 
 def latest_per_site(answers: DataFrame) -> DataFrame:
@@ -62,36 +59,17 @@ def latest_per_site(answers: DataFrame) -> DataFrame:
     return best.select("site_id", "b.response_id", "b.received_at", "b.body")
 
 
-def backfill_manifest(requests: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every (request, site, chunk) fetch of the backfill requests."""
-    backfills = requests.where(F.col("mode") == "backfill")
-    return manifest.request_grid(backfills, sites)
+def request_fetches(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every (request, site, chunk) fetch of the requests, with the request's mode."""
+    return manifest.request_grid(requests, sites).join(requests.select("request_id", "mode"), "request_id")
 
 
-def backfill_answers(fetches: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each manifest row with its counted recorded answer (if any), classified."""
+def recorded_answers(fetches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each fetch with its counted recorded answer, if any."""
     counted = counted_attempts(responses).select(
         "response_id", "site_id", F.col("start_date").alias("chunk_start"),
-        F.col("end_date").alias("chunk_end"), "status", "body", "received_at")
-    answered = fetches.join(counted, ["site_id", "chunk_start", "chunk_end"], "left")
-    return classify(answered)
-
-
-def backfill_rows(answers: DataFrame, sites: DataFrame) -> DataFrame:
-    loaded = answers.where(F.col("outcome") == OUTCOME_LOADED)
-    return bronze_rows(loaded, sites, F.col("received_at"), backfill=True)
-
-
-def backfill_outcomes(answers: DataFrame) -> DataFrame:
-    """Every manifest row with its answer and outcome."""
-    reason = F.when(F.col("response_id").isNull(), F.lit("no response")).otherwise(F.col("outcome"))
-    return answers.select(
-        "request_id", "site_id", "chunk_start", "chunk_end", "response_id", reason.alias("reason"))
-
-
-def failures(outcomes: DataFrame) -> DataFrame:
-    """The recorded outcomes other than loaded."""
-    return outcomes.where(F.col("reason") != OUTCOME_LOADED)
+        F.col("end_date").alias("chunk_end"), "status", "body", "error", "received_at")
+    return fetches.join(counted, ["site_id", "chunk_start", "chunk_end"], "left")
 
 
 def retry_report(responses: DataFrame) -> DataFrame:

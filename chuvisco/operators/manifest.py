@@ -7,7 +7,7 @@ The manifest is an ordinary DataFrame, so fetching it is a distributed job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chuvisco.functions.text import list_items, plain_number
@@ -27,20 +27,21 @@ def request_ranges(requests: DataFrame, backfill_years: int = DEFAULT_BACKFILL_Y
     return requests.select("request_id", "mode", start.alias("range_start"), end.alias("range_end"))
 
 
-def month_chunks(requests: DataFrame, backfill_years: int = DEFAULT_BACKFILL_YEARS) -> DataFrame:
-    """Consecutive month-long chunks of each backfill range, the last one clipped.
+def month_starts(start: Column, end: Column) -> Column:
+    """``start`` and the dates that follow it month by month, up to ``end`` or one step beyond.
 
-    Each chunk starts one clamped calendar month after the previous start, so
-    starts drift (Jan 31, Feb 29, Mar 29); the fold over ``add_months`` keeps it.
+    Each is one clamped calendar month after the one before, so they drift (Jan 31,
+    Feb 29, Mar 29); the fold over ``add_months`` keeps it.
     """
+    steps = (F.floor(F.greatest(F.months_between(end, start), F.lit(0.0))) + 1).cast("int")
+    return F.aggregate(F.sequence(F.lit(1), steps), F.array(start),
+                       lambda found, _: F.concat(found, F.array(F.add_months(F.element_at(found, -1), 1))))
+
+
+def month_chunks(requests: DataFrame, backfill_years: int = DEFAULT_BACKFILL_YEARS) -> DataFrame:
+    """Consecutive month-long chunks of each backfill range, the last one clipped."""
     ranges = request_ranges(requests, backfill_years).where(F.col("mode") == "backfill")
-    bound = F.greatest(F.months_between(F.col("range_end"), F.col("range_start")), F.lit(0.0))
-    steps = (F.floor(bound) + 1).cast("int")
-    starts = F.aggregate(
-        F.sequence(F.lit(1), steps),
-        F.array(F.col("range_start")),
-        lambda acc, _: F.concat(acc, F.array(F.add_months(F.element_at(acc, -1), 1))),
-    )
+    starts = month_starts(F.col("range_start"), F.col("range_end"))
     exploded = ranges.select("request_id", "range_end", F.posexplode(starts).alias("i", "chunk_start"))
     return exploded.where(F.col("chunk_start") <= F.col("range_end")).select(
         "request_id",
@@ -107,11 +108,11 @@ def archive_url(base: str = ARCHIVE_URL, variables: list[str] | None = None):
 
 
 def request_urls(grid: DataFrame, sites: DataFrame, base: str = ARCHIVE_URL) -> DataFrame:
-    """The request grid with the URL of each fetch, from the catalog point and zone."""
+    """The request grid, any further columns included, with the URL of each fetch."""
     build = archive_url(base)
     located = grid.join(sites.select("site_id", "latitude", "longitude", "timezone"), "site_id")
     return located.select(
-        "request_id", "site_id", "chunk_start", "chunk_end",
+        *grid.columns,
         build(F.col("latitude"), F.col("longitude"), F.col("chunk_start"), F.col("chunk_end"),
               F.col("timezone")).alias("url"),
     )

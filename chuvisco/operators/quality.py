@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,13 +34,16 @@ def null_counts(table: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     return stacked.withColumn("passed", F.col("failures") == 0)
 
 
-def not_null_checks(bronze: DataFrame, silver: DataFrame, daily: DataFrame,
-                    monthly: DataFrame) -> DataFrame:
-    """The six not-null rules over bronze, silver and both gold tables."""
-    return (null_counts(bronze, BRONZE_RULES)
-            .unionByName(null_counts(silver, SILVER_RULES))
-            .unionByName(null_counts(daily, GOLD_DAILY_RULES))
-            .unionByName(null_counts(monthly, GOLD_MONTHLY_RULES)))
+def watch_nulls(table: DataFrame, rules: list[tuple[str, str]]) -> tuple[DataFrame, Observation]:
+    """``table``, and the nulls of each rule's column, counted when its rows are next computed."""
+    counted = Observation(f"nulls-{uuid.uuid4().hex}")
+    return table.observe(counted, *[F.count_if(F.col(column).isNull()).alias(column) for _, column in rules]), counted
+
+
+def null_report(spark: SparkSession, watched: list[tuple[Observation, list[tuple[str, str]]]]) -> DataFrame:
+    """One row per rule of the watched tables with its failures."""
+    return spark.createDataFrame([(table, column, counted.get[column], counted.get[column] == 0)
+                                  for counted, rules in watched for table, column in rules], CHECK_SCHEMA)
 
 
 class QualityGateError(RuntimeError):

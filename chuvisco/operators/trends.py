@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chuvisco.functions.decimals import ratio_rounded, scaled_quotient, shift_places, typed
+from chuvisco.operators.ordering import number_rows
 from chuvisco.schemas import (
     ATTENTION_BELOW_MM,
     CRITICAL_BELOW_MM,
@@ -30,6 +31,7 @@ RAIN = "chuva_total_mm"
 
 _REACH = 11  # how many earlier rows the longest frame holds
 BLOCK_ROWS = 100_000
+CHANGED = "_changed"
 
 
 def _order() -> list[Column]:
@@ -76,34 +78,21 @@ def deviation_pct(rain: Column, mean: Column) -> Column:
     return typed(F.when((mean > 0) & rain.isNotNull(), value), 14, 1)
 
 
-def _placed(monthly: DataFrame) -> DataFrame:
-    """``monthly`` with ``_place``: how many rows of its label's sequence come before each row.
-
-    Rows are numbered within their month, after the counted rows of earlier months.
-    """
-    month = ["nome_localidade", "mes"]
-    earlier = Window.partitionBy("nome_localidade").orderBy(F.col("mes").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    counted = monthly.groupBy(*month).agg(F.count("*").alias("_rows")).select(
-        F.col("nome_localidade").alias("_label"), F.col("mes").alias("_mes"),
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier"))
-    numbered = monthly.withColumn("_number", F.row_number().over(Window.partitionBy(*month).orderBy(*_order())))
-    return numbered.join(counted, F.col("nome_localidade").eqNullSafe(F.col("_label"))
-                         & F.col("mes").eqNullSafe(F.col("_mes"))).select(
-        *monthly.columns, (F.col("_earlier") + F.col("_number") - 1).alias("_place"))
-
-
 def with_trends(monthly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Monthly aggregates with the eight trend columns, in gold monthly order.
 
-    ``block_rows`` is how many rows of a label one window holds, 11 at least.
+    The rows are numbered in order of their sequences, which stores them once, and
+    cut into blocks of ``block_rows`` (11 at least).  If ``monthly`` marks rows in a
+    boolean column ``_changed``, the result tells there which rows' windows hold one.
     """
+    numbered = number_rows(monthly, [F.col("nome_localidade").asc_nulls_first(), *_order()], "_place")
     own = F.floor(F.col("_place") / block_rows)
     reached = F.floor((F.col("_place") + _REACH) / block_rows)
-    blocks = _placed(monthly).withColumn("_own", own).withColumn("_block", F.explode(F.sequence(own, reached)))
+    blocks = numbered.withColumn("_own", own).withColumn("_block", F.explode(F.sequence(own, reached)))
     sequence = Window.partitionBy("nome_localidade", "_block").orderBy("_place")
+    changed = [F.max(CHANGED).over(sequence.rowsBetween(-_REACH, 0)).alias(CHANGED)] if CHANGED in monthly.columns else []
     staged = blocks.select(
-        "*",
+        *[c for c in blocks.columns if c != CHANGED],
         rolling_sum(3, sequence).alias("chuva_acum_3m_mm"),
         rolling_sum(6, sequence).alias("chuva_acum_6m_mm"),
         rolling_sum(12, sequence).alias("chuva_acum_12m_mm"),
@@ -111,10 +100,12 @@ def with_trends(monthly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         water_balance().alias("balanco_hidrico_mm"),
         rolling_mean(12, sequence).alias("chuva_media_12m_mm"),
         water_status().alias("status_hidrico"),
+        *changed,
     ).where("_block = _own")
     return staged.select(
         *[c for c in MONTHLY_COLUMNS if c != "desvio_vs_media_12m_pct"],
         deviation_pct(F.col(RAIN), F.col("chuva_media_12m_mm")).alias("desvio_vs_media_12m_pct"),
+        *[CHANGED for _ in changed],
     )
 
 

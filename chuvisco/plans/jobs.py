@@ -1,24 +1,26 @@
 """The pipeline's jobs over a lakehouse: ingest, backfill, the daily run, refreshes.
 
 Each job takes DataFrames and a :class:`~chuvisco.sinks.lakehouse.Lakehouse`,
-writes through it and reports what it did.  Jobs are safe to run again: loads
-are committed exactly once, and gold tables are replaced only when complete.
+writes through it and reports what it did.  Jobs are safe to run again: answers
+are appended once, and gold tables are replaced only when complete.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chuvisco.operators import clean, history, ingest, manifest, quality, rollups, trends
-from chuvisco.schemas import BRONZE_SCHEMA, DAILY_COLUMNS, DAILY_SCHEMA
-from chuvisco.sinks.lakehouse import Lakehouse, PartitionedTable, RawLanding
-from chuvisco.sources.payloads import OUTCOME_LOADED
+from chuvisco.schemas import BRONZE_SCHEMA, DAILY_SCHEMA
+from chuvisco.sinks.lakehouse import Lakehouse, RawLanding, create_table, replace_partitions
+from chuvisco.sources import http
+from chuvisco.sources.payloads import classify
 
 
 @dataclass
@@ -35,68 +37,93 @@ def audit_frame(spark: SparkSession, audit: LoadAudit) -> DataFrame:
     return spark.createDataFrame([(audit.rows_added, audit.rows_total)], AUDIT_SCHEMA)
 
 
-def daily_ingest(lake: Lakehouse, landing: RawLanding, responses: DataFrame, sites: DataFrame,
-                 load_id: str) -> LoadAudit:
+DAILY_RUN = "daily"
+
+
+def daily_ingest(lake: Lakehouse, landing: RawLanding, responses: DataFrame, sites: DataFrame) -> LoadAudit:
     """Land each site's latest body, append the day's rows to bronze, audit the append.
 
-    The outcome of every request is committed with the load as its side table.
-    Answers that an earlier load has appended are left out, whatever the
-    ``load_id``, so runs over a growing table of responses append each one once.
+    Answers that an earlier daily ingest has appended, or recorded as failed, are
+    left out, so runs over a growing table of responses append each one once.  What
+    backfills have loaded plays no part.
     """
-    earlier = lake.side_rows(ingest.OUTCOME_SCHEMA).where(F.col("reason") == OUTCOME_LOADED).select("response_id")
     answers = ingest.daily_answers(responses).persist()
     try:
         landing.land(ingest.latest_per_site(answers))
-        new = answers.join(earlier, "response_id", "left_anti")
-        result = lake.append(ingest.daily_rows(new, sites), load_id, side=ingest.daily_outcomes(new))
+        new = ingest.as_fetches(answers).join(lake.settled(DAILY_RUN).select("response_id"), "response_id", "left_anti")
+        added = lake.append(ingest.appended_rows(new, sites), DAILY_RUN)
+        lake.record_failures(ingest.failures(new), DAILY_RUN)
     finally:
         answers.unpersist()
-    return LoadAudit(result.rows_added, lake.bronze_rows())
+    return LoadAudit(added, lake.bronze_rows())
 
 
 @dataclass
-class BackfillReport:
-    batches: int
-    done: int
+class FetchReport:
+    """What a run of requests has done: batches loaded now and still open, rows, names not in the catalog."""
+
+    loaded_batches: int
+    open_batches: int
     rows_added: int
-    unknown: DataFrame | None = field(default=None, repr=False)
+    rows_total: int
+    unknown: DataFrame = field(repr=False)
 
 
-def backfill(lake: Lakehouse, requests: DataFrame, sites: DataFrame, responses: DataFrame,
-             run_key: str = "backfill", batch_rows: int = 20_000, max_batches: int | None = None
-             ) -> BackfillReport:
-    """Expand backfill requests into fetches and load them in resumable batches.
-
-    Each load commits its rows together with the outcome of every manifest row
-    that it covers.  A restart leaves those rows out and deals the others anew, so
-    neither another ``batch_rows`` nor a longer request list loses or repeats
-    any.  Answers are chosen and parsed once for all batches of an invocation;
-    ``max_batches`` bounds its work.
+def run_requests(lake: Lakehouse, requests: DataFrame, sites: DataFrame, answer: Callable[[DataFrame], DataFrame],
+                 run: str, batch_rows: int = 20_000, max_batches: int | None = None, at_once: bool = False
+                 ) -> FetchReport:
+    """Fetch everything that ``requests`` ask for, keep the answers, and append the loaded hours.
+
+    ``answer`` takes fetches and returns them with ``status``, ``body``, ``error`` and
+    ``received_at``.  Every answer is stored before it is loaded, and each step leaves
+    out what the run has stored or loaded before, so a run that was stopped goes on
+    where it ended.  Answers are stored batch by batch, or in one pass when they are
+    ``at_once`` at hand.  ``max_batches`` bounds how many batches are loaded.
     """
-    prefix = f"{run_key}-"
-    key = ["request_id", "site_id", "chunk_start"]
-    finished = lake.side_rows(ingest.OUTCOME_SCHEMA, prefix).select(*key)
-    fetches = ingest.backfill_manifest(requests, sites).join(finished, key, "left_anti")
-    committed = lake.committed_ids(prefix)
-    first = 1 + max((int(load_id.removeprefix(prefix)) for load_id in committed), default=-1)
-    batches = math.ceil(fetches.count() / batch_rows)
-    added, ran = 0, min(batches, batches if max_batches is None else max_batches)
-    if ran:
-        answers = ingest.backfill_answers(fetches, responses).withColumn(
-            "batch", F.pmod(F.xxhash64(*key), F.lit(batches))).persist()
+    key = ingest.FETCH_KEY
+    fetches = ingest.request_fetches(requests, sites).join(lake.answers(run).select(*key), key, "left_anti")
+    parts = math.ceil(fetches.count() / batch_rows)
+    part = F.pmod(F.xxhash64(*key), F.lit(max(parts, 1)))
+    prefix = uuid.uuid4().hex[:8]
+    for number in [None] if at_once and parts else range(parts):
+        chosen = fetches if number is None else fetches.where(part == number)
+        lake.store_answers(answer(chosen).withColumn("batch", F.format_string(f"{prefix}-%06d", part)), run)
+
+    waiting = lake.answers(run).join(lake.settled(run), key, "left_anti")
+    batches = sorted(row["batch"] for row in waiting.select("batch").distinct().collect())
+    added = 0
+    for batch in batches[:max_batches]:
+        answers = classify(waiting.where(F.col("batch") == batch)).persist()
         try:
-            for number in range(ran):
-                part = answers.where(F.col("batch") == number)
-                added += lake.append(ingest.backfill_rows(part, sites), f"{prefix}{first + number:06d}",
-                                     side=ingest.backfill_outcomes(part)).rows_added
+            added += lake.append(ingest.appended_rows(answers, sites, F.col("mode") == "backfill"), run)
+            lake.record_failures(ingest.failures(answers), run)
         finally:
             answers.unpersist()
-    return BackfillReport(len(committed) + batches, len(committed) + ran, added, manifest.site_unknown(requests, sites))
+    loaded = len(batches[:max_batches])
+    return FetchReport(loaded, len(batches) - loaded, added, lake.bronze_rows(), manifest.site_unknown(requests, sites))
+
 
+def fetch_to_bronze(lake: Lakehouse, requests: DataFrame, sites: DataFrame, run: str,
+                    fetch: Callable[[DataFrame], DataFrame] = http.fetch, **limits) -> FetchReport:
+    """Carry out run requests against the archive service; ``fetch`` calls it with the URLs."""
+    def answer(fetches: DataFrame) -> DataFrame:
+        answered = fetch(manifest.request_urls(fetches, sites))
+        return answered.withColumnRenamed("fetched_at", "received_at")
 
-def backfill_failures(lake: Lakehouse, run_key: str = "backfill") -> DataFrame:
-    """Failed manifest rows of a backfill, one row each."""
-    return ingest.failures(lake.side_rows(ingest.OUTCOME_SCHEMA, f"{run_key}-"))
+    return run_requests(lake, requests, sites, answer, run, **limits)
+
+
+def backfill_run(run_key: str) -> str:
+    """Name under which a backfill's rows, answers and failures are kept."""
+    return f"backfill-{run_key}"
+
+
+def backfill(lake: Lakehouse, requests: DataFrame, sites: DataFrame, responses: DataFrame,
+             run_key: str = "history", **limits) -> FetchReport:
+    """Carry out the backfill requests from recorded responses."""
+    return run_requests(lake, requests.where(F.col("mode") == "backfill"), sites,
+                        lambda fetches: ingest.recorded_answers(fetches, responses), backfill_run(run_key),
+                        at_once=True, **limits)
 
 
 @dataclass
@@ -115,7 +142,7 @@ def gate_and_publish(lake: Lakehouse, silver: DataFrame, monthly: bool = True) -
     """
     spark = silver.sparkSession
     outcomes = [quality.GateOutcome("bronze", False, None, "not run")]
-    nulls = Observation(f"silver-nulls-{uuid.uuid4().hex}")
+    watched, nulls = quality.watch_nulls(silver, quality.SILVER_RULES)
 
     def approve() -> None:
         failures = sum(nulls.get.values())
@@ -126,7 +153,6 @@ def gate_and_publish(lake: Lakehouse, silver: DataFrame, monthly: bool = True) -
                 f"silver has {failures} not-null violations; gold was not rebuilt", outcomes)
         outcomes.append(quality.GateOutcome("silver", True, 0, "passed"))
 
-    watched = silver.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for _, c in quality.SILVER_RULES])
     lake.publish("daily", rollups.gold_daily(watched), approve)
     gold_checks = quality.null_counts(lake.gold("daily"), quality.GOLD_DAILY_RULES)
     if monthly:
@@ -145,9 +171,9 @@ def publish_silver(lake: Lakehouse, sites_path: str) -> DataFrame:
 
 
 def daily_run(lake: Lakehouse, landing: RawLanding, responses: DataFrame, sites: DataFrame,
-              sites_path: str, run_key: str) -> tuple[LoadAudit, GateResult]:
+              sites_path: str) -> tuple[LoadAudit, GateResult]:
     """The scheduled run: ingest, silver view, silver gate, gold rebuild and checks."""
-    audit = daily_ingest(lake, landing, responses, sites, f"daily-{run_key}")
+    audit = daily_ingest(lake, landing, responses, sites)
     silver = publish_silver(lake, sites_path)
     return audit, gate_and_publish(lake, silver)
 
@@ -158,81 +184,85 @@ def _month(column: str):
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-def upsert_latest(target: PartitionedTable, batch: DataFrame) -> list[str]:
-    """Merge ``batch`` into the deduplicated hourly table, latest load winning per key.
+MONTH_PART = "part"
 
-    Only the months the batch touches are read and rewritten.  On equal
-    ``_loaded_at`` the batch row wins, so merging the same batch twice is a no-op.
-    """
-    incoming = history.latest_copies(batch).withColumn("part", _month_of_time())
-    touched = [r.part for r in incoming.select("part").distinct().collect()]
-    current = target.read(touched).select(*BRONZE_SCHEMA.fieldNames(), "part")
-    key = history.HOUR_KEY
-    a, b = current.alias("t"), incoming.alias("b")
-    joined = a.join(b, [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key], "full")
-    take_batch = F.col("b.time").isNotNull() & (
-        F.col("t.time").isNull() | (F.col("b._loaded_at") >= F.col("t._loaded_at")))
-    merged = joined.select(*[
-        F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-        for c in BRONZE_SCHEMA.fieldNames() + ["part"]])
-    return target.replace_partitions(merged)
 
+def _with_month(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(MONTH_PART, _month(column))
 
-def _month_of_time():
-    return F.substring(F.col("time"), 1, 7)
 
+def create_hourly_latest(spark: SparkSession, table: str, path: str) -> None:
+    """The deduplicated hourly table, one partition per month."""
+    create_table(spark, table, path, BRONZE_SCHEMA, [MONTH_PART])
 
-def hourly_latest_table(spark: SparkSession, qualified: str, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, qualified, path, BRONZE_SCHEMA, "part")
 
+def upsert_latest(table: str, batch: DataFrame) -> None:
+    """Merge ``batch`` into the deduplicated hourly table, latest load winning per key.
 
-PARTIALS_PART = "part"
+    Only the months the batch touches are read and rewritten.  On equal
+    ``_loaded_at`` the batch row wins, so merging the same batch twice is a no-op.
+    """
+    incoming = history.latest_copies(batch).withColumn(MONTH_PART, F.substring("time", 1, 7))
+    touched = [r[0] for r in incoming.select(MONTH_PART).distinct().collect()]
+    columns = [*BRONZE_SCHEMA.fieldNames(), MONTH_PART]
+    a = batch.sparkSession.table(table).where(F.col(MONTH_PART).isin(touched)).alias("t")
+    joined = a.join(incoming.alias("b"), [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in history.HOUR_KEY], "full")
+    take_batch = F.col("b.time").isNotNull() & (
+        F.col("t.time").isNull() | (F.col("b._loaded_at") >= F.col("t._loaded_at")))
+    replace_partitions(joined.select(*[
+        F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]), table)
 
 
-class IncrementalDaily:
-    """The gold daily table kept current batch by batch from mergeable partials.
+class IncrementalGold:
+    """Both gold tables kept current batch by batch, a month being the unit that is rewritten.
 
-    A state table keeps the partial aggregates (sums, counts, extremes) of every
-    site-day, partitioned by month.  Each batch of silver rows is reduced to
-    partials, merged with the stored partials of the months it touches, and only
-    those months of state and gold are rewritten; late rows for old dates simply
-    touch old months.  The result equals gold daily rebuilt over all rows.
+    The partial aggregates (sums, counts, extremes) of every batch are kept for
+    each site-day, under the batch's own name.  Days are merged from all batches,
+    months from days, and trends from months, so a batch that comes again replaces
+    its own partials and changes nothing, and the order of batches does not matter.
+    A refresh that was stopped is finished by running it again.
     """
 
     def __init__(self, spark: SparkSession, schema: str, root: str):
         self.spark = spark
-        self.schema = schema
-        self.root = root.rstrip("/")
-        self.state: PartitionedTable | None = None
-        self.gold = PartitionedTable(spark, f"{schema}.daily", f"{self.root}/daily", DAILY_SCHEMA,
-                                     PARTIALS_PART)
+        self.partials, self.daily, self.months, self.monthly = (
+            f"{schema}.{name}" for name in ("daily_partials", "daily", "months", "monthly"))
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        self.path = f"{root.rstrip('/')}/{{}}"
+        create_table(spark, self.daily, self.path.format("daily"), DAILY_SCHEMA, [MONTH_PART])
+
+    def refresh_daily(self, silver_batch: DataFrame, batch_id: str) -> list[str]:
+        """Fold a batch of silver rows into gold daily; returns the months rewritten."""
+        partials = _with_month(rollups.daily_partials(silver_batch), "data_medicao")
+        columns = T.StructType([f for f in partials.schema.fields if f.name != MONTH_PART])
+        create_table(self.spark, self.partials, self.path.format("daily_partials"), columns, [MONTH_PART, "batch"])
+        replace_partitions(partials.withColumn("batch", F.lit(batch_id)), self.partials)
+        stored = self.spark.table(self.partials)
+        touched = [r[0] for r in stored.where(F.col("batch") == batch_id).select(MONTH_PART).distinct().collect()]
+        days = rollups.merge_daily_partials(stored.where(F.col(MONTH_PART).isin(touched)))
+        replace_partitions(_with_month(rollups.daily_from_partials(days), "data_medicao"), self.daily)
+        return touched
 
     def refresh(self, silver_batch: DataFrame, batch_id: str) -> list[str]:
-        """Fold a batch of silver rows in; returns the months rewritten.
+        """Fold a batch of silver rows into both gold tables; returns the months rewritten in gold monthly.
 
-        The batch's id is committed with the state.  A batch that comes again is
-        not added again; its months of gold are written anew from the state, which
-        mends a refresh that stopped between the two.
+        A month is rewritten if the batch has rows in it, or if the trend windows of
+        one of its rows reach back to such a month.
         """
-        partials = rollups.daily_partials(silver_batch).withColumn(PARTIALS_PART, _month("data_medicao"))
-        columns = T.StructType([f for f in partials.schema.fields if f.name != PARTIALS_PART])
-        if self.state is None:
-            self.state = PartitionedTable(self.spark, f"{self.schema}.daily_state", f"{self.root}/state",
-                                          columns, PARTIALS_PART)
-        touched = self.state.parts_of(batch_id)
-        if not touched:
-            partials = partials.persist()
-            try:
-                months = [r[0] for r in partials.select(PARTIALS_PART).distinct().collect()]
-                stored = self.state.read(months).select(*columns.fieldNames())
-                merged = rollups.merge_daily_partials(stored.unionByName(partials.drop(PARTIALS_PART)))
-                touched = self.state.replace_partitions(
-                    merged.withColumn(PARTIALS_PART, _month("data_medicao")), batch_id)
-            finally:
-                partials.unpersist()
-        fresh = rollups.daily_from_partials(self.state.read(touched))
-        self.gold.replace_partitions(fresh.withColumn(PARTIALS_PART, _month("data_medicao")))
-        return touched
-
-    def table(self) -> DataFrame:
-        return self.gold.read().select(*DAILY_COLUMNS)
+        touched = self.refresh_daily(silver_batch, batch_id)
+        days = self.spark.table(self.daily).where(F.col(MONTH_PART).isin(touched))
+        months = _with_month(rollups.monthly_aggregates(days), "mes")
+        create_table(self.spark, self.months, self.path.format("months"),
+                     T.StructType([f for f in months.schema.fields if f.name != MONTH_PART]), [MONTH_PART])
+        replace_partitions(months, self.months)
+        batch = self.spark.table(self.partials).where(F.col("batch") == batch_id).select(
+            F.col("nome_localidade").alias("_label"), F.trunc("data_medicao", "month").alias("_month")).distinct()
+        stored = self.spark.table(self.months).drop(MONTH_PART)
+        marked = stored.join(batch, F.col("nome_localidade").eqNullSafe(F.col("_label")) & (F.col("mes") == F.col("_month")),
+                             "left").select(*stored.columns, F.col("_label").isNotNull().alias(trends.CHANGED))
+        fresh = _with_month(trends.with_trends(marked), "mes")
+        reached = [r[0] for r in fresh.where(trends.CHANGED).select(MONTH_PART).distinct().collect()]
+        create_table(self.spark, self.monthly, self.path.format("monthly"), T.StructType(
+            [f for f in fresh.schema.fields if f.name not in (MONTH_PART, trends.CHANGED)]), [MONTH_PART])
+        replace_partitions(fresh.where(F.col(MONTH_PART).isin(reached)), self.monthly)
+        return reached

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chuvisco.functions.labels import label_points
 from chuvisco.operators import clean, history, quality, rollups, runs, sketches, trends
 from chuvisco.schemas import SITE_KEY
+from chuvisco.session import new_run_folder
 from chuvisco.sources import tables
 
 DAILY_KEY = SITE_KEY + ["data_medicao"]
@@ -75,8 +76,18 @@ rain_rolling_6m = _monthly_columns("chuva_total_mm", "chuva_acum_6m_mm")
 rain_rolling_12m = _monthly_columns("chuva_total_mm", "chuva_acum_12m_mm")
 rain_delta = _monthly_columns("chuva_total_mm", "chuva_delta_mm")
 rain_mean_12m = _monthly_columns("chuva_total_mm", "chuva_media_12m_mm")
-water_balance = _monthly_columns("chuva_total_mm", "balanco_hidrico_mm")
-water_status = _monthly_columns("chuva_total_mm", "status_hidrico")
+
+
+def water_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_rain(spark, source_dir).select(
+        *MONTHLY_KEY, "chuva_total_mm", trends.water_balance().alias("balanco_hidrico_mm"))
+
+
+def water_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_rain(spark, source_dir).select(
+        *MONTHLY_KEY, "chuva_total_mm", trends.water_status().alias("status_hidrico"))
+
+
 rain_deviation_pct = _monthly_columns("chuva_total_mm", "chuva_media_12m_mm", "desvio_vs_media_12m_pct")
 water_shortage_report = _monthly_columns(
     "chuva_total_mm", "chuva_media_12m_mm", "status_hidrico", "desvio_vs_media_12m_pct")
@@ -124,11 +135,21 @@ def preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def not_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver_rows = silver(spark, source_dir)
-    daily_rows = rollups.gold_daily(silver_rows)
-    monthly_rows = trends.with_trends(rollups.monthly_aggregates(daily_rows))
-    return quality.not_null_checks(tables.hourly_raw(spark, source_dir), silver_rows, daily_rows,
-                                   monthly_rows)
+    """The six not-null rules, counted while each layer is built once from the one before."""
+    found = []
+
+    def watched(table: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+        seen, counted = quality.watch_nulls(table, rules)
+        found.append((counted, rules))
+        return seen
+
+    bronze = watched(tables.hourly_raw(spark, source_dir), quality.BRONZE_RULES)
+    silver_rows = watched(clean.silver_hourly(bronze, tables.sites(spark, source_dir)), quality.SILVER_RULES)
+    folder = new_run_folder(spark, "not_null_checks")
+    watched(rollups.gold_daily(silver_rows), quality.GOLD_DAILY_RULES).write.parquet(f"{folder}/daily")
+    monthly_rows = trends.with_trends(rollups.monthly_aggregates(spark.read.parquet(f"{folder}/daily")))
+    watched(monthly_rows, quality.GOLD_MONTHLY_RULES).write.parquet(f"{folder}/monthly")
+    return quality.null_report(spark, found)
 
 
 def bronze_dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:

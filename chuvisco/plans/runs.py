@@ -28,8 +28,8 @@ def daily_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the daily ingest appends to a new bronze table."""
     lake, root = fresh_lakehouse(spark, "daily_ingest")
     jobs.daily_ingest(lake, RawLanding(spark, f"{root}/raw"), tables.api_responses(spark, source_dir),
-                      tables.sites(spark, source_dir), "daily-ingest")
-    return lake.load_rows("daily-")
+                      tables.sites(spark, source_dir))
+    return lake.run_rows(jobs.DAILY_RUN)
 
 
 def backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, _ = fresh_lakehouse(spark, "backfill")
     jobs.backfill(lake, tables.run_requests(spark, source_dir), tables.sites(spark, source_dir),
                   tables.api_responses(spark, source_dir))
-    return lake.load_rows("backfill-")
+    return lake.run_rows(jobs.backfill_run("history"))
 
 
 def backfill_restart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def backfill_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     jobs.backfill(*args, batch_rows=100, max_batches=1)
     jobs.backfill(*args, batch_rows=100, max_batches=1)
     jobs.backfill(*args, batch_rows=100)
-    return lake.load_rows("backfill-")
+    return lake.run_rows(jobs.backfill_run("history"))
 
 
 def raw_json_land(spark: SparkSession, source_dir: str) -> DataFrame:

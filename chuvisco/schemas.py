@@ -36,6 +36,30 @@ BRONZE_SCHEMA = T.StructType(
 )
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
+# Which fetch and which answer a stored bronze row comes from; null where a batch names none.
+FETCH_LINEAGE = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("chunk_start", T.DateType()),
+    T.StructField("response_id", T.LongType()),
+])
+
+# A fetch that gave no rows, and why.
+FAILURE_SCHEMA = T.StructType(FETCH_LINEAGE.fields + [
+    T.StructField("chunk_end", T.DateType()),
+    T.StructField("reason", T.StringType()),
+])
+
+# What the archive service said to a fetch.
+ANSWER_SCHEMA = T.StructType(FETCH_LINEAGE.fields + [
+    T.StructField("chunk_end", T.DateType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 # Silver measures: bronze column, silver column, decimal precision and scale.
 SILVER_MEASURES = [
     ("temperature_2m", "temperatura_c", 6, 1),

@@ -1,38 +1,31 @@
 """Tables of the pipeline under one root folder, registered in the session catalog.
 
-* **Bronze** is append-only.  Each append is a *load* with an id; its rows are
-  written to a new folder and the load is committed by a ledger entry, then the
-  folder is attached to the catalog table as partition ``load_id``.  Appending a
-  load id that is already committed does nothing, so a rerun after a failure
-  cannot append the same rows twice, and a load cut off half-way is written
-  again to a new folder on the next run.
+* **Bronze** is append-only and partitioned by the ``run`` that appended the rows.  Besides
+  its 17 declared columns every row keeps which answer it came from, so a job
+  finds what it has already appended by an anti-join, and a rerun adds only the rest.
+* **Answers** and **failures** keep what the archive service said to each fetch,
+  and which fetches gave no rows.
 * **Gold** tables are rebuilt in full into a new version folder; the catalog
   table is switched to it only when the write is complete, so readers see the
   old or the new table, never a mix.
-* **Silver** is a view over the bronze table, so newly committed loads show up
-  without rebuilding it.
+* **Silver** is a view over the bronze table, so appended rows show up without
+  rebuilding it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from chuvisco.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
-from chuvisco.sinks.ledger import Ledger
+from chuvisco.schemas import ANSWER_SCHEMA, BRONZE_COLUMNS, BRONZE_SCHEMA, FAILURE_SCHEMA, FETCH_LINEAGE
+from chuvisco.session import new_run_folder
 
-LOAD_SCHEMA = T.StructType([
-    T.StructField("load_id", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("side_path", T.StringType()),
-    T.StructField("rows", T.LongType()),
-])
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def conform(batch: DataFrame, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
@@ -44,17 +37,48 @@ def conform(batch: DataFrame, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame
     ])
 
 
-@dataclass
-class AppendResult:
-    load_id: str
-    rows_added: int
-    skipped: bool
-
-
 def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
+def create_table(spark: SparkSession, name: str, path: str, schema: T.StructType, parts: list[str]) -> None:
+    """Create partitioned table ``name`` at ``path`` if absent, with the partitions already stored there."""
+    if spark.catalog.tableExists(name):
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    # Appending no rows makes the folder, and leaves alone what it holds.
+    whole = T.StructType(schema.fields + [T.StructField(part, T.StringType()) for part in parts])
+    spark.createDataFrame([], whole).write.mode("append").partitionBy(*parts).parquet(path)
+    spark.sql(f"CREATE TABLE {name} ({columns}, {', '.join(f'`{part}` string' for part in parts)}) "
+              f"USING parquet PARTITIONED BY ({', '.join(f'`{part}`' for part in parts)}) LOCATION '{_quote(path)}'")
+    spark.catalog.recoverPartitions(name)
+
+
+@contextmanager
+def _only_partitions_written(spark: SparkSession) -> Iterator[None]:
+    """Overwriting a table leaves the partitions alone that get no rows."""
+    before = spark.conf.get(OVERWRITE_MODE, None)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.unset(OVERWRITE_MODE) if before is None else spark.conf.set(OVERWRITE_MODE, before)
+
+
+def replace_partitions(rows: DataFrame, table: str) -> None:
+    """Replace every partition of ``table`` that ``rows`` holds with exactly those rows.
+
+    The rows are stored under the session's work folder first, so they may come from the
+    table itself, and a job that ends while partitions are exchanged has lost nothing.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, "partitions")
+    target = spark.table(table)
+    rows.select(*target.columns).write.parquet(folder)
+    with _only_partitions_written(spark):
+        spark.read.schema(target.schema).parquet(folder).write.insertInto(table, overwrite=True)
+
+
 class Lakehouse:
     """Bronze, silver and gold tables under ``root``; ``namespace`` prefixes schema names."""
 
@@ -65,9 +89,9 @@ class Lakehouse:
         self.silver_schema = f"{namespace}silver"
         self.gold_schema = f"{namespace}gold"
         self.bronze_table = f"{self.bronze_schema}.hourly_raw"
-        self.bronze_path = f"{self.root}/bronze/hourly_raw"
-        self.loads = Ledger(spark, f"{self.bronze_path}/ledger", LOAD_SCHEMA, "load_id")
-        self._attached: set[str] | None = None
+        self.answers_table = f"{self.bronze_schema}.answers"
+        self.failures_table = f"{self.bronze_schema}.failures"
+        self._created = False
 
     # -- catalog ---------------------------------------------------------------
     def ensure_schema(self, name: str) -> None:
@@ -75,58 +99,38 @@ class Lakehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{_quote(self.root)}/{layer}'")
 
     def create_bronze(self) -> None:
-        """Create the bronze schema and table if absent, and attach committed loads."""
-        if self._attached is None:
+        """Create the bronze schema and its tables if absent."""
+        if not self._created:
             self.ensure_schema(self.bronze_schema)
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.bronze_table} ({columns}, load_id string) "
-                f"USING parquet PARTITIONED BY (load_id) LOCATION '{_quote(self.bronze_path)}/data'")
-            self._attached = set()
-        self._attach([(e.load_id, e.path) for e in self.loads.entries()])
-
-    def _attach(self, loads: list[tuple[str, str]]) -> None:
-        new = [(load_id, path) for load_id, path in loads if load_id not in self._attached]
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.bronze_table} ADD IF NOT EXISTS " + " ".join(
-                f"PARTITION (load_id = '{_quote(load_id)}') LOCATION '{_quote(path)}'" for load_id, path in new))
-            self._attached.update(load_id for load_id, _ in new)
-            self.spark.sql(f"REFRESH TABLE {self.bronze_table}")
-
-    # -- bronze ----------------------------------------------------------------
-    def committed(self, load_id: str) -> bool:
-        return any(e.load_id == load_id for e in self.loads.entries())
+            stored = T.StructType(BRONZE_SCHEMA.fields + FETCH_LINEAGE.fields)
+            for table, schema, parts in ((self.bronze_table, stored, ["run"]), (self.failures_table, FAILURE_SCHEMA, ["run"]),
+                                         (self.answers_table, ANSWER_SCHEMA, ["run", "batch"])):
+                create_table(self.spark, table, f"{self.root}/bronze/{table.split('.')[1]}", schema, parts)
+            self._created = True
+
+    def _append(self, rows: DataFrame, table: str) -> int:
+        """Append ``rows`` by column name and return how many they were."""
+        self.create_bronze()
+        counted = Observation(f"append-{uuid.uuid4().hex}")
+        conform(rows, self.spark.table(table).schema).observe(counted, F.count(F.lit(1)).alias("rows")).write.insertInto(
+            table)
+        return int(counted.get["rows"])
 
-    def committed_ids(self, prefix: str = "") -> set[str]:
-        return {e.load_id for e in self.loads.entries() if e.load_id.startswith(prefix)}
+    def _run_rows(self, table: str, run: str) -> DataFrame:
+        self.create_bronze()
+        return self.spark.table(table).where(F.col("run") == run)
 
-    def append(self, batch: DataFrame, load_id: str, side: DataFrame | None = None) -> AppendResult:
-        """Append ``batch`` to bronze as load ``load_id``, exactly once.
+    # -- bronze ----------------------------------------------------------------
+    def append(self, batch: DataFrame, run: str) -> int:
+        """Append ``batch`` to bronze as rows of ``run``; returns the number of rows.
 
-        ``side`` is an optional table committed together with the load (for
-        example the requests that failed); it is read back with :meth:`side_rows`.
+        Columns are matched by name.  Nothing is compared with what the table holds.
         """
-        self.create_bronze()
-        if load_id in self._attached:
-            return AppendResult(load_id, 0, True)
-        attempt = uuid.uuid4().hex
-        path = f"{self.bronze_path}/data/{load_id}-{attempt}"
-        observation = Observation(f"append-{attempt}")
-        conform(batch).observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        rows = int(observation.get["rows"])
-        side_path = None
-        if side is not None:
-            side_path = f"{self.bronze_path}/side/{load_id}-{attempt}"
-            side.write.parquet(side_path)
-        self.loads.record([(load_id, path, side_path, rows)])
-        self._attach([(load_id, path)])
-        return AppendResult(load_id, rows, False)
-
-    def load_rows(self, load_id_prefix: str) -> DataFrame:
-        """Rows of the committed loads whose id starts with ``load_id_prefix``."""
-        self.create_bronze()
-        return (self.spark.table(self.bronze_table)
-                .where(F.col("load_id").startswith(load_id_prefix)).select(*BRONZE_COLUMNS))
+        return self._append(batch.withColumn("run", F.lit(run)), self.bronze_table)
+
+    def run_rows(self, run: str) -> DataFrame:
+        """The rows that ``run`` appended, with the 17 declared columns."""
+        return self._run_rows(self.bronze_table, run).select(*BRONZE_COLUMNS)
 
     def bronze(self) -> DataFrame:
         """The bronze table with its 17 declared columns."""
@@ -136,13 +140,26 @@ class Lakehouse:
     def bronze_rows(self) -> int:
         return self.bronze().count()
 
-    def side_rows(self, schema: T.StructType, prefix: str = "") -> DataFrame:
-        """Rows of the side tables committed with loads whose id starts with ``prefix``."""
-        paths = [e.side_path for e in self.loads.entries()
-                 if e.side_path is not None and e.load_id.startswith(prefix)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    # -- fetches ---------------------------------------------------------------
+    def store_answers(self, answers: DataFrame, run: str) -> int:
+        """Keep the answers of a run's fetches, each in the ``batch`` its row names."""
+        return self._append(answers.withColumn("run", F.lit(run)), self.answers_table)
+
+    def answers(self, run: str) -> DataFrame:
+        return self._run_rows(self.answers_table, run).drop("run")
+
+    def record_failures(self, failures: DataFrame, run: str) -> int:
+        """Keep the fetches of a run that gave no rows, and why."""
+        return self._append(failures.withColumn("run", F.lit(run)), self.failures_table)
+
+    def failures(self, run: str) -> DataFrame:
+        return self._run_rows(self.failures_table, run).drop("run")
+
+    def settled(self, run: str) -> DataFrame:
+        """Origin of everything that ``run`` has appended or recorded as failed."""
+        names = FETCH_LINEAGE.fieldNames()
+        return self._run_rows(self.bronze_table, run).select(*names).distinct().unionByName(
+            self.failures(run).select(*names))
 
     # -- gold ------------------------------------------------------------------
     def publish(self, name: str, table: DataFrame, approve: Callable[[], None] | None = None) -> str:
@@ -198,20 +215,14 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
 
 
 class RawLanding:
-    """Raw response files, one current file per site, under ``folder``.
+    """Raw answers under ``folder``: one file for each site, and a note of the response it holds.
 
-    Each landing writes the chosen bodies into a new folder (one file per site)
-    and an index of what it wrote.  A site's current file is the one of its
-    latest indexed response, so a newer body replaces the previous one for
-    readers while files already written are left as they are.
+    Files lie in ``files/site_id=<id>``, notes in ``notes/site_id=<id>``.  Landing a
+    site's answer replaces these two and leaves the other sites alone.  An answer that
+    arrived before the one a file holds does not replace it.
     """
 
-    INDEX = T.StructType([
-        T.StructField("site_id", T.LongType()),
-        T.StructField("response_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("folder", T.StringType()),
-    ])
+    NOTE = "response_id long, received_at timestamp, site_id long"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -219,13 +230,13 @@ class RawLanding:
 
     def land(self, latest: DataFrame) -> None:
         """Write one file per site of ``latest`` (site_id, response_id, received_at, body)."""
-        batch = f"{self.folder}/landing-{uuid.uuid4().hex}"
-        (latest.select("site_id", "body").repartition("site_id").write
-         .partitionBy("site_id").text(f"{batch}/files"))
-        index = latest.select("site_id", "response_id", "received_at",
-                              F.concat(F.lit(f"{batch}/files/site_id="), F.col("site_id").cast("string"))
-                              .alias("folder"))
-        index.write.parquet(f"{batch}/index")
+        held = self.current().select("site_id", F.struct("received_at", "response_id").alias("held"))
+        newer = latest.join(held, "site_id", "left").where(
+            F.col("held").isNull() | (F.struct("received_at", "response_id") > F.col("held"))).select(*latest.columns)
+        # Noted last, so that a landing that was stopped is repeated by the next one.
+        for name, columns, form in (("files", ["body"], "text"), ("notes", ["response_id", "received_at"], "parquet")):
+            newer.select("site_id", *columns).repartition("site_id").write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("site_id").format(form).save(f"{self.folder}/{name}")
 
     def read_current(self) -> DataFrame:
         """Each site's current file as (site_id, response_id, received_at, body).
@@ -234,111 +245,15 @@ class RawLanding:
         is not one JSON object fails the read, as a landed file must never be
         silently skipped.
         """
-        current = self.current()
-        folders = [r.folder for r in current.select("folder").collect()]
-        if not folders:
-            return self.spark.createDataFrame([], "site_id long, response_id long, received_at timestamp, body string")
-        texts = self.spark.read.text(folders, wholetext=True).withColumn("_file", F.input_file_name())
-        checked = texts.withColumn("value", F.when(
-            F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>").isNotNull(),
-            F.col("value")).otherwise(F.raise_error(F.concat(F.lit("landed file is not a JSON object: "),
-                                                             F.col("_file")))))
-
-        def landed(path):
-            return F.regexp_extract(path, r"(landing-[0-9a-f]+/files/site_id=[0-9]+)", 1)
-
-        return current.withColumn("_key", landed(F.col("folder"))).join(
-            checked.select(landed(F.col("_file")).alias("_key"), F.col("value").alias("body")), "_key").select(
-            "site_id", "response_id", "received_at", "body")
+        texts = self.spark.read.schema("value string, site_id long").text(f"{self.folder}/files", wholetext=True)
+        is_object = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>").isNotNull()
+        wrong = F.raise_error(F.concat(F.lit("landed file is not a JSON object: site "), F.col("site_id").cast("string")))
+        return self.current().join(texts, "site_id").select(
+            "site_id", "response_id", "received_at", F.when(is_object, F.col("value")).otherwise(wrong).alias("body"))
 
     def current(self) -> DataFrame:
-        """(site_id, response_id, received_at, folder) of each site's current file."""
-        try:
-            index = (self.spark.read.schema(self.INDEX).option("recursiveFileLookup", "true")
-                     .option("pathGlobFilter", "*.parquet").parquet(f"{self.folder}/landing-*/index"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.INDEX)
-        best = index.groupBy("site_id").agg(
-            F.max_by(F.struct(*self.INDEX.fieldNames()), F.struct("received_at", "response_id")).alias("c"))
-        return best.select("c.*")
-
-
-class PartitionedTable:
-    """A catalog table whose partitions are replaced one by one, never in place.
-
-    New contents of some partitions are written to a new version folder; each
-    touched partition is then pointed at its new folder.  The partition map is
-    also kept in a ledger, so a later session finds the current folders.
-    Untouched partitions keep their files.
-    """
-
-    MAP = T.StructType([T.StructField("part", T.StringType()), T.StructField("path", T.StringType()),
-                        T.StructField("batch", T.StringType())])
-
-    def __init__(self, spark: SparkSession, qualified: str, path: str, schema: T.StructType,
-                 part: str = "part"):
-        self.spark = spark
-        self.qualified = qualified
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.part = part
-        self.map = Ledger(spark, f"{self.path}/partitions", self.MAP, "part")
-        self._known: dict[str, str] | None = None
-
-    def create_if_absent(self) -> None:
-        """Create the table if absent and point its partitions at their current folders."""
-        if self._known is not None:
-            return
-        parent = self.path.rsplit("/", 1)[0]
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified.split('.')[0]} LOCATION '{_quote(parent)}'")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified} ({columns}, `{self.part}` string) "
-            f"USING parquet PARTITIONED BY (`{self.part}`) LOCATION '{_quote(self.path)}/data'")
-        self._known = {}
-        self._point([(e.part, e.path) for e in self.map.entries(latest=True)])
-
-    def _point(self, entries) -> None:
-        """Point each (part, path) partition at its folder: new ones in one statement."""
-        def spec(part: str) -> str:
-            return f"PARTITION (`{self.part}` = '{_quote(part)}')"
-
-        new = [(p, path) for p, path in entries if p not in self._known]
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.qualified} ADD IF NOT EXISTS " + " ".join(
-                f"{spec(p)} LOCATION '{_quote(path)}'" for p, path in new))
-        for part, path in entries:
-            if part in self._known and self._known[part] != path:
-                self.spark.sql(f"ALTER TABLE {self.qualified} {spec(part)} SET LOCATION '{_quote(path)}'")
-            self._known[part] = path
-
-    def parts_of(self, batch: str) -> list[str]:
-        """The partitions that ``batch`` replaced; none if it was never committed."""
-        return sorted(r.part for r in self.map.rows().where(F.col("batch") == batch).select("part").distinct().collect())
-
-    def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> list[str]:
-        """Replace every partition that ``rows`` holds with exactly those rows.
-
-        The name of the ``batch`` is committed in one step with the new folders.
-        """
-        self.create_if_absent()
-        version = f"{self.path}/version-{uuid.uuid4().hex}"
-        observation = Observation(f"parts-{uuid.uuid4().hex}")
-        data = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-                           F.col(self.part).cast("string").alias(self.part))
-        (data.observe(observation, F.collect_set(self.part).alias("parts"))
-         .write.partitionBy(self.part).parquet(version))
-        parts = sorted(observation.get["parts"] or [])
-        entries = [(p, f"{version}/{self.part}={p}") for p in parts]
-        if entries:
-            self.map.record([(*entry, batch) for entry in entries])
-            self._point(entries)
-            self.spark.sql(f"REFRESH TABLE {self.qualified}")
-        return parts
-
-    def read(self, parts: list[str] | None = None) -> DataFrame:
-        self.create_if_absent()
-        table = self.spark.table(self.qualified)
-        if parts is not None:
-            table = table.where(F.col(self.part).isin(parts))
-        return table
+        """(site_id, response_id, received_at) of the answer that each site's file holds."""
+        notes = f"{self.folder}/notes"
+        # Appending no rows makes the folder, and leaves alone what it holds.
+        self.spark.createDataFrame([], self.NOTE).write.mode("append").partitionBy("site_id").parquet(notes)
+        return self.spark.read.schema(self.NOTE).parquet(notes).select("site_id", "response_id", "received_at")

@@ -14,6 +14,8 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from datetime import datetime
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,20 +28,30 @@ FETCH_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
 ]
 
-# (row as a dict, timeout in seconds, headers) -> (status, body, error)
-Transport = Callable[[dict, float, dict], tuple]
 
+class Answer(NamedTuple):
+    """What came back for one fetch; ``received_at`` is the time of the fetch unless told otherwise."""
 
-def urllib_transport(row: dict, timeout: float, headers: dict) -> tuple:
+    status: int | None = None
+    body: str | None = None
+    error: str | None = None
+    received_at: datetime | None = None
+
+
+# Takes a manifest row as a dict, the timeout in seconds and the headers.
+Transport = Callable[[dict, float, dict], Answer]
+
+
+def urllib_transport(row: dict, timeout: float, headers: dict) -> Answer:
     """GET ``row['url']``; any status but 200 is returned with its body, never raised."""
     request = urllib.request.Request(row["url"], headers=headers)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8", "replace"), None
+            return Answer(response.status, response.read().decode("utf-8", "replace"))
     except urllib.error.HTTPError as failure:
-        return failure.code, failure.read().decode("utf-8", "replace"), f"HTTP {failure.code}"
+        return Answer(failure.code, failure.read().decode("utf-8", "replace"), f"HTTP {failure.code}")
     except Exception as failure:
-        return None, None, f"{type(failure).__name__}: {failure}"
+        return Answer(error=f"{type(failure).__name__}: {failure}")
 
 
 class FetchError(RuntimeError):
@@ -67,15 +79,15 @@ def fetch(manifest: DataFrame, transport: Transport = urllib_transport, concurre
                 if not first and pause > 0:
                     time.sleep(pause)
                 first = False
-                status, body, error = transport(row, timeout, headers)
-                if strict and status != 200:
-                    raise FetchError(f"HTTP {status} for {row['url']}: {error or ''}")
-                answers.append((status, body, error, pd.Timestamp.now(tz="UTC")))
+                answer = transport(row, timeout, headers)
+                if strict and answer.status != 200:
+                    raise FetchError(f"HTTP {answer.status} for {row['url']}: {answer.error or ''}")
+                answers.append(answer._replace(received_at=answer.received_at or pd.Timestamp.now(tz="UTC")))
             out = batch[columns].copy()
-            out["status"] = pd.array([a[0] for a in answers], dtype="Int32")
-            out["body"] = [a[1] for a in answers]
-            out["error"] = [a[2] for a in answers]
-            out["fetched_at"] = [a[3] for a in answers]
+            out["status"] = pd.array([a.status for a in answers], dtype="Int32")
+            out["body"] = [a.body for a in answers]
+            out["error"] = [a.error for a in answers]
+            out["fetched_at"] = [a.received_at for a in answers]
             yield out
 
     return manifest.repartition(concurrency).mapInPandas(run, schema)

@@ -128,18 +128,24 @@ _COUNTED_ANY = ("c.response_id IN (SELECT arg_max(response_id, (attempt, receive
                 "FROM api_responses GROUP BY site_id, start_date, end_date)")
 
 
-def backfill_sql(request_grid_sql: str) -> str:
-    """Rows a backfill appends: each backfill manifest row's counted, loaded answer."""
+def requests_sql(request_grid_sql: str, modes: str = "'daily', 'backfill'") -> str:
+    """Rows that run requests of some modes append: each fetch's counted, loaded answer."""
     return f"""
-WITH m AS (SELECT g.* FROM ({request_grid_sql}) g JOIN run_requests r USING (request_id) WHERE r.mode = 'backfill')
+WITH m AS (SELECT g.*, r.mode FROM ({request_grid_sql}) g JOIN run_requests r USING (request_id) WHERE r.mode IN ({modes}))
 SELECT {_BRONZE}, q.received_at AS _loaded_at,
-  CASE WHEN s.nome IS NULL THEN 'wx' ELSE 'wx_' || s.nome || '_backfill' END AS _source
+  CASE WHEN s.nome IS NULL THEN 'wx' WHEN m.mode = 'daily' THEN 'wx_' || s.nome
+    ELSE 'wx_' || s.nome || '_backfill' END AS _source
 FROM m JOIN ({_positions(_COUNTED_ANY)}) q
   ON q.site_id = m.site_id AND q.start_date = m.chunk_start AND q.end_date = m.chunk_end
 LEFT JOIN (SELECT site_id, nome FROM sites) s ON s.site_id = m.site_id
 """
 
 
+def backfill_sql(request_grid_sql: str) -> str:
+    """Rows a backfill appends."""
+    return requests_sql(request_grid_sql, "'backfill'")
+
+
 RAW_JSON_LAND_SQL = _CLASSIFIED + """
 SELECT site_id, arg_max(response_id, (received_at, response_id)) AS response_id
 FROM c WHERE status = 200 AND is_obj AND len(json_keys(jbody)) > 0

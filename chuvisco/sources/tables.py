@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SOURCE_TABLES = ("sites", "run_requests", "api_responses", "hourly_raw")
+SOURCE_TABLES = ("sites", "run_requests", "api_responses", "hourly_raw", "hourly_regrid")
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,10 @@ def hourly_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "hourly_raw")
 
 
+def hourly_regrid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "hourly_regrid")
+
+
 def run_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "run_requests")
 

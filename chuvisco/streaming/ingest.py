@@ -1,37 +1,32 @@
 """Continuous ingest: recorded responses read as a stream, appended to bronze once.
 
-Each micro-batch is classified; the loaded responses' rows are committed to
-bronze as a load named after the checkpoint and the batch, together with the side
-table of the other responses.  A micro-batch replayed after a restart finds its load committed and
-appends nothing, and one cut off half-way is written again, so every response's
-rows appear exactly once however often the query stops.
+Each micro-batch is classified, and responses that the run has appended or recorded
+as failed before are left out.  A micro-batch replayed after a restart, or a new
+checkpoint over the same responses, therefore adds only what is missing.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chuvisco.operators.ingest import appended_rows, as_fetches, failures
 from chuvisco.sinks.lakehouse import Lakehouse
-from chuvisco.sources.payloads import OUTCOME_LOADED, bronze_rows, classify
+from chuvisco.sources.payloads import classify
+
+STREAM_RUN = "stream"
 
 
 def start_bronze_ingest(responses: DataFrame, sites: DataFrame, lake: Lakehouse, checkpoint: str,
-                        prefix: str = "stream-", available_now: bool = True) -> StreamingQuery:
+                        run: str = STREAM_RUN, available_now: bool = True) -> StreamingQuery:
     """Start the ingest of a streaming DataFrame of responses into ``lake``'s bronze."""
 
-    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify(batch).persist()
-        rows = bronze_rows(parsed.where(F.col("outcome") == OUTCOME_LOADED), sites, F.col("received_at"))
-        others = parsed.where(F.col("outcome") != OUTCOME_LOADED).select(
-            "response_id", "site_id", "status", "outcome", "received_at")
+        new = batch.join(lake.settled(run).select("response_id"), "response_id", "left_anti")
+        parsed = as_fetches(classify(new)).persist()
         try:
-            lake.append(rows, f"{prefix}{stream}-{batch_id:09d}", side=others)
+            lake.append(appended_rows(parsed, sites), run)
+            lake.record_failures(failures(parsed), run)
         finally:
             parsed.unpersist()
 

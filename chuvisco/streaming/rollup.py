@@ -11,13 +11,13 @@ the gold table, so a replayed micro-batch writes the same values again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chuvisco.operators import clean, rollups
 from chuvisco.schemas import DAILY_COLUMNS, DAILY_SCHEMA
-from chuvisco.sinks.lakehouse import PartitionedTable
+from chuvisco.sinks.lakehouse import create_table, replace_partitions
 
 PART = "part"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -28,14 +28,14 @@ def _month(column: str = "data_medicao"):
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-def gold_daily_table(spark, qualified: str, path: str) -> PartitionedTable:
-    """The partitioned gold daily table the rollup maintains."""
-    return PartitionedTable(spark, qualified, path, DAILY_SCHEMA, PART)
+def create_gold_daily(spark: SparkSession, table: str, path: str) -> None:
+    """The gold daily table that the rollup maintains, one partition per month."""
+    create_table(spark, table, path, DAILY_SCHEMA, [PART])
 
 
-def start_daily_rollup(bronze: DataFrame, sites: DataFrame, gold: PartitionedTable, checkpoint: str,
+def start_daily_rollup(bronze: DataFrame, sites: DataFrame, gold: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start maintaining ``gold`` from a streaming DataFrame of bronze rows."""
+    """Start maintaining ``gold`` (a table name) from a streaming DataFrame of bronze rows."""
     spark = bronze.sparkSession
     if spark.conf.get(STATE_PROVIDER_KEY, None) in (None, ""):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
@@ -46,12 +46,10 @@ def start_daily_rollup(bronze: DataFrame, sites: DataFrame, gold: PartitionedTab
         fresh = rollups.daily_from_partials(updated).withColumn(PART, _month()).persist()
         try:
             touched = [r[0] for r in fresh.select(PART).distinct().collect()]
-            if not touched:
-                return
-            stored = gold.read(touched)
+            stored = spark.table(gold).where(F.col(PART).isin(touched))
             keep = stored.join(fresh.select(*rollups.DAILY_KEY), [
                 stored[k].eqNullSafe(fresh[k]) for k in rollups.DAILY_KEY], "left_anti")
-            gold.replace_partitions(keep.select(*DAILY_COLUMNS, PART).unionByName(fresh))
+            replace_partitions(keep.select(*DAILY_COLUMNS, PART).unionByName(fresh), gold)
         finally:
             fresh.unpersist()
 

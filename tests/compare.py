@@ -43,7 +43,8 @@ def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str, columns: list[str]) ->
     return [tuple(_norm(row[i]) for i in index) for row in rel.fetchall()]
 
 
-def duckdb_connection(source_dir: str, names=("sites", "run_requests", "api_responses", "hourly_raw")):
+def duckdb_connection(source_dir: str, names=("sites", "run_requests", "api_responses", "hourly_raw",
+                                            "hourly_regrid")):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in names:

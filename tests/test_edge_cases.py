@@ -111,6 +111,9 @@ def test_cast_rounds_half_away_and_overflow_fails(spark, sites):
     assert typed.temperatura_c == Decimal("-0.3") and typed.chuva_mm == Decimal("1.01")
     with pytest.raises(PySparkException):
         clean.typed_measures(bronze(spark, [("2024-01-01T00:00", 100000.0, 0.0, -7.60, -40.63)])).collect()
+    for value in (float("inf"), float("-inf"), float("nan")):
+        with pytest.raises(PySparkException, match="cannot convert"):
+            clean.silver_hourly(bronze(spark, [("2024-01-01T00:00", 1.0, value, -7.60, -40.63)]), sites).collect()
     with pytest.raises(PySparkException):
         clean.silver_hourly(bronze(spark, [("not a time", 1.0, 0.0, -7.60, -40.63)]), sites).collect()
 

@@ -72,11 +72,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_gold_monthly_plan_has_one_window_and_no_python(spark, sf_dir):
-    plan = _plan(layers.monthly(spark, sf_dir))
-    assert plan.count("Window [") + plan.count("Window(") == 1 or plan.count("+- Window") == 1
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
-        assert python_node not in plan
+def test_monthly_trends_read_the_hours_once(spark, sf_dir):
+    aggregated = _plan(rollups.monthly_aggregates(layers.daily(spark, sf_dir)))
+    assert sum("FileScan parquet" in line and "hourly_raw" in line for line in aggregated.split("\n")) == 1
+    for build in (layers.monthly, layers.rain_rolling_12m, layers.rain_deviation_pct):
+        # The numbered months are stored; the trends read these and no hours.
+        plan = _plan(build(spark, sf_dir))
+        assert "hourly_raw" not in plan and "FileScan parquet" in plan
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert python_node not in aggregated + plan
+    for build in (layers.water_balance, layers.water_status):
+        plan = _plan(build(spark, sf_dir))
+        assert plan.count("hourly_raw.parquet") == 1 and "Window" not in plan
 
 
 def test_silver_scan_prunes_columns_and_pushes_the_time_filter(spark, sf_dir):

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from chuvisco.operators import ingest, manifest_sql, quality, reference_sql, reports_sql
-from chuvisco.plans import layers, payloads, requests, runs
+from chuvisco.operators import audits_sql, ingest, manifest_sql, quality, reference_sql, reports_sql
+from chuvisco.plans import audits, layers, payloads, requests, runs
 from chuvisco.sources import payloads_sql
 from compare import duckdb_connection, duckdb_rows, multiset_diff, spark_rows
 
@@ -37,6 +37,10 @@ CASES = {
     "site_unknown": (requests.site_unknown, manifest_sql.SITE_UNKNOWN_SQL),
     "request_grid": (requests.request_grid, manifest_sql.REQUEST_GRID_SQL),
     "request_urls": (requests.request_urls, manifest_sql.REQUEST_URLS_SQL),
+    "point_drift_report": (audits.point_drift_report, audits_sql.POINT_DRIFT_SQL),
+    "nearest_site_report": (audits.nearest_site_report, audits_sql.NEAREST_SITE_SQL),
+    "gap_backfill": (audits.gap_backfill, audits_sql.GAP_CHUNKS_SQL),
+    "drought_status_corrections": (audits.drought_status_corrections, audits_sql.STATUS_CORRECTIONS_SQL),
     "label_collisions": (layers.label_collisions, quality.LABEL_COLLISIONS_SQL),
     "retry_report": (payloads.retry_report, ingest.RETRY_REPORT_SQL),
     "fetch_outcomes": (payloads.fetch_outcomes, payloads_sql.FETCH_OUTCOMES_SQL),
