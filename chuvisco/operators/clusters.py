@@ -5,13 +5,17 @@ half-width.  Sites at identical coordinates are one point (its smallest
 ``site_id`` stands for all of them).  Links between points are found through
 small grid cells (see :func:`point_links`) so that a crowded cell costs work in
 proportion to its points, not to their pairs.  Clusters are the connected
-components of the links, found with the alternating
-large-star / small-star rounds of Kiveris et al. (2014), which converge in
-O(log^2 n) rounds whatever the length of the chains.
+components of the links: each partition merges its own links, and what is still
+apart is found with the alternating large-star / small-star rounds of Kiveris et
+al. (2014), which converge in O(log^2 n) rounds whatever the length of the chains.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +95,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = _both_ways(links)
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+    # Stored first, so that the join can split the links of a node that has very many.
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u")).checkpoint()
     larger = both.where(F.col("v") > F.col("u")).join(smallest, "u")
     return larger.select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
 
@@ -105,17 +110,43 @@ def small_star(links: DataFrame) -> DataFrame:
     return to_min.unionByName(node).distinct()
 
 
+def _merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links of one partition as a link from every node to the smallest that they lead to."""
+    links = [batch[["hi", "lo"]].to_numpy(dtype=np.int64) for batch in batches]
+    if not links:
+        return
+    nodes, ends = np.unique(np.concatenate(links), return_inverse=True)
+    first, second = ends.reshape(-1, 2).T
+    root = np.arange(len(nodes))
+    while True:
+        least = np.minimum(root[first], root[second])
+        found = root.copy()
+        np.minimum.at(found, root[first], least)
+        np.minimum.at(found, root[second], least)
+        found = found[found]
+        if (found == root).all():
+            break
+        root = found
+    linked = root != np.arange(len(nodes))
+    yield pd.DataFrame({"hi": nodes[linked], "lo": nodes[root[linked]]})
+
+
 def components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, root) for every node with a link: root is the smallest node of its component."""
-    current = links.checkpoint()
+    """(node, root) for every node with a link: root is the smallest node of its component.
+
+    Each partition merges its own links before they are compared with the others',
+    so few links take one round, and many shrink to one per node and partition.
+    """
+    current = links.select(F.col("hi").cast("long"), F.col("lo").cast("long"))
     for _ in range(max_rounds):
-        current = small_star(large_star(current)).checkpoint()
-        if current.select(F.col("lo").alias("n")).intersect(current.select(F.col("hi").alias("n"))).isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
-    return current.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(roots)
+        current = current.repartition("hi").mapInPandas(_merge_links, "hi long, lo long").checkpoint()
+        ends = current.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
+            current.select(F.col("lo").alias("node"), F.col("lo").alias("root")))
+        roots = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other")).checkpoint()
+        if roots.where("root <> other").isEmpty():
+            return roots.select("node", "root")
+        current = small_star(large_star(current))
+    raise RuntimeError("connected components did not converge")
 
 
 def site_box_clusters(sites: DataFrame, distance: float = LINK_DISTANCE) -> DataFrame:
