@@ -11,6 +11,7 @@ takes it instead, which closes what the rule keeps open for later arrivals.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,18 +29,20 @@ PIECES_PER_SHARD = 8_000
 FINISHING_SHARE = 0.2
 TOKENS_AT_ONCE = 1 << 20
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACE_SCHEMA = "sequence_id long, offset long"
 
 
-def load_encoding(vocabulary: bytes):
-    """Byte-level BPE from the lines of a rank file; no string in a text is special."""
+def load_encoding(vocabulary: bytes, added: dict[str, int]):
+    """Byte-level BPE from the lines of a rank file, and ``added`` tokens that stand for themselves in a text."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(length: int, longest: int) -> list[tuple[int, int]]:
@@ -52,14 +55,16 @@ def tokenised_pieces(documents: DataFrame, tokenizer_dir: str, longest: int, wit
     """The pieces of every document's ids and its end id, with the ids themselves on request."""
     with open(os.path.join(tokenizer_dir, VOCABULARY_FILE), "rb") as file:
         vocabulary = file.read()
+    with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(vocabulary)
+        encoding = load_encoding(vocabulary, added)
         columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
                 for number, (start, length) in enumerate(cut(len(ids), longest)):
                     part = ids[start : start + length].tobytes()
                     rows.append((doc_id, number, start, length, zlib.crc32(part), *[part] * with_ids))

@@ -3,8 +3,8 @@
 The model is an interpolated modified Kneser-Ney model of order four over code
 points.  N-grams are counted over all trusted texts, and the tables of all orders
 are distributed: they grow with the corpus and are only ever joined.  Documents
-are gathered into blocks; each block looks up its distinct n-grams once, which
-are far fewer than its characters.  A text is rejected when its perplexity lies
+are gathered into blocks of compressed pieces; each block looks up its distinct
+n-grams once, which are far fewer than its characters.  A text is rejected when its perplexity lies
 above what the trusted texts of its language reach, measured by their quantiles.
 """
 
@@ -16,6 +16,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +25,15 @@ from chuvisco.session import new_run_folder, work_root
 ORDER = 4
 PRIOR_SYMBOLS = 40
 SPREADS_ABOVE = 8.0
-CHARS_AT_ONCE = 1 << 21
+PIECE_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 24
 # Three code points of 21 bits fit into the number of a context.
 CODE_BITS = 21
 REPEATED_WORD = "\x01"
 
 GRAM = ["context", "symbol"]
-BLOCK_SCHEMA = "block long, row_key long, doc_id long, lang string, text string, context long, symbol long"
+PIECE_SCHEMA = "block long, doc_ids array<long>, rows binary"
+GRAM_SCHEMA = "block long, context long, symbol long, n long"
 SCORE_SCHEMA = "row_key long, doc_id long, lang string, surprise double, size long"
 
 
@@ -43,7 +46,7 @@ def mark_repeats(text: str) -> str:
 
 
 def distinct_grams(texts: list[str | None]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """(distinct n-grams in order with their counts, the n-gram of every character, characters of each text)."""
+    """(distinct n-grams, which of them every character ends, characters of each text)."""
     marked = [mark_repeats(text) if text else "" for text in texts]
     pad = " " * (ORDER - 1)
     codes = np.frombuffer("".join(pad + text for text in marked).encode("utf-32-le", "surrogatepass"),
@@ -55,33 +58,71 @@ def distinct_grams(texts: list[str | None]) -> tuple[pd.DataFrame, np.ndarray, n
     context = np.zeros(len(at), dtype=np.int64)
     for back in range(ORDER - 1, 0, -1):
         context = context << CODE_BITS | before[at - back]
-    contexts, number = np.unique(context, return_inverse=True)
-    grams, which, times = np.unique(number << CODE_BITS | codes[at], return_inverse=True, return_counts=True)
-    found = pd.DataFrame({"context": contexts[grams >> CODE_BITS], "symbol": grams & (1 << CODE_BITS) - 1, "n": times})
-    return found, which, sizes
+    number, contexts = pd.factorize(context)
+    which, grams = pd.factorize(number << CODE_BITS | codes[at])
+    return pd.DataFrame({"context": contexts[grams >> CODE_BITS], "symbol": grams & (1 << CODE_BITS) - 1}), which, sizes
 
 
-def blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of about ``CHARS_AT_ONCE`` characters."""
+def pieces(texts: list[str | None]) -> Iterator[slice]:
+    """Places of the texts in order, in runs of about ``PIECE_CHARS`` characters."""
     first = size = 0
     for i, text in enumerate(texts):
-        if i > first and size + len(text or "") > CHARS_AT_ONCE:
-            yield texts[first:i]
+        if i > first and size + len(text or "") > PIECE_CHARS:
+            yield slice(first, i)
             first, size = i, 0
         size += len(text or "")
     if texts:
-        yield texts[first:]
+        yield slice(first, len(texts))
 
 
-def count_grams(trusted: DataFrame) -> DataFrame:
-    """(context, symbol, n): how often each n-gram occurs in all texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def packed(rows: pd.DataFrame) -> bytes:
+    """Rows as one compressed Arrow stream."""
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_pandas()
+
+
+def _in_blocks(documents: DataFrame, table: str) -> DataFrame:
+    """The documents as pieces (``PIECE_SCHEMA``), about ``BLOCK_CHARS`` characters to a block.
+
+    They are stored as ``table`` in buckets of blocks, so that later steps join to them without moving them.
+    """
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, size = 0, BLOCK_CHARS
         for batch in batches:
-            for texts in blocks(batch["text"].tolist()):
-                yield distinct_grams(texts)[0]
+            texts = batch["text"].tolist()
+            for piece in pieces(texts):
+                if size >= BLOCK_CHARS:
+                    block, size = uuid.uuid4().int >> 65, 0
+                size += sum(len(text or "") for text in texts[piece])
+                rows = batch.iloc[piece]
+                yield pd.DataFrame({"block": [block], "doc_ids": [rows["doc_id"].dropna().astype("int64").tolist()],
+                                    "rows": [packed(rows)]})
 
-    return trusted.select("text").mapInPandas(count, "context long, symbol long, n long").groupBy(*GRAM).agg(
-        F.sum("n").alias("n"))
+    spark = documents.sparkSession
+    stored = documents.select(_row_key().alias("row_key"), F.col("doc_id").cast("long"), "lang", "text").mapInPandas(
+        gather, PIECE_SCHEMA)
+    stored.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option(
+        "path", new_run_folder(spark, table)).saveAsTable(table)
+    return spark.table(table)
+
+
+def _block_grams(stored: pd.DataFrame, trusted: pd.DataFrame) -> pd.DataFrame:
+    """The distinct n-grams of a block, and how often its trusted texts hold each."""
+    found = []
+    for data in stored["rows"]:
+        rows = unpacked(data)
+        grams, which, sizes = distinct_grams(rows["text"].tolist())
+        counted = np.repeat(rows["doc_id"].isin(trusted["doc_id"]).to_numpy(), sizes)
+        found.append(grams.assign(n=np.bincount(which[counted], minlength=len(grams))))
+    grams = pd.concat(found).groupby(GRAM, sort=False, as_index=False)["n"].sum()
+    return grams.assign(block=stored["block"].iloc[0] if len(stored) else 0)[["block", *GRAM, "n"]]
 
 
 def _discount(table: DataFrame) -> Column:
@@ -93,63 +134,49 @@ def _discount(table: DataFrame) -> Column:
     return F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
 
 
-def log_probabilities(wanted: DataFrame, counts: DataFrame) -> DataFrame:
-    """(context, symbol, n, log): count and log-probability of each wanted n-gram, seen in trusted text or not."""
-    orders = [counts]
+def log_probabilities(grams: DataFrame) -> DataFrame:
+    """(context, symbol, n, log): log-probability of each n-gram, where ``n`` is its count in trusted text or 0."""
+    orders = [grams.where("n > 0")]
     for kept in range(ORDER - 2, -1, -1):  # a lower order counts in how many different contexts a gram continues
         shorter = F.col("context").bitwiseAND((1 << CODE_BITS * kept) - 1)
         orders.insert(0, orders[0].groupBy(shorter.alias("context"), "symbol").agg(F.count("*").alias("n")).checkpoint())
-    found = wanted.withColumn("p", F.lit(1 / (orders[0].count() + 1)))
+    found = grams.withColumn("p", F.lit(1 / (orders[0].count() + 1)))
     for length, table in enumerate(orders):
         taken = _discount(table)
         contexts = table.groupBy(F.col("context").alias("part")).agg(
             F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("backoff"))
-        seen = table.select(F.col("context").alias("part"), "symbol", "n", (F.col("n") - taken).alias("left"))
+        seen = table.select(F.col("context").alias("part"), "symbol", (F.col("n") - taken).alias("left"))
+        if length == 0:
+            seen = F.broadcast(seen)  # a row for each code point at most
+        if length <= 1:
+            contexts = F.broadcast(contexts)  # likewise
         part = F.col("context").bitwiseAND((1 << CODE_BITS * length) - 1)
-        found = found.select(*GRAM, "p", part.alias("part")).join(seen, ["part", "symbol"], "left").join(
+        found = found.select(*GRAM, "n", "p", part.alias("part")).join(seen, ["part", "symbol"], "left").join(
             contexts, "part", "left").select(*GRAM, "n", (
                 F.coalesce(F.col("left") / F.col("total"), F.lit(0.0))
                 + F.coalesce("backoff", F.lit(1.0)) * F.col("p")).alias("p"))
-    return found.select(*GRAM, F.coalesce("n", F.lit(0)).alias("n"), F.log("p").alias("log"))
+    return found.select(*GRAM, "n", F.log("p").alias("log"))
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", F.col("lang").isNull(), "lang", "text")
 
 
-def _in_blocks(documents: DataFrame) -> DataFrame:
-    """Rows of documents and rows of the distinct n-grams of their blocks (``BLOCK_SCHEMA``), stored."""
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        types = {name: "Int64" if kind == "long" else object for name, kind in map(str.split, BLOCK_SCHEMA.split(", "))}
-        for batch in batches:
-            start = 0
-            for texts in blocks(batch["text"].tolist()):
-                block = uuid.uuid4().int >> 65
-                rows = batch.iloc[start : start + len(texts)]
-                start += len(texts)
-                for part in (rows, distinct_grams(texts)[0]):
-                    yield part.assign(block=block).reindex(columns=list(types)).astype(types)
-
-    folder = new_run_folder(documents.sparkSession, "text-blocks")
-    documents.select(_row_key().alias("row_key"), F.col("doc_id").cast("long"), "lang", "text").mapInPandas(
-        gather, BLOCK_SCHEMA).write.parquet(folder)
-    return documents.sparkSession.read.parquet(folder)
-
-
-def _surprise(rows: pd.DataFrame, grams: pd.DataFrame) -> pd.DataFrame:
-    """Summed surprise and number of characters of each text of a block, whose n-grams are all in ``grams``."""
-    _, which, sizes = distinct_grams(rows["text"].tolist())
-    logs = grams.sort_values(GRAM)["log"].to_numpy(dtype=float)
-    sums = np.concatenate([[0.0], np.cumsum(logs[which])])
-    ends = np.cumsum(sizes)
-    return rows[["row_key", "doc_id", "lang"]].assign(surprise=sums[ends - sizes] - sums[ends], size=sizes)
+def _surprise(stored: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """Summed surprise and number of characters of each text of a block, whose n-grams are all in ``model``."""
+    found = [pd.DataFrame(columns=[field.split()[0] for field in SCORE_SCHEMA.split(", ")])]
+    for data in stored["rows"]:
+        rows = unpacked(data)
+        grams, which, sizes = distinct_grams(rows["text"].tolist())
+        logs = grams.merge(model[[*GRAM, "log"]], on=GRAM, how="left")["log"].to_numpy()
+        sums = np.concatenate([[0.0], np.cumsum(logs[which])])
+        ends = np.cumsum(sizes)
+        found.append(rows[["row_key", "doc_id", "lang"]].assign(surprise=sums[ends - sizes] - sums[ends], size=sizes))
+    return pd.concat(found[1:] or found)
 
 
-def _trusted(rows: DataFrame, labels: DataFrame, *hints: str) -> DataFrame:
-    ids = labels.where("quality = 1").select("doc_id").distinct()
-    for hint in hints:
-        ids = ids.hint(hint)
-    return rows.join(ids, "doc_id", "left_semi")
+def _trusted(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -160,18 +187,20 @@ def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     work_root(spark)
-    # Labels grow with the corpus, so the plan does not rest on their being few enough to broadcast.
-    counts = count_grams(_trusted(documents.select("doc_id", "text"), labels, "merge")).checkpoint()
-    stored = _in_blocks(documents)
-    grams = stored.where("context is not null").select("block", *GRAM)
-    model = log_probabilities(grams.select(*GRAM).distinct(), counts).checkpoint()
+    table = f"text_blocks_{uuid.uuid4().hex}"
+    stored = _in_blocks(documents, table)
+    trusted = _trusted(stored.select(F.col("block").alias("home"), F.explode("doc_ids").alias("doc_id")), labels)
+    folder = new_run_folder(spark, "block-grams")
+    stored.groupBy("block").cogroup(trusted.groupBy("home")).applyInPandas(_block_grams, GRAM_SCHEMA).write.parquet(folder)
+    grams = spark.read.parquet(folder)
+    model = log_probabilities(grams.groupBy(*GRAM).agg(F.sum("n").alias("n")).checkpoint()).checkpoint()
     usual = model.agg(-F.sum(F.col("n") * F.col("log")) / F.greatest(F.sum("n"), F.lit(1))).head()[0] or 0.0
-    texts = stored.where("context is null").select(F.col("block").alias("home"), "row_key", "doc_id", "lang", "text")
-    looked_up = grams.join(model, GRAM).select("block", *GRAM, "log")
-    found = texts.groupBy("home").cogroup(looked_up.groupBy("block")).applyInPandas(_surprise, SCORE_SCHEMA)
+    looked_up = grams.join(model, GRAM).select(F.col("block").alias("home"), *GRAM, "log")
+    found = stored.groupBy("block").cogroup(looked_up.groupBy("home")).applyInPandas(_surprise, SCORE_SCHEMA)
     perplexity = F.exp((F.col("surprise") + PRIOR_SYMBOLS * usual) / (F.col("size") + PRIOR_SYMBOLS))
     folder = new_run_folder(spark, "perplexities")
     found.select("row_key", "doc_id", "lang", perplexity.alias("perplexity")).write.parquet(folder)
+    spark.sql(f"DROP TABLE {table}")
     return spark.read.parquet(folder)
 
 
@@ -204,4 +233,4 @@ def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, columns unchanged."""
     rejected = _judged(documents, labels).where(~F.col("kept")).select("row_key")
-    return documents.withColumn("row_key", _row_key()).join(rejected, "row_key", "left_anti").select(*documents.columns)
+    return documents.join(rejected, _row_key() == rejected["row_key"], "left_anti")

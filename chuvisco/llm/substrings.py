@@ -328,6 +328,6 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents with repeated windows taken out of ``text``; texts without any stay as they are."""
-    return _with_spans(documents).select("document.*", "cleaned").withColumn(
-        "text", F.when(F.col("cleaned.n_removed") > 0, F.col("cleaned.kept")).otherwise(F.col("text"))).select(
-            *documents.columns)
+    text = F.when(F.col("cleaned.n_removed") > 0, F.col("cleaned.kept")).otherwise(F.col("document.text"))
+    return _with_spans(documents).select(*[
+        (text if name == "text" else F.col("document")[name]).alias(name) for name in documents.columns])
