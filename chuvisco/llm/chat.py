@@ -3,7 +3,7 @@
 Each turn is written as ``<|role|>text<|end|>``.  Inside roles and texts the
 strings that could be read as marks are escaped, and reading back restores them.
 Prefix sums of the turns' tokens cut a conversation into windows that begin and
-end between turns.  A window starts with the system turn and the last part of the
+end between turns and keep to a budget.  A window starts with the system turn and the last part of the
 history before it, both left out of the loss, so that every assistant text is
 learnt once.  Everything here is a column expression or a DataFrame operation.
 """
@@ -43,35 +43,48 @@ def _placed(turns: DataFrame) -> DataFrame:
     counted = plain.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + 3)
     return counted.select(
         "conv_id", "role", "text", F.row_number().over(order).cast("long").alias("place"),
-        (F.sum("tokens").over(so_far) - F.col("tokens")).alias("before"),
+        "tokens", (F.sum("tokens").over(so_far) - F.col("tokens")).alias("before"),
         F.first(F.when(F.col("role") == SYSTEM, F.struct("role", "text")), ignorenulls=True).over(so_far).alias("system"))
 
 
+def _in_windows(placed: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+    """Each turn in its own window, and once more in each whose history it belongs to.
+
+    A turn belongs to the stretch of ``window_tokens`` in which it ends.  One that
+    begins in an earlier stretch stands alone if the others leave it no room.
+    """
+    end = F.floor((F.col("before") + F.col("tokens") - 1) / window_tokens)
+    together = F.sum("tokens").over(Window.partitionBy("conv_id", "stretch"))
+    alone = (F.floor(F.col("before") / window_tokens) < F.col("stretch")) & (F.col("together") > window_tokens)
+    dealt = placed.withColumn("stretch", end).withColumn("together", together).withColumn(
+        "own", F.col("stretch") * 2 + F.when(alone, 0).otherwise(1))
+    order = Window.partitionBy("conv_id").orderBy("before")
+    opened = dealt.withColumn("opens", F.when(F.col("own") != F.lag("own").over(order), F.col("own")))
+    later = F.collect_list("opens").over(order.rangeBetween(1, history_tokens))
+    windows = F.concat(F.array(F.struct(F.col("own").alias("window"), F.lit(False).alias("repeated"))),
+                       F.transform("later", lambda window: F.struct(window.alias("window"), F.lit(True).alias("repeated"))))
+    return opened.withColumn("later", later).select(*placed.columns, F.inline(windows))
+
+
 def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,
                          history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """Windows of all conversations: conv_id, window, formatted, loss_spans, repeated_turns.
 
-    A window holds the turns that begin within its ``window_tokens`` of the
-    conversation; a long last turn is kept whole.  ``loss_spans`` has the start
-    and length, in code points, of each assistant text that the window is the
-    first to hold.  The first ``repeated_turns`` turns are the system turn and
-    history.  Turns are ordered by turn (null first), role and text; repeated
-    rows are turns of their own.  Null roles and texts count as empty, and rows
-    without conv_id form one conversation.
+    The turns of a window have ``window_tokens`` at most, unless it is a single
+    longer turn.  Before them come the system turn and those turns that begin within
+    the last ``history_tokens``.  Windows ascend in the order of the conversation;
+    some numbers are left out.  ``loss_spans`` has the start and length, in code
+    points, of each assistant text that the window is the first to hold.  The first
+    ``repeated_turns`` turns are the system turn and history.  Turns are ordered by
+    turn (null first), role and text; repeated rows are turns of their own.  Null
+    roles and texts count as empty, and rows without conv_id form one conversation.
     """
-    number = F.floor(F.col("before") / window_tokens)
-    next_start = (number + 1) * window_tokens
-    windows = F.when(F.col("before") >= next_start - history_tokens, F.array(
-        F.struct(number.alias("window"), F.lit(False).alias("repeated")),
-        F.struct((number + 1).alias("window"), F.lit(True).alias("repeated")))).otherwise(F.array(
-            F.struct(number.alias("window"), F.lit(False).alias("repeated"))))
-    dealt = _placed(turns).select("*", F.inline(windows))
+    dealt = _in_windows(_placed(turns), window_tokens, history_tokens)
     grouped = dealt.groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(F.struct("place", "repeated", "role", "text"))).alias("turns"),
-        F.min_by("system", "place").alias("system")).where(F.exists("turns", lambda turn: ~turn["repeated"]))
+        F.min_by("system", "place").alias("system"))
     # The system turn leads where the window's own turns begin after it.
-    led = F.when(F.col("system").isNotNull() & (F.col("window") > 0)
-                 & ~F.exists("turns", lambda turn: turn["role"] == SYSTEM),
+    led = F.when(F.col("system").isNotNull() & ~F.exists("turns", lambda turn: turn["role"] == SYSTEM),
                  F.array(F.struct(F.lit(0).cast("long").alias("place"), F.lit(True).alias("repeated"),
                                   F.col("system.role").alias("role"), F.col("system.text").alias("text")))
                  ).otherwise(F.array().cast(f"array<{TURN}>"))
