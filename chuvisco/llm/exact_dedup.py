@@ -157,13 +157,18 @@ class CuckooIndex:
         return rows.mapInPandas(_merge_copies, BATCH_SCHEMA)
 
     def _apply(self, batch: DataFrame, change) -> CuckooIndex:
+        def new_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            return one_shard(key, rows.iloc[:0], rows)
+
         def one_shard(key: tuple, old: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
             shard = Shard(old.iloc[0] if len(old) else None)
             change(shard, rows)
             return shard.to_frame(int(key[0]))
 
-        old = self.table if self.table is not None else batch.sparkSession.createDataFrame([], INDEX_SCHEMA)
-        changed = old.groupBy("shard").cogroup(batch.groupBy("shard")).applyInPandas(one_shard, INDEX_SCHEMA)
+        by_shard = batch.groupBy("shard")
+        if self.table is None:
+            return CuckooIndex(self.shards, by_shard.applyInPandas(new_shard, INDEX_SCHEMA))
+        changed = self.table.groupBy("shard").cogroup(by_shard).applyInPandas(one_shard, INDEX_SCHEMA)
         return CuckooIndex(self.shards, changed)
 
     def insert(self, digests: DataFrame) -> CuckooIndex:
