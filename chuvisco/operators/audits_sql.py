@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from chuvisco.operators.reference_sql import GOLD_MONTHLY_SQL
 from chuvisco.schemas import VARIABLES
+from chuvisco.sources.payloads_sql import HOURLY_UNNEST_SQL, PAYLOAD_METADATA_SQL
 
 _ALL_BRONZE = "(SELECT * FROM hourly_raw UNION ALL BY NAME SELECT * FROM hourly_regrid)"
 
@@ -70,3 +71,33 @@ SELECT nome_localidade, latitude, longitude, elevacao_m, fuso_horario, mes, chuv
   chuva_corrigida_mm, status_corrigido
 FROM c WHERE status_corrigido <> status_hidrico
 """
+
+_ALIKE = " AND ".join(f"b.{v} IS NOT DISTINCT FROM u.{v}" for v in VARIABLES)
+
+ANSWER_RECONCILIATION_SQL = f"""
+WITH a AS (
+  SELECT u.response_id, u.pos, u.time, count(b.time) AS copies, count(b.time) FILTER ({_ALIKE}) AS alike
+  FROM ({HOURLY_UNNEST_SQL}) u JOIN ({PAYLOAD_METADATA_SQL}) m USING (response_id, pos)
+  LEFT JOIN {_ALL_BRONZE} b ON b.latitude = m.latitude AND b.longitude = m.longitude AND b.time = u.time
+  GROUP BY ALL)
+SELECT response_id, r.site_id, count(a.time) AS hours, count(a.time) FILTER (alike > 0) AS hours_equal,
+  count(a.time) FILTER (copies > 0 AND alike = 0) AS hours_different, count(a.time) FILTER (copies = 0) AS hours_lost
+FROM a JOIN api_responses r USING (response_id) GROUP BY ALL
+"""
+
+SOIL_WATER_RESERVE_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT nome_localidade, latitude, longitude, elevacao_m, fuso_horario, mes, chuva_total_mm,
+    dense_rank() OVER (ORDER BY nome_localidade, latitude, longitude, elevacao_m, fuso_horario) AS site
+  FROM ({GOLD_MONTHLY_SQL}) g WHERE chuva_total_mm IS NOT NULL),
+w AS (
+  SELECT site, mes, mes AS run, CAST(200 + chuva_total_mm - 120 AS DECIMAL(14,1)) AS water
+  FROM m WHERE NOT EXISTS (SELECT 1 FROM m p WHERE p.site = m.site AND p.mes = m.mes - INTERVAL 1 MONTH)
+  UNION ALL
+  SELECT m.site, m.mes, w.run, CAST(least(greatest(w.water, 0), 200) + m.chuva_total_mm - 120 AS DECIMAL(14,1))
+  FROM w JOIN m ON m.site = w.site AND m.mes = w.mes + INTERVAL 1 MONTH)
+SELECT m.* EXCLUDE (site), least(greatest(water, 0), 200) AS reserva_mm, greatest(-water, 0) AS deficit_mm,
+  greatest(water - 200, 0) AS excedente_mm, sum(greatest(-water, 0)) OVER (
+    PARTITION BY site, run ORDER BY mes ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS deficit_12m_mm
+FROM m JOIN w USING (site, mes)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chuvisco.operators import audits
+from chuvisco.operators import audits, reconciliation, soil
 from chuvisco.plans import layers
 from chuvisco.session import new_run_folder, work_root
 from chuvisco.sources import tables
@@ -48,3 +48,21 @@ def gap_backfill(spark: SparkSession, source_dir: str, run_date: str = GAP_RUN_D
 def drought_status_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months whose drought status is wrong because hours count repeatedly or under several site keys."""
     return audits.status_corrections(tables.hourly_raw(spark, source_dir), layers.monthly(spark, source_dir))
+
+
+def answer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours of every loaded answer that bronze holds alike, holds otherwise, or has lost.
+
+    The lost hours are also stored with their measures, so that they can be appended.
+    """
+    folder = new_run_folder(spark, "answer_reconciliation")
+    reconciliation.answered_hours(tables.api_responses(spark, source_dir), all_bronze(spark, source_dir)).write.parquet(
+        f"{folder}/hours")
+    hours = spark.read.parquet(f"{folder}/hours")
+    reconciliation.lost_hours(hours).write.parquet(f"{folder}/lost")
+    return reconciliation.reconciled_answers(hours)
+
+
+def soil_water_reserve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's soil water and the deficit left for crops, which the plain balance overstates."""
+    return soil.soil_water_reserve(layers.monthly_rain(spark, source_dir))
