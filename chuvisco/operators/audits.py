@@ -69,18 +69,22 @@ def nearest_sites(points: DataFrame, sites: DataFrame, half_width: float = HALF_
         "latitude", "longitude", "best.site_id", "best.nome", "best.distance_deg")
 
 
+def site_sources(sites: DataFrame) -> DataFrame:
+    """(site_id, _source): the names under which a site's daily and backfill rows are loaded."""
+    names = F.explode(F.array(F.concat(F.lit("wx_"), "nome"), F.concat(F.lit("wx_"), "nome", F.lit("_backfill"))))
+    return sites.select("site_id", names.alias("_source"))
+
+
 def missing_hours(bronze: DataFrame, sites: DataFrame, first: Column, last: Column) -> DataFrame:
     """For every site and date from ``first`` to ``last``: how many hours bronze does not hold.
 
     A site holds an hour if a row under one of its source names has a measure for it.
     """
-    names = F.explode(F.array(F.concat(F.lit("wx_"), "nome"), F.concat(F.lit("wx_"), "nome", F.lit("_backfill"))))
-    sources = sites.select("site_id", names.alias("_source"))
     measured = F.coalesce(*[F.col(v) for v in VARIABLES]).isNotNull()
     at = F.col("time").cast("timestamp_ntz")
     hours = bronze.where(F.col("time").isNotNull() & measured).select(
         "_source", at.cast("date").alias("day"), F.hour(at).alias("hour")).distinct()
-    held = hours.join(sources, "_source").groupBy("site_id", "day").agg(F.count_distinct("hour").alias("held"))
+    held = hours.join(site_sources(sites), "_source").groupBy("site_id", "day").agg(F.count_distinct("hour").alias("held"))
     days = sites.select("site_id", "nome", F.explode(F.sequence(first, last)).alias("day"))
     return days.join(held, ["site_id", "day"], "left").select(
         "site_id", "nome", "day", (F.lit(HOURS_A_DAY) - F.coalesce("held", F.lit(0))).alias("missing"))

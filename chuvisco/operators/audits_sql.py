@@ -101,3 +101,26 @@ SELECT m.* EXCLUDE (site), least(greatest(water, 0), 200) AS reserva_mm, greates
     PARTITION BY site, run ORDER BY mes ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS deficit_12m_mm
 FROM m JOIN w USING (site, mes)
 """
+
+_OWN = ", ".join(f"arg_max({v}, (_loaded_at, {v})) FILTER ({v} IS NOT NULL) AS {v}" for v in VARIABLES)
+_GIVEN = ", ".join(f"d.{v}" for v in VARIABLES)
+
+SITE_HOURS_FILLED_SQL = f"""
+WITH own AS (
+  SELECT s.site_id, date_trunc('hour', CAST(b.time AS TIMESTAMP)) AS medido_em, {_OWN}
+  FROM {_ALL_BRONZE} b JOIN sites s ON b._source IN ('wx_' || s.nome, 'wx_' || s.nome || '_backfill')
+  WHERE b.time IS NOT NULL AND coalesce({", ".join(VARIABLES)}) IS NOT NULL GROUP BY ALL),
+hours AS (
+  SELECT site_id, unnest(generate_series(min(medido_em), max(medido_em), INTERVAL 1 HOUR)) AS medido_em
+  FROM own GROUP BY site_id),
+near AS (
+  SELECT a.site_id, b.site_id AS other, greatest(abs(a.latitude - b.latitude), abs(a.longitude - b.longitude)) AS d
+  FROM sites a, sites b WHERE d < 1.0),
+giver AS (
+  SELECT h.site_id, h.medido_em, arg_min(n.other, (n.d, n.other)) AS other
+  FROM hours h ANTI JOIN own o USING (site_id, medido_em) JOIN near n USING (site_id)
+  JOIN own x ON x.site_id = n.other AND x.medido_em = h.medido_em GROUP BY ALL)
+SELECT h.site_id, h.medido_em, {_GIVEN}, d.site_id AS source_site_id
+FROM hours h LEFT JOIN giver g USING (site_id, medido_em)
+LEFT JOIN own d ON d.site_id = coalesce(g.other, h.site_id) AND d.medido_em = h.medido_em
+"""

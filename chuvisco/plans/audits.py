@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chuvisco.operators import audits, reconciliation, soil
+from chuvisco.operators import audits, filling, reconciliation, soil
 from chuvisco.plans import layers
 from chuvisco.session import new_run_folder, work_root
 from chuvisco.sources import tables
@@ -66,3 +66,10 @@ def answer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def soil_water_reserve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's soil water and the deficit left for crops, which the plain balance overstates."""
     return soil.soil_water_reserve(layers.monthly_rain(spark, source_dir))
+
+
+def site_hours_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An unbroken hourly series per site; hours that it lacks come from the nearest site that has them."""
+    work_root(spark)
+    sites = tables.sites(spark, source_dir)
+    return filling.fill_hours(filling.own_hours(all_bronze(spark, source_dir), sites).checkpoint(), sites)

@@ -42,6 +42,7 @@ CASES = {
     "gap_backfill": (audits.gap_backfill, audits_sql.GAP_CHUNKS_SQL),
     "drought_status_corrections": (audits.drought_status_corrections, audits_sql.STATUS_CORRECTIONS_SQL),
     "answer_reconciliation": (audits.answer_reconciliation, audits_sql.ANSWER_RECONCILIATION_SQL),
+    "site_hours_filled": (audits.site_hours_filled, audits_sql.SITE_HOURS_FILLED_SQL),
     "soil_water_reserve": (audits.soil_water_reserve, audits_sql.SOIL_WATER_RESERVE_SQL),
     "label_collisions": (layers.label_collisions, quality.LABEL_COLLISIONS_SQL),
     "retry_report": (payloads.retry_report, ingest.RETRY_REPORT_SQL),
