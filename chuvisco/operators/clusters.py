@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINK_SCHEMA = "hi long, lo long"
 LINK_DISTANCE = 0.1
 
 
@@ -87,27 +88,9 @@ def point_links(sites: DataFrame, distance: float = LINK_DISTANCE) -> tuple[Data
     return members, links
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-
-
-def large_star(links: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
-    both = _both_ways(links)
-    # Stored first, so that the join can split the links of a node that has very many.
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u")).checkpoint()
-    larger = both.where(F.col("v") > F.col("u")).join(smallest, "u")
-    return larger.select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
-
-
-def small_star(links: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = links.join(smallest, "hi")
-    to_min = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    node = smallest.select("hi", F.col("m").alias("lo"))
-    return to_min.unionByName(node).distinct()
+def large_star(links: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour or itself, its ``root`` in ``smallest``."""
+    return links.join(smallest, F.col("lo") == F.col("node")).select("hi", F.col("root").alias("lo"))
 
 
 def _merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,16 +119,19 @@ def components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     Each partition merges its own links before they are compared with the others',
     so few links take one round, and many shrink to one per node and partition.
+    As a node's links to smaller ones meet in one partition, merging also does the
+    small-star half of a round.
     """
     current = links.select(F.col("hi").cast("long"), F.col("lo").cast("long"))
     for _ in range(max_rounds):
-        current = current.repartition("hi").mapInPandas(_merge_links, "hi long, lo long").checkpoint()
+        current = current.repartition("hi").mapInPandas(_merge_links, LINK_SCHEMA).checkpoint()
         ends = current.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
             current.select(F.col("lo").alias("node"), F.col("lo").alias("root")))
+        # Stored before the join, so that it can split the links of a node that has very many.
         roots = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other")).checkpoint()
         if roots.where("root <> other").isEmpty():
             return roots.select("node", "root")
-        current = small_star(large_star(current))
+        current = large_star(current, roots).mapInPandas(_merge_links, LINK_SCHEMA)
     raise RuntimeError("connected components did not converge")
 
 
