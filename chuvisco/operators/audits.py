@@ -113,21 +113,25 @@ def gap_requests(chunks: DataFrame, run_date: Column) -> DataFrame:
         F.col("nome").alias("site_names"), F.current_timestamp().alias("submitted_at"))
 
 
-def status_corrections(bronze: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Gold monthly rows whose drought status changes when every hour of their point counts once.
+def hourly_rain(bronze: DataFrame) -> DataFrame:
+    """(latitude, longitude, mes, chuva_mm): the rain of every hour of a grid point, counted once.
 
-    An hour's rain is that of its latest load with a value, whatever elevation or
-    zone the load carries.
+    It is that of the hour's latest load with a value, whatever elevation or zone the
+    load carries.
     """
     measured = drop_null_time(bronze).where(F.col("precipitation").isNotNull())
     latest = measured.groupBy("latitude", "longitude", "time").agg(
-        F.max(F.struct("_loaded_at", "precipitation")).alias("l")).select(
-        "*", F.col("l.precipitation").alias("precipitation"))
+        F.max(F.struct("_loaded_at", "precipitation")).alias("l")).select("*", "l.precipitation")
     blank = [F.lit(None).cast("double").alias(v) for v in VARIABLES if v != "precipitation"]
-    hours = latest.select("latitude", "longitude", "time", "precipitation", *blank).select(
-        *[F.col(c).cast("decimal(10,6)").alias(c) for c in ("latitude", "longitude")],
-        F.trunc(F.col("time").cast("timestamp_ntz").cast("date"), "month").alias("mes"), *typed_measure_columns())
-    rain = hours.groupBy("latitude", "longitude", "mes").agg(
+    return latest.select("latitude", "longitude", "time", "precipitation", *blank).select(
+        "latitude", "longitude", F.trunc(F.col("time").cast("timestamp_ntz").cast("date"), "month").alias("mes"),
+        *typed_measure_columns()).select("latitude", "longitude", "mes", "chuva_mm")
+
+
+def status_corrections(bronze: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Gold monthly rows whose drought status changes when every hour of their point counts once."""
+    point = [F.col(c).cast("decimal(10,6)").alias(c) for c in ("latitude", "longitude")]
+    rain = hourly_rain(bronze).groupBy(*point, "mes").agg(
         typed(F.round(F.sum("chuva_mm"), 1), 12, 1).alias("chuva_corrigida_mm"))
     corrected = monthly.join(rain, ["latitude", "longitude", "mes"], "left").withColumn(
         "status_corrigido", water_status(F.col("chuva_corrigida_mm")))

@@ -124,3 +124,20 @@ SELECT h.site_id, h.medido_em, {_GIVEN}, d.site_id AS source_site_id
 FROM hours h LEFT JOIN giver g USING (site_id, medido_em)
 LEFT JOIN own d ON d.site_id = coalesce(g.other, h.site_id) AND d.medido_em = h.medido_em
 """
+
+RAIN_MAP_SQL = """
+WITH latest AS (
+  SELECT latitude, longitude, time, arg_max(precipitation, (_loaded_at, precipitation)) AS rain
+  FROM hourly_raw WHERE time IS NOT NULL AND precipitation IS NOT NULL GROUP BY ALL),
+rates AS (
+  SELECT latitude AS lat, longitude AS lon, CAST(date_trunc('month', CAST(time AS TIMESTAMP)) AS DATE) AS mes,
+    24 * (CAST(sum(CAST(CAST(rain AS VARCHAR) AS DECIMAL(8,2))) AS DOUBLE) / count(*)) AS rate
+  FROM latest GROUP BY ALL),
+rows AS (SELECT r.*, i / 4 AS latitude FROM rates r JOIN range(-400, 401) g(i) ON abs(i / 4 - lat) <= 1),
+cells AS (SELECT r.*, j / 4 AS longitude FROM rows r JOIN range(-800, 801) g(j) ON abs(j / 4 - lon) <= 1),
+near AS (
+  SELECT *, sqrt((latitude - lat) * (latitude - lat) + (longitude - lon) * (longitude - lon)) AS d FROM cells WHERE d < 1)
+SELECT mes, latitude, longitude, coalesce(max(rate) FILTER (d = 0), greatest(min(rate), least(max(rate),
+  sum(rate * ((1 - d) / d) ** 2) FILTER (d > 0) / sum(((1 - d) / d) ** 2) FILTER (d > 0)))) AS chuva_mm_dia
+FROM near GROUP BY ALL
+"""

@@ -125,8 +125,7 @@ def components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     current = links.select(F.col("hi").cast("long"), F.col("lo").cast("long"))
     for _ in range(max_rounds):
         current = current.repartition("hi").mapInPandas(_merge_links, LINK_SCHEMA).checkpoint()
-        ends = current.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
-            current.select(F.col("lo").alias("node"), F.col("lo").alias("root")))
+        ends = current.select(F.explode(F.array("hi", "lo")).alias("node"), F.col("lo").alias("root"))
         # Stored before the join, so that it can split the links of a node that has very many.
         roots = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other")).checkpoint()
         if roots.where("root <> other").isEmpty():

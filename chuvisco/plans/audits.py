@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chuvisco.operators import audits, filling, reconciliation, soil
+from chuvisco.operators import audits, filling, rain_map as maps, reconciliation, soil
 from chuvisco.plans import layers
 from chuvisco.session import new_run_folder, work_root
 from chuvisco.sources import tables
@@ -73,3 +73,8 @@ def site_hours_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     work_root(spark)
     sites = tables.sites(spark, source_dir)
     return filling.fill_hours(filling.own_hours(all_bronze(spark, source_dir), sites).checkpoint(), sites)
+
+
+def rain_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rain on a regular quarter-degree grid, from the grid points around each cell."""
+    return maps.spread(maps.point_rates(tables.hourly_raw(spark, source_dir)))

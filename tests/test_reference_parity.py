@@ -44,6 +44,7 @@ CASES = {
     "answer_reconciliation": (audits.answer_reconciliation, audits_sql.ANSWER_RECONCILIATION_SQL),
     "site_hours_filled": (audits.site_hours_filled, audits_sql.SITE_HOURS_FILLED_SQL),
     "soil_water_reserve": (audits.soil_water_reserve, audits_sql.SOIL_WATER_RESERVE_SQL),
+    "rain_map": (audits.rain_map, audits_sql.RAIN_MAP_SQL),
     "label_collisions": (layers.label_collisions, quality.LABEL_COLLISIONS_SQL),
     "retry_report": (payloads.retry_report, ingest.RETRY_REPORT_SQL),
     "fetch_outcomes": (payloads.fetch_outcomes, payloads_sql.FETCH_OUTCOMES_SQL),
