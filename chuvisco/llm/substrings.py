@@ -264,7 +264,8 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     distinct = source.select("text").mapInPandas(list_words, WORD_SCHEMA).groupBy(key).agg(F.min("words").alias("words"))
     held = anchors.where("mixed").agg(F.sum("n")).head()[0] or 0
     matched = _matched(distinct, anchors.where("mixed"), 1 + held // SEGMENTS_PER_SHARD)
-    found = whole.unionByName(matched).groupBy(key).agg(F.bit_or("repeated").alias("repeated"))
+    # Stored first, so that the join can split the places of a passage that very many documents share.
+    found = whole.unionByName(matched).groupBy(key).agg(F.bit_or("repeated").alias("repeated")).checkpoint()
     return places.join(found, key).select("doc_id", "text_key", "first", "repeated")
 
 
