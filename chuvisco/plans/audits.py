@@ -70,9 +70,8 @@ def soil_water_reserve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def site_hours_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     """An unbroken hourly series per site; hours that it lacks come from the nearest site that has them."""
-    work_root(spark)
     sites = tables.sites(spark, source_dir)
-    return filling.fill_hours(filling.own_hours(all_bronze(spark, source_dir), sites).checkpoint(), sites)
+    return filling.fill_hours(filling.own_hours(all_bronze(spark, source_dir), sites), sites)
 
 
 def rain_map(spark: SparkSession, source_dir: str) -> DataFrame:

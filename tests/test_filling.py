@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from chuvisco.operators import filling
-from chuvisco.schemas import BRONZE_SCHEMA
+from chuvisco.schemas import BRONZE_SCHEMA, VARIABLES
 
 # Made-up sites: b and c are equally near to a, and d is out of everyone's reach.
 SITES = [(1, "a", -2.0, -48.0), (3, "b", -2.5, -48.0), (2, "c", -2.0, -47.5), (4, "d", -9.0, -48.0)]
@@ -34,3 +36,24 @@ def test_missing_hours_come_from_the_nearest_site(spark):
 
 def test_no_hours(spark):
     assert series(spark, []) == []
+
+
+def test_a_dense_catalog_is_not_asked_in_full(spark, tmp_path):
+    # Made-up sites close together, all but the first of which hold hours 0 to 9 without a break.
+    sites = spark.range(40).select(F.col("id").alias("site_id"), (F.col("id") * 0.01).alias("latitude"),
+                                   F.lit(0.0).alias("longitude"))
+    held = spark.range(40).select(F.col("id").alias("site_id"), F.lit(0).cast("long").alias("block"),
+                                  F.when(F.col("id") == 0, 0b1000000001).otherwise(0b1111111111).cast("long").alias("held"))
+    found = filling.givers(held, sites, str(tmp_path)).collect()
+    assert sorted((row["medido_em"].hour, row["giver_id"]) for row in found) == [(hour, 1) for hour in range(1, 9)]
+    assert len(list(tmp_path.glob("round-*"))) == 1
+
+
+def test_hours_far_apart_and_before_1970(spark):
+    rows = spark.createDataFrame(
+        [(1, dt.datetime(1969, 12, 28, 5)), (1, dt.datetime(1970, 1, 3, 20)), (2, dt.datetime(1969, 12, 31, 23))],
+        "site_id long, medido_em timestamp_ntz").select("*", *[F.lit(1.0).alias(v) for v in VARIABLES])
+    sites = spark.createDataFrame(SITES, "site_id long, nome string, latitude double, longitude double")
+    found = {row["medido_em"]: row["source_site_id"] for row in filling.fill_hours(rows, sites).where("site_id = 1").collect()}
+    first = dt.datetime(1969, 12, 28, 5)
+    assert found == {first + dt.timedelta(hours=h): {0: 1, 90: 2, 159: 1}.get(h) for h in range(160)}
