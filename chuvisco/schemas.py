@@ -50,7 +50,7 @@ FAILURE_SCHEMA = T.StructType(FETCH_LINEAGE.fields + [
     T.StructField("reason", T.StringType()),
 ])
 
-# What the archive service said to a fetch.
+# What the archive service said to a fetch, and the batch of fetches that it belongs to.
 ANSWER_SCHEMA = T.StructType(FETCH_LINEAGE.fields + [
     T.StructField("chunk_end", T.DateType()),
     T.StructField("mode", T.StringType()),
@@ -58,6 +58,7 @@ ANSWER_SCHEMA = T.StructType(FETCH_LINEAGE.fields + [
     T.StructField("body", T.StringType()),
     T.StructField("error", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
+    T.StructField("batch", T.StringType()),
 ])
 
 # Silver measures: bronze column, silver column, decimal precision and scale.

@@ -103,17 +103,23 @@ class Lakehouse:
         if not self._created:
             self.ensure_schema(self.bronze_schema)
             stored = T.StructType(BRONZE_SCHEMA.fields + FETCH_LINEAGE.fields)
-            for table, schema, parts in ((self.bronze_table, stored, ["run"]), (self.failures_table, FAILURE_SCHEMA, ["run"]),
-                                         (self.answers_table, ANSWER_SCHEMA, ["run", "batch"])):
-                create_table(self.spark, table, f"{self.root}/bronze/{table.split('.')[1]}", schema, parts)
+            for table, schema in ((self.bronze_table, stored), (self.failures_table, FAILURE_SCHEMA),
+                                  (self.answers_table, ANSWER_SCHEMA)):
+                create_table(self.spark, table, f"{self.root}/bronze/{table.split('.')[1]}", schema, ["run"])
             self._created = True
 
-    def _append(self, rows: DataFrame, table: str) -> int:
-        """Append ``rows`` by column name and return how many they were."""
+    def _append(self, rows: DataFrame, table: str, run: str) -> int:
+        """Append ``rows`` by column name to the partition of ``run`` and return how many they were.
+
+        The partition is named in the statement; were it a column of the rows, every task
+        would sort all its rows by it before writing.
+        """
         self.create_bronze()
         counted = Observation(f"append-{uuid.uuid4().hex}")
-        conform(rows, self.spark.table(table).schema).observe(counted, F.count(F.lit(1)).alias("rows")).write.insertInto(
-            table)
+        stored = T.StructType([f for f in self.spark.table(table).schema.fields if f.name != "run"])
+        rows.sparkSession.sql(
+            f"INSERT INTO {table} PARTITION (run = '{_quote(run)}') SELECT * FROM {{rows}}",
+            rows=conform(rows, stored).observe(counted, F.count(F.lit(1)).alias("rows")))
         return int(counted.get["rows"])
 
     def _run_rows(self, table: str, run: str) -> DataFrame:
@@ -126,7 +132,7 @@ class Lakehouse:
 
         Columns are matched by name.  Nothing is compared with what the table holds.
         """
-        return self._append(batch.withColumn("run", F.lit(run)), self.bronze_table)
+        return self._append(batch, self.bronze_table, run)
 
     def run_rows(self, run: str) -> DataFrame:
         """The rows that ``run`` appended, with the 17 declared columns."""
@@ -143,14 +149,14 @@ class Lakehouse:
     # -- fetches ---------------------------------------------------------------
     def store_answers(self, answers: DataFrame, run: str) -> int:
         """Keep the answers of a run's fetches, each in the ``batch`` its row names."""
-        return self._append(answers.withColumn("run", F.lit(run)), self.answers_table)
+        return self._append(answers, self.answers_table, run)
 
     def answers(self, run: str) -> DataFrame:
         return self._run_rows(self.answers_table, run).drop("run")
 
     def record_failures(self, failures: DataFrame, run: str) -> int:
         """Keep the fetches of a run that gave no rows, and why."""
-        return self._append(failures.withColumn("run", F.lit(run)), self.failures_table)
+        return self._append(failures, self.failures_table, run)
 
     def failures(self, run: str) -> DataFrame:
         return self._run_rows(self.failures_table, run).drop("run")
