@@ -8,8 +8,9 @@ are appended once, and gold tables are replaced only when complete.
 from __future__ import annotations
 
 import math
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from chuvisco.operators import clean, history, ingest, manifest, quality, rollups, trends
 from chuvisco.schemas import BRONZE_SCHEMA, DAILY_SCHEMA
+from chuvisco.session import new_run_folder
 from chuvisco.sinks.lakehouse import Lakehouse, RawLanding, create_table, replace_partitions
 from chuvisco.sources import http
 from chuvisco.sources.payloads import classify
@@ -69,6 +71,26 @@ class FetchReport:
     unknown: DataFrame = field(repr=False)
 
 
+# A pass over this many seconds long is followed by one of as many batches, not by a longer one.
+LONG_PASS_S = 300
+PASS_GROWTH = 8
+
+
+def growing_passes(batches: int) -> Iterator[range]:
+    """Consecutive ranges that cover ``batches``: one batch first, then eight times as many with each pass.
+
+    A pass that takes long ends the growth, so a stopped job loses minutes of work, while
+    many small batches do not each pay for the jobs of a pass.
+    """
+    first, size = 0, 1
+    while first < batches:
+        began = time.monotonic()
+        yield range(first, min(first + size, batches))
+        first += size
+        if time.monotonic() - began < LONG_PASS_S:
+            size *= PASS_GROWTH
+
+
 def run_requests(lake: Lakehouse, requests: DataFrame, sites: DataFrame, answer: Callable[[DataFrame], DataFrame],
                  run: str, batch_rows: int = 20_000, max_batches: int | None = None, at_once: bool = False
                  ) -> FetchReport:
@@ -77,29 +99,33 @@ def run_requests(lake: Lakehouse, requests: DataFrame, sites: DataFrame, answer:
     ``answer`` takes fetches and returns them with ``status``, ``body``, ``error`` and
     ``received_at``.  Every answer is stored before it is loaded, and each step leaves
     out what the run has stored or loaded before, so a run that was stopped goes on
-    where it ended.  Answers are stored batch by batch, or in one pass when they are
-    ``at_once`` at hand.  ``max_batches`` bounds how many batches are loaded.
+    where it ended.  Answers are stored and loaded in passes over more and more batches,
+    or stored in one pass when they are ``at_once`` at hand.  ``max_batches`` bounds how
+    many batches are loaded.
     """
     key = ingest.FETCH_KEY
-    fetches = ingest.request_fetches(requests, sites).join(lake.answers(run).select(*key), key, "left_anti")
+    folder = new_run_folder(lake.spark, "fetches")
+    ingest.request_fetches(requests, sites).join(lake.answers(run).select(*key), key, "left_anti").write.parquet(folder)
+    fetches = lake.spark.read.parquet(folder)
     parts = math.ceil(fetches.count() / batch_rows)
     part = F.pmod(F.xxhash64(*key), F.lit(max(parts, 1)))
     prefix = uuid.uuid4().hex[:8]
-    for number in [None] if at_once and parts else range(parts):
-        chosen = fetches if number is None else fetches.where(part == number)
+    for numbers in [range(parts)] if at_once and parts else growing_passes(parts):
+        chosen = fetches.where(part.between(numbers[0], numbers[-1]))
         lake.store_answers(answer(chosen).withColumn("batch", F.format_string(f"{prefix}-%06d", part)), run)
 
-    waiting = lake.answers(run).join(lake.settled(run), key, "left_anti")
-    batches = sorted(row["batch"] for row in waiting.select("batch").distinct().collect())
-    added = 0
-    for batch in batches[:max_batches]:
-        answers = classify(waiting.where(F.col("batch") == batch)).persist()
-        try:
-            added += lake.append(ingest.appended_rows(answers, sites, F.col("mode") == "backfill"), run)
-            lake.record_failures(ingest.failures(answers), run)
-        finally:
-            answers.unpersist()
+    def waiting() -> DataFrame:
+        return lake.answers(run).join(lake.settled(run), key, "left_anti")
+
+    batches = sorted(row["batch"] for row in waiting().select("batch").distinct().collect())
     loaded = len(batches[:max_batches])
+    added = 0
+    for numbers in growing_passes(loaded):
+        chosen = F.col("batch").between(batches[numbers[0]], batches[numbers[-1]])
+        added += lake.append(ingest.appended_rows(
+            classify(waiting().where(chosen)), sites, F.col("mode") == "backfill"), run)
+        # Answers that gave rows wait no longer, so only the failed ones are parsed again.
+        lake.record_failures(ingest.failures(classify(waiting().where(chosen))), run)
     return FetchReport(loaded, len(batches) - loaded, added, lake.bronze_rows(), manifest.site_unknown(requests, sites))
 
 

@@ -38,6 +38,35 @@ def hours(spark, loads):
         "_loaded_at": dt.datetime(2024, 2, load), "_source": "wx_a"}.values()) for hour, rain, load in loads], BRONZE_SCHEMA)
 
 
+def test_many_batches_are_loaded_in_few_passes(spark, monkeypatch):
+    lake, _ = runs.fresh_lakehouse(spark, "passes")
+    appended = []
+    append = lake.append
+    monkeypatch.setattr(lake, "append", lambda rows, run: appended.append(run) or append(rows, run))
+    report = jobs.backfill(lake, *inputs(spark), batch_rows=1)
+    assert report.loaded_batches > 20 and report.open_batches == 0 and len(appended) <= 3
+    assert lake.failures(jobs.backfill_run("history")).count() == 50
+
+
+def test_many_batches_are_fetched_in_few_passes(spark):
+    requests, sites, _ = inputs(spark)
+    lake, _ = runs.fresh_lakehouse(spark, "fetches")
+    asked = []
+
+    def fetch(urls):
+        asked.append(urls)
+        return urls.withColumns({"status": F.lit(503), "body": F.lit(None).cast("string"), "error": F.lit("busy"),
+                                 "fetched_at": F.lit("2024-01-01").cast("timestamp")})
+
+    report = jobs.fetch_to_bronze(lake, requests, sites, "live", fetch, batch_rows=1)
+    assert report.loaded_batches > 20 and len(asked) <= 3 and lake.answers("live").count() == 50
+
+
+def test_a_slow_pass_is_not_followed_by_a_longer_one(monkeypatch):
+    monkeypatch.setattr(jobs, "LONG_PASS_S", 0)
+    assert [len(p) for p in jobs.growing_passes(4)] == [1, 1, 1, 1]
+
+
 def test_appending_does_not_sort(spark, monkeypatch):
     lake, _ = runs.fresh_lakehouse(spark, "unsorted")
     run_sql, plans = SparkSession.sql, []
