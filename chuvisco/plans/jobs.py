@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from chuvisco.operators import clean, history, ingest, manifest, quality, rollups, trends
 from chuvisco.schemas import BRONZE_SCHEMA, DAILY_SCHEMA
 from chuvisco.session import new_run_folder
-from chuvisco.sinks.lakehouse import Lakehouse, RawLanding, create_table, replace_partitions
+from chuvisco.sinks.lakehouse import Lakehouse, RawLanding, create_table, exchange_partitions, replace_partitions
 from chuvisco.sources import http
 from chuvisco.sources.payloads import classify
 
@@ -227,16 +227,26 @@ def upsert_latest(table: str, batch: DataFrame) -> None:
 
     Only the months the batch touches are read and rewritten.  On equal
     ``_loaded_at`` the batch row wins, so merging the same batch twice is a no-op.
+    The batch's latest copies are stored first: Spark then knows how few they are and
+    sends them to the table's rows, which stay where they lie.
     """
-    incoming = history.latest_copies(batch).withColumn(MONTH_PART, F.substring("time", 1, 7))
+    spark = batch.sparkSession
+    folder = new_run_folder(spark, "upsert")
+    history.latest_copies(batch).withColumn(MONTH_PART, F.substring("time", 1, 7)).write.parquet(folder)
+    incoming = spark.read.parquet(folder)
     touched = [r[0] for r in incoming.select(MONTH_PART).distinct().collect()]
-    columns = [*BRONZE_SCHEMA.fieldNames(), MONTH_PART]
-    a = batch.sparkSession.table(table).where(F.col(MONTH_PART).isin(touched)).alias("t")
-    joined = a.join(incoming.alias("b"), [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in history.HOUR_KEY], "full")
-    take_batch = F.col("b.time").isNotNull() & (
-        F.col("t.time").isNull() | (F.col("b._loaded_at") >= F.col("t._loaded_at")))
-    replace_partitions(joined.select(*[
-        F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]), table)
+    stored = spark.table(table).where(F.col(MONTH_PART).isin(touched))
+    if stored.isEmpty():
+        exchange_partitions(incoming, table)
+        return
+    t, b = stored.alias("t"), incoming.alias("b")
+    same_hour = F.lit(True)
+    for k in history.HOUR_KEY:
+        same_hour &= F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}"))
+    batch_wins = F.coalesce(F.col("b._loaded_at") >= F.col("t._loaded_at"), F.lit(False))
+    outdated = b.join(t, same_hour & ~batch_wins).select("b.*").alias("t")
+    replace_partitions(t.join(b, same_hour & batch_wins, "left_anti").unionByName(
+        b.join(outdated, same_hour, "left_anti")), table)
 
 
 class IncrementalGold:

@@ -75,8 +75,14 @@ def replace_partitions(rows: DataFrame, table: str) -> None:
     folder = new_run_folder(spark, "partitions")
     target = spark.table(table)
     rows.select(*target.columns).write.parquet(folder)
+    exchange_partitions(spark.read.schema(target.schema).parquet(folder), table)
+
+
+def exchange_partitions(stored: DataFrame, table: str) -> None:
+    """Like :func:`replace_partitions`, for rows that already lie in a work folder."""
+    spark = stored.sparkSession
     with _only_partitions_written(spark):
-        spark.read.schema(target.schema).parquet(folder).write.insertInto(table, overwrite=True)
+        stored.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
 
 
 class Lakehouse:

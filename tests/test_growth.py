@@ -87,3 +87,16 @@ def test_copies_are_sorted_only_after_they_are_dealt(spark):
     hours(spark, [(0, 1.0, 1), (0, 2.0, 2)]).write.parquet(folder)
     before_dealing = plan(history.latest_copies(spark.read.parquet(folder))).rpartition("Exchange")[2]
     assert "Scan parquet" in before_dealing and "Sort" not in before_dealing
+
+
+def test_merging_a_small_batch_leaves_the_table_where_it_lies(spark, monkeypatch):
+    table = f"upsert_{new_run_folder(spark, 'x')[-12:]}"
+    jobs.create_hourly_latest(spark, table, new_run_folder(spark, "hourly_latest"))
+    jobs.upsert_latest(table, hours(spark, [(0, 1.0, 2), (1, 1.0, 2), (2, 1.0, 2)]))
+    replace, plans = jobs.replace_partitions, []
+    monkeypatch.setattr(jobs, "replace_partitions", lambda rows, name: plans.append(plan(rows)) or replace(rows, name))
+    jobs.upsert_latest(table, hours(spark, [(0, 5.0, 1), (1, 5.0, 2), (3, 5.0, 1)]))
+    rain = {row["time"][11:13]: row["precipitation"] for row in spark.table(table).collect()}
+    assert rain == {"00": 1.0, "01": 5.0, "02": 1.0, "03": 5.0} and spark.table(table).count() == 4
+    kept = plans[0].partition("Union")[2].partition("Exchange hashpartitioning")[0]
+    assert "BroadcastHashJoin" in kept and "SortMergeJoin" not in kept
