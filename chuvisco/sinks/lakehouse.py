@@ -245,9 +245,11 @@ class RawLanding:
         held = self.current().select("site_id", F.struct("received_at", "response_id").alias("held"))
         newer = latest.join(held, "site_id", "left").where(
             F.col("held").isNull() | (F.struct("received_at", "response_id") > F.col("held"))).select(*latest.columns)
+        # The number is given as Spark would otherwise write all these small files in one task.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # Noted last, so that a landing that was stopped is repeated by the next one.
         for name, columns, form in (("files", ["body"], "text"), ("notes", ["response_id", "received_at"], "parquet")):
-            newer.select("site_id", *columns).repartition("site_id").write.mode("overwrite").option(
+            newer.select("site_id", *columns).repartition(tasks, "site_id").write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic").partitionBy("site_id").format(form).save(f"{self.folder}/{name}")
 
     def read_current(self) -> DataFrame:
