@@ -65,11 +65,14 @@ def request_fetches(requests: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def recorded_answers(fetches: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each fetch with its counted recorded answer, if any."""
+    """Each fetch with its counted recorded answer, if any.
+
+    The merge hint keeps Spark from broadcasting all bodies because their file is small.
+    """
     counted = counted_attempts(responses).select(
         "response_id", "site_id", F.col("start_date").alias("chunk_start"),
         F.col("end_date").alias("chunk_end"), "status", "body", "error", "received_at")
-    return fetches.join(counted, ["site_id", "chunk_start", "chunk_end"], "left")
+    return fetches.join(counted.hint("merge"), ["site_id", "chunk_start", "chunk_end"], "left")
 
 
 def retry_report(responses: DataFrame) -> DataFrame:

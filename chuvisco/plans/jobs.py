@@ -22,7 +22,7 @@ from chuvisco.schemas import BRONZE_SCHEMA, DAILY_SCHEMA
 from chuvisco.session import new_run_folder
 from chuvisco.sinks.lakehouse import Lakehouse, RawLanding, create_table, exchange_partitions, replace_partitions
 from chuvisco.sources import http
-from chuvisco.sources.payloads import classify
+from chuvisco.sources.payloads import body_bytes, classify, dealt_for_parsing
 
 
 @dataclass
@@ -117,13 +117,15 @@ def run_requests(lake: Lakehouse, requests: DataFrame, sites: DataFrame, answer:
     def waiting() -> DataFrame:
         return lake.answers(run).join(lake.settled(run), key, "left_anti")
 
-    batches = sorted(row["batch"] for row in waiting().select("batch").distinct().collect())
+    sizes = dict(waiting().groupBy("batch").agg(body_bytes()).collect())
+    batches = sorted(sizes)
     loaded = len(batches[:max_batches])
     added = 0
     for numbers in growing_passes(loaded):
         chosen = F.col("batch").between(batches[numbers[0]], batches[numbers[-1]])
+        size = sum(sizes[batches[number]] for number in numbers)
         added += lake.append(ingest.appended_rows(
-            classify(waiting().where(chosen)), sites, F.col("mode") == "backfill"), run)
+            classify(dealt_for_parsing(waiting().where(chosen), size, *key)), sites, F.col("mode") == "backfill"), run)
         # Answers that gave rows wait no longer, so only the failed ones are parsed again.
         lake.record_failures(ingest.failures(classify(waiting().where(chosen))), run)
     return FetchReport(loaded, len(batches) - loaded, added, lake.bronze_rows(), manifest.site_unknown(requests, sites))

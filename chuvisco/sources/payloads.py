@@ -9,6 +9,8 @@ other array has the same length.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,24 @@ OUTCOME_LOADED = "loaded"
 OUTCOME_EMPTY = "empty"
 OUTCOME_FAILED = "failed"
 
+# Bytes of response text that one task parses.
+TASK_BYTES = 8 << 20
+
+
+def body_bytes() -> Column:
+    """Bytes of text in all bodies of a group."""
+    return F.coalesce(F.sum(F.octet_length("body").cast("long")), F.lit(0))
+
+
+def dealt_for_parsing(responses: DataFrame, size: int, *key: str) -> DataFrame:
+    """``responses``, with ``size`` bytes of bodies in all, dealt by ``key`` over tasks of about ``TASK_BYTES``.
+
+    JSON compresses so well that Spark, which goes by the size of files, would have a few
+    tasks parse everything.
+    """
+    # A hash of the key, as Spark drops a repartition by columns that the rows are dealt by already.
+    return responses.repartition(max(1, math.ceil(size / TASK_BYTES)), F.xxhash64(*key))
+
 
 def _object(value: Column, path: str = "$") -> Column:
     """The JSON object at ``path`` as a map of parsed values; NULL if not an object."""

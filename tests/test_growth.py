@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from chuvisco.operators import history
+from chuvisco.operators import history, manifest
 from chuvisco.plans import jobs, runs
 from chuvisco.schemas import BRONZE_SCHEMA
 from chuvisco.session import new_run_folder
+from chuvisco.sources import payloads
 
 # A made-up catalog and backfill request: two sites, 25 chunks of the two years before the run.
 SITES = [(1, "a", "A", -2.0, -48.0, 5.0, "America/Belem"), (2, "b", "B", -3.0, -48.0, 5.0, "America/Belem")]
@@ -27,6 +28,17 @@ def inputs(spark):
     return requests, sites, responses
 
 
+def answered(spark, responses):
+    """Responses made up for the test: one hour in each of twelve answers for the first site."""
+    body = '{"latitude": -2.0, "hourly": {"time": ["2023-01-01T00:00"], "precipitation": [1.5]}}'
+    return spark.createDataFrame([(i, 1, dt.date(2023, 1, i + 1), dt.date(2023, 1, i + 1), 1, 200, body, None,
+                                   dt.datetime(2024, 1, 1, i)) for i in range(12)], responses.schema)
+
+
+def files(rows) -> int:
+    return rows.select(F.input_file_name()).distinct().count()
+
+
 def plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -67,6 +79,18 @@ def test_a_slow_pass_is_not_followed_by_a_longer_one(monkeypatch):
     assert [len(p) for p in jobs.growing_passes(4)] == [1, 1, 1, 1]
 
 
+def test_a_backfill_parses_well_compressed_bodies_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "TASK_BYTES", 100)
+    requests, sites, responses = inputs(spark)
+    lake, _ = runs.fresh_lakehouse(spark, "dealt")
+    asked = manifest.request_grid(requests, sites).where("site_id = 1").select("chunk_start", "chunk_end").collect()
+    sample = answered(spark, responses).collect()
+    recorded = spark.createDataFrame([(*row[:2], *chunk, *row[4:]) for row, chunk in zip(sample, asked, strict=False)],
+                                     responses.schema)
+    assert jobs.backfill(lake, requests, sites, recorded).rows_added == 12
+    assert files(lake.run_rows(jobs.backfill_run("history"))) > 2
+
+
 def test_appending_does_not_sort(spark, monkeypatch):
     lake, _ = runs.fresh_lakehouse(spark, "unsorted")
     run_sql, plans = SparkSession.sql, []
