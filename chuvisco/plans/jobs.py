@@ -105,7 +105,9 @@ def run_requests(lake: Lakehouse, requests: DataFrame, sites: DataFrame, answer:
     """
     key = ingest.FETCH_KEY
     folder = new_run_folder(lake.spark, "fetches")
-    ingest.request_fetches(requests, sites).join(lake.answers(run).select(*key), key, "left_anti").write.parquet(folder)
+    # Dealt out, as a few requests can ask for millions of fetches, and every pass reads these files.
+    ingest.request_fetches(requests, sites).join(lake.answers(run).select(*key), key, "left_anti").repartition(
+        *key).write.parquet(folder)
     fetches = lake.spark.read.parquet(folder)
     parts = math.ceil(fetches.count() / batch_rows)
     part = F.pmod(F.xxhash64(*key), F.lit(max(parts, 1)))
