@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chuvisco.operators.ingest import appended_rows, as_fetches, failures
 from chuvisco.sinks.lakehouse import Lakehouse
-from chuvisco.sources.payloads import classify
+from chuvisco.sources.payloads import body_bytes, classify, dealt_for_parsing
 
 STREAM_RUN = "stream"
 
@@ -23,7 +23,8 @@ def start_bronze_ingest(responses: DataFrame, sites: DataFrame, lake: Lakehouse,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         new = batch.join(lake.settled(run).select("response_id"), "response_id", "left_anti")
-        parsed = as_fetches(classify(new)).persist()
+        size = batch.agg(body_bytes()).first()[0]
+        parsed = as_fetches(classify(dealt_for_parsing(new, size, "response_id"))).persist()
         try:
             lake.append(appended_rows(parsed, sites), run)
             lake.record_failures(failures(parsed), run)

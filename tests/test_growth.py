@@ -12,6 +12,7 @@ from chuvisco.plans import jobs, runs
 from chuvisco.schemas import BRONZE_SCHEMA
 from chuvisco.session import new_run_folder
 from chuvisco.sources import payloads
+from chuvisco.streaming.ingest import STREAM_RUN, start_bronze_ingest
 
 # A made-up catalog and backfill request: two sites, 25 chunks of the two years before the run.
 SITES = [(1, "a", "A", -2.0, -48.0, 5.0, "America/Belem"), (2, "b", "B", -3.0, -48.0, 5.0, "America/Belem")]
@@ -91,6 +92,17 @@ def test_a_backfill_parses_well_compressed_bodies_in_many_tasks(spark, monkeypat
     assert files(lake.run_rows(jobs.backfill_run("history"))) > 2
 
 
+def test_a_stream_parses_well_compressed_bodies_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "TASK_BYTES", 100)
+    _, sites, responses = inputs(spark)
+    lake, root = runs.fresh_lakehouse(spark, "streamed")
+    sites.write.parquet(f"{root}/sites")
+    answered(spark, responses).coalesce(1).write.parquet(f"{root}/inbox")
+    stream = spark.readStream.schema(responses.schema).parquet(f"{root}/inbox")
+    start_bronze_ingest(stream, spark.read.parquet(f"{root}/sites"), lake, f"{root}/checkpoint").awaitTermination()
+    assert lake.run_rows(STREAM_RUN).count() == 12 and files(lake.run_rows(STREAM_RUN)) > 2
+
+
 def test_appending_does_not_sort(spark, monkeypatch):
     lake, _ = runs.fresh_lakehouse(spark, "unsorted")
     run_sql, plans = SparkSession.sql, []
