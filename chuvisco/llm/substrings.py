@@ -174,12 +174,11 @@ def _bitmap(anchors: DataFrame) -> bytes:
     return bits.tobytes()
 
 
-def _slots(anchors: np.ndarray) -> np.ndarray:
-    return (anchors.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, dtype=np.uint8), bitorder="little").view(bool)
+def _marked(bitmap: bytes, anchors: np.ndarray) -> np.ndarray:
+    """Which anchors have their slot set; the bits stay packed, as each Python worker holds a bitmap of its own."""
+    slots = anchors.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+    held = np.frombuffer(bitmap, dtype=np.uint8)[slots >> np.uint64(3)]
+    return (held >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _repeated_by_automaton(rows: pd.DataFrame) -> pd.DataFrame:
@@ -236,20 +235,18 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     repeated, mixed = _bitmap(anchors), _bitmap(anchors.where("mixed"))
 
     def list_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted = _unpack(repeated)
         for batch in batches:
             for start, _, _, found in _text_segments(batch["text"].tolist()):
-                found = found.where(wanted[_slots(found.anchor)])
+                found = found.where(_marked(repeated, found.anchor))
                 rows = batch.iloc[start + found.text]
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].array, "text_key": rows["text_key"].array, "first": found.first,
                     "anchor": found.anchor, "segment": found.segment, "windows": found.windows})
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted = _unpack(mixed)
         for batch in batches:
             for _, words, offsets, found in _text_segments(batch["text"].tolist()):
-                found = found.where(wanted[_slots(found.anchor)])
+                found = found.where(_marked(mixed, found.anchor))
                 found = found.where(np.unique(found.segment, return_index=True)[1])
                 starts = offsets[found.text] + found.first
                 ends = starts + found.windows + WINDOW_WORDS - 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import re
 from collections import Counter, defaultdict
 
@@ -163,6 +164,23 @@ def test_passage_with_many_continuations(spark, monkeypatch):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == without_repeated_windows(texts)
 
 
+def test_bitmap_is_read_packed():
+    """Looking anchors up takes memory for the anchors, not for every slot of the bitmap."""
+    slots = 1 << substrings.BITMAP_BITS
+    bits = np.zeros(slots // 64, dtype=np.int64)
+    bits[[0, 5, -1]] = [1, -1, np.int64(-1) << np.int64(63)]
+    bitmap = bits.tobytes()
+    places = np.array([0, 1, 5 * 64, 5 * 64 + 63, 6 * 64, slots - 2, slots - 1], dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        got = substrings._marked(bitmap, (places << np.uint64(64 - substrings.BITMAP_BITS)).view(np.int64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got.tolist() == [True, False, True, True, False, False, True]
+    assert peak < 1 << 20
+
+
 def test_sketches(documents, texts):
     sketched = documents.select("doc_id", sketches.sketch(F.col("text")).alias("s"))
     pair = sketched.alias("a").join(sketched.alias("b"), F.expr("b.doc_id = a.doc_id + 1"))
