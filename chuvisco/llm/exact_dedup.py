@@ -29,7 +29,7 @@ LOAD = 0.9
 DOCUMENTS_PER_SHARD = 20_000
 MERGE_AT_ONCE = 100_000
 
-INDEX_SCHEMA = "shard int, rooms int, fingerprints binary, digests binary, keep_ids array<long>, sizes array<long>"
+INDEX_SCHEMA = "shard int, rooms int, fingerprints binary, digests array<binary>, keep_ids array<long>, sizes array<long>"
 BATCH_SCHEMA = "shard int, digest binary, keep_id long, size long"
 
 
@@ -86,8 +86,7 @@ class Shard:
             self.filter, self.stored = CuckooFilter(), {}
             return
         self.filter = CuckooFilter(int(row.rooms), row.fingerprints)
-        digests = [row.digests[i : i + 32] for i in range(0, len(row.digests), 32)]
-        self.stored = {d: [int(k), int(n)] for d, k, n in zip(digests, row.keep_ids, row.sizes, strict=True)}
+        self.stored = {d: [int(k), int(n)] for d, k, n in zip(row.digests, row.keep_ids, row.sizes, strict=True)}
 
     def _grow(self) -> None:
         rooms = self.filter.rooms
@@ -114,7 +113,7 @@ class Shard:
         kept = list(self.stored.values())
         return pd.DataFrame({
             "shard": [number], "rooms": [self.filter.rooms], "fingerprints": [self.filter.to_bytes()],
-            "digests": [b"".join(self.stored)], "keep_ids": [[k for k, _ in kept]], "sizes": [[n for _, n in kept]]})
+            "digests": [list(self.stored)], "keep_ids": [[k for k, _ in kept]], "sizes": [[n for _, n in kept]]})
 
 
 def _merge_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,14 +187,14 @@ class CuckooIndex:
         return self._apply(self._batch(digests), remove)
 
     def entries(self) -> DataFrame:
-        """(text_sha256, keep_id, group_size) of every live text."""
-        def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for row in batch.itertuples(index=False):
-                    digests = [row.digests[i : i + 32].hex() for i in range(0, len(row.digests), 32)]
-                    yield pd.DataFrame({"text_sha256": digests, "keep_id": row.keep_ids, "group_size": row.sizes})
-
-        return self.table.mapInPandas(unpack, "text_sha256 string, keep_id long, group_size long")
+        """(text_sha256, keep_id, group_size) of every live text.
+
+        Spark unpacks the shards itself: a second Python step in the tasks that build
+        them would double the number of Python workers, which stay for later steps.
+        """
+        texts = self.table.select(F.inline(F.arrays_zip("digests", "keep_ids", "sizes")))
+        return texts.select(F.lower(F.hex("digests")).alias("text_sha256"), F.col("keep_ids").alias("keep_id"),
+                            F.col("sizes").alias("group_size"))
 
 
 def text_digest() -> Column:

@@ -38,7 +38,7 @@ BASE, RATE = 1.001, 20.0
 PLAUSIBLE = SIMILAR_PERCENT / 100 - 6 * (0.75 * 0.25 / REGISTERS) ** 0.5
 BLOCK_DOCUMENTS = 1000
 DOCUMENTS_PER_TASK = 1000
-COLUMNS_AT_ONCE = 8192
+COLUMNS_AT_ONCE = 2048
 CELLS_AT_ONCE = 1 << 22
 
 _FACTORS = np.random.Generator(np.random.PCG64(75)).integers(

@@ -81,6 +81,13 @@ def test_index_inserts_and_deletes_batches(documents):
     assert left == len(set(sizes) - {r.text_sha256 for r in digests.where("doc_id % 2 = 0").collect()})
 
 
+def test_index_takes_one_python_step_in_a_stage(spark, documents):
+    """The tasks that build the shards also unpack them, so a second Python step there would need workers of its own."""
+    index = exact_dedup.CuckooIndex(3).insert(exact_dedup.text_digests(documents))
+    plan = index.entries()._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall(r"\w*InPandas", plan) == ["FlatMapGroupsInPandas", "MapInPandas"]
+
+
 def test_near_duplicates(documents, empty, texts, monkeypatch):
     sets = []
     for text in texts:
@@ -98,6 +105,22 @@ def test_near_duplicates(documents, empty, texts, monkeypatch):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_a_full_block_is_compared_in_little_memory():
+    """Sets are compared some columns at a time, in far less memory than a table of all their shingles takes."""
+    numbers = np.random.default_rng(1)
+    known = numbers.integers(0, 2**63, 40_000, dtype=np.uint64)
+    sets = [np.unique(np.append(known[: 10 * (i % 7)], numbers.choice(known, 60)))
+            for i in range(near_dedup.BLOCK_DOCUMENTS)]
+    tracemalloc.start()
+    try:
+        both = near_dedup.common_shingles(sets, sets)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all(both[i, j] == len(np.intersect1d(sets[i], sets[j])) for i, j in ((0, 0), (6, 13), (5, 999), (998, 3)))
+    assert peak < 50e6
+
+
 def test_repeated_rows_and_shared_ids(spark):
     """Each text stays once, whatever rows repeat it and whichever texts share its id."""
     random_ = random.Random(11)
